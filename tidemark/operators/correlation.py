@@ -39,13 +39,17 @@ MOMENT_COLS = ("_n", "_sxy", "_sxx", "_syy", "_xmin", "_xmax", "_ymin", "_ymax")
 
 
 def pairwise_correlation(long: DataFrame, groups: Sequence[str], series: str, time: Sequence[str], value: str,
-                         include_self: bool = True, out_a: str = "series_a", out_b: str = "series_b") -> DataFrame:
+                         include_self: bool = True, out_a: str = "series_a", out_b: str = "series_b",
+                         drop_null_values: bool = True) -> DataFrame:
     """Correlation of every two series of a group over the times both have non-null values.
 
     Output has one row per group and ordered pair sharing at least one time (``n`` shared
-    times, ``corr``), plus ``(s, s)`` rows when ``include_self``.
+    times with both values set, ``corr``), plus ``(s, s)`` rows when ``include_self``. With
+    ``drop_null_values=False`` a time where a value is null still pairs the two series, so
+    every two series present in a group get a row, possibly with ``n = 0``.
     """
-    rows = long.where(F.col(value).isNotNull()).select(*groups, *time, series, value)
+    rows = long.where(F.col(value).isNotNull()) if drop_null_values else long
+    rows = rows.select(*groups, *time, series, value)
     a = rows.select(*groups, *time, F.col(series).alias("_a"), F.col(value).alias("_va"))
     b = rows.select(*groups, *time, F.col(series).alias("_b"), F.col(value).alias("_vb"))
     cond = "_a <= _b" if include_self else "_a < _b"

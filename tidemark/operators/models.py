@@ -19,16 +19,22 @@ features get a zero coefficient.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.reshape import to_long
 
+# The per-key solvers run in Python workers; shipping this module's functions by value
+# means executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LABEL = "__label__"
 
 
@@ -71,22 +77,33 @@ def random_split(df: DataFrame, row_keys: Sequence[str], weights: Sequence[float
     return df.withColumn("split", F.when(u < share, "train").otherwise("test"))
 
 
-def comoments(df: DataFrame, keys: Sequence[str], row_keys: Sequence[str], features: Sequence[str],
-              label: str) -> DataFrame:
-    """Per key and ordered pair of variables (features and the label), the population
-    covariance, with each variable's mean, minimum and maximum on the diagonal rows."""
-    long = to_long(df, [*keys, *row_keys], [*features, label], "_var", "_v") \
-        .withColumn("_var", F.when(F.col("_var") == label, F.lit(LABEL)).otherwise(F.col("_var")))
-    a = long.select(*keys, *row_keys, F.col("_var").alias("a"), F.col("_v").alias("va"))
-    b = long.select(*keys, *row_keys, F.col("_var").alias("b"), F.col("_v").alias("vb"))
+def comoments_long(long: DataFrame, keys: Sequence[str], row_keys: Sequence[str], var: str = "feature",
+                   value: str = "value") -> DataFrame:
+    """Per key and pair of variables ``a <= b`` of a long table, the population covariance
+    over the rows both have, with ``a``'s mean, minimum and maximum.
+
+    The label is the variable named ``LABEL``. One self-join on the row keys, one aggregate.
+    """
+    a = long.select(*keys, *row_keys, F.col(var).alias("a"), F.col(value).alias("va"))
+    b = long.select(*keys, *row_keys, F.col(var).alias("b"), F.col(value).alias("vb"))
     pairs = a.join(b, [*keys, *row_keys], "inner").where("a <= b")
     return pairs.groupBy(*keys, "a", "b").agg(
         F.count(F.lit(1)).alias("n"),
-        (F.covar_pop("va", "vb")).alias("cov"),
+        F.covar_pop("va", "vb").alias("cov"),
         F.avg("va").alias("mean_a"), F.min("va").alias("min_a"), F.max("va").alias("max_a"))
 
 
-def _matrices(pdf: pd.DataFrame, features: Sequence[str]):
+def comoments(df: DataFrame, keys: Sequence[str], row_keys: Sequence[str], features: Sequence[str],
+              label: str) -> DataFrame:
+    """``comoments_long`` of a wide table's features and label column."""
+    long = to_long(df, [*keys, *row_keys], [*features, label], "_var", "_v") \
+        .withColumn("_var", F.when(F.col("_var") == label, F.lit(LABEL)).otherwise(F.col("_var")))
+    return comoments_long(long, keys, row_keys, "_var", "_v")
+
+
+def _matrices(pdf: pd.DataFrame, features: Sequence[str] | None):
+    if features is None:
+        features = sorted(set(pdf["a"]) - {LABEL})
     names = list(features) + [LABEL]
     idx = {n: i for i, n in enumerate(names)}
     m = len(names)
@@ -94,6 +111,8 @@ def _matrices(pdf: pd.DataFrame, features: Sequence[str]):
     mean, lo, hi = np.zeros(m), np.zeros(m), np.zeros(m)
     n = int(pdf["n"].max()) if len(pdf) else 0
     for a, b, c, mu, mn, mx in zip(pdf["a"], pdf["b"], pdf["cov"], pdf["mean_a"], pdf["min_a"], pdf["max_a"]):
+        if a not in idx or b not in idx:
+            continue
         i, j = idx[a], idx[b]
         cov[i, j] = cov[j, i] = 0.0 if c is None or np.isnan(c) else c
         if i == j:
@@ -101,7 +120,7 @@ def _matrices(pdf: pd.DataFrame, features: Sequence[str]):
     p = len(features)
     sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
     active = np.array([(hi[i] > lo[i]) and sd[i] > 0 for i in range(p)], dtype=bool)
-    return n, cov, mean, sd, active
+    return list(features), n, cov, mean, sd, active
 
 
 def _standardised_system(cov, sd, active, p):
@@ -141,11 +160,10 @@ OLS_SCHEMA = "feature string, coefficient double, n bigint, rank int, r2 double,
 LINEAR_SCHEMA = "feature string, coefficient double, n bigint, r2_train double, rmse_train double"
 
 
-def _ols_group(features: Sequence[str], min_rows: int, p_adjust: int):
-    p = len(features)
-
+def _ols_group(features: Sequence[str] | None, min_rows: int, p_adjust: int | None):
     def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        n, cov, mean, sd, active = _matrices(pdf, features)
+        names, n, cov, mean, sd, active = _matrices(pdf, features)
+        p = len(names)
         if n < min_rows:
             return pd.DataFrame(columns=["feature", "coefficient", "n", "rank", "r2", "adj_r2", "mse"])
         act, r, c = _standardised_system(cov, sd, active, p)
@@ -153,10 +171,11 @@ def _ols_group(features: Sequence[str], min_rows: int, p_adjust: int):
         w = np.zeros(p)
         w[act] = u
         var_y = cov[p, p]
-        sse_n = max(var_y - 2.0 * float(u @ c) + float(u @ r @ u), 0.0) if len(act) else var_y
+        sse_n = max(var_y - 2.0 * float(u @ c) + float(u @ r @ u), 0.0) if len(act) else max(var_y, 0.0)
         r2 = None if var_y <= 0 else 1.0 - sse_n / var_y
-        adj = None if (r2 is None or n <= p_adjust + 1) else 1.0 - (1.0 - r2) * (n - 1) / (n - p_adjust - 1)
-        out = pd.DataFrame({"feature": list(features), "coefficient": w})
+        k = p if p_adjust is None else p_adjust
+        adj = None if (r2 is None or n <= k + 1) else 1.0 - (1.0 - r2) * (n - 1) / (n - k - 1)
+        out = pd.DataFrame({"feature": names, "coefficient": w})
         out["n"], out["rank"], out["r2"], out["adj_r2"], out["mse"] = n, rank, r2, adj, sse_n
         return out
     return fit
@@ -188,11 +207,21 @@ def fit_ols(df: DataFrame, keys: Sequence[str], row_keys: Sequence[str], feature
     return mom.groupBy(*keys).applyInPandas(fit, f"{_key_schema(df, keys)}, {OLS_SCHEMA}")
 
 
-def _linear_group(features: Sequence[str], kind: str, reg: float):
-    p = len(features)
+def fit_ols_long(long: DataFrame, keys: Sequence[str], row_keys: Sequence[str], var: str = "feature",
+                 value: str = "value", min_rows: int = 10) -> DataFrame:
+    """``fit_ols`` over a long table whose keys may each carry a different feature set.
+
+    The label rows have ``var = LABEL``; ``p`` in the adjusted R2 is each key's feature count.
+    """
+    mom = comoments_long(long, keys, row_keys, var, value)
+    fit = _with_keys(_ols_group(None, min_rows, None), keys)
+    return mom.groupBy(*keys).applyInPandas(fit, f"{_key_schema(long, keys)}, {OLS_SCHEMA}")
 
+
+def _linear_group(features: Sequence[str], kind: str, reg: float):
     def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        n, cov, mean, sd, active = _matrices(pdf, features)
+        names, n, cov, mean, sd, active = _matrices(pdf, features)
+        p = len(names)
         act, r, c = _standardised_system(cov, sd, active, p)
         var_y = cov[p, p]
         sd_y = np.sqrt(max(var_y, 0.0))
@@ -207,7 +236,7 @@ def _linear_group(features: Sequence[str], kind: str, reg: float):
         intercept = mean[p] - float(w @ mean[:p])
         sse_n = max(var_y - 2.0 * float(u @ c) + float(u @ r @ u), 0.0) if len(act) else max(var_y, 0.0)
         r2 = None if var_y <= 0 else 1.0 - sse_n / var_y
-        out = pd.DataFrame({"feature": ["(intercept)", *features], "coefficient": [intercept, *w]})
+        out = pd.DataFrame({"feature": ["(intercept)", *names], "coefficient": [intercept, *w]})
         out["n"], out["r2_train"], out["rmse_train"] = n, r2, float(np.sqrt(sse_n))
         return out
     return fit

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def _null_safe_join(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = stats.withColumnsRenamed({k: f"_k_{k}" for k in keys})
-    cond = [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
     return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 

@@ -19,10 +19,11 @@ def month_spine(bounds: DataFrame, keys: Sequence[str], first: str, last: str) -
     return bounds.select(*keys, F.explode(months).alias("_m")).select(*keys, F.last_day("_m").alias("month"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys] + [left["month"] == right["month"]]
-    return left.join(right, cond, "left").select(left["*"], *[right[c] for c in right.columns
-                                                              if c not in (*keys, "month")])
+def _null_safe_join(spine: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join values to the spine on the keys (null matching null) and the month."""
+    renamed = values.withColumnsRenamed({k: f"_r_{k}" for k in (*keys, "month")})
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys] + [F.col("month") == F.col("_r_month")]
+    return spine.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in (*keys, "month")])
 
 
 def resample_mean(df: DataFrame, keys: Sequence[str], time: str, value: str, out: str = "value") -> DataFrame:
