@@ -292,12 +292,10 @@ FROM (SELECT DISTINCT replace(replace(upper(trim(tricker)), '=X', ''), '_', '')
 
 DEDUPE_FIRST_SQL = "WITH " + BAR_CTES_SQL + r"""
 SELECT venue, pair, date, open_price, high_price, low_price, close_price, loaded_at FROM (
-  SELECT b.venue, b.pair, b.date, f.open_price, f.high_price, f.low_price, f.close_price, b.loaded_at,
-         row_number() OVER (PARTITION BY b.venue, b.pair, b.date
-                            ORDER BY b.loaded_at, f.close_price NULLS LAST, f.open_price NULLS LAST,
-                                     f.high_price NULLS LAST, f.low_price NULLS LAST) AS rn
-  FROM bar_norm b JOIN (SELECT rowid AS rid, * FROM fx_bars) f ON b.rid = f.rid
-  WHERE b.date IS NOT NULL) WHERE rn = 1"""
+  SELECT *, row_number() OVER (PARTITION BY venue, pair, date
+                               ORDER BY loaded_at, close_price NULLS LAST, open_price NULLS LAST,
+                                        high_price NULLS LAST, low_price NULLS LAST) AS rn
+  FROM bar_norm WHERE date IS NOT NULL) WHERE rn = 1"""
 
 BAR_QUALITY_REPORT_SQL = "WITH " + BAR_CTES_SQL + r""",
 winners AS (

@@ -27,7 +27,7 @@ from tidemark.operators.reshape import to_long
 from tidemark.operators.windows import forward_fill
 from tidemark.plans.bars import quarterly_lag_frame, quarterly_rates_of
 from tidemark.plans.observations import MACRO_INDICATORS, macro_panel_frame, policy_panel_frame, region_panel_frame
-from tidemark.session import new_run_dir
+from tidemark.session import ensure_checkpoint_dir, new_run_dir
 from tidemark.tables import read_table
 
 ANCHOR_CURRENCY = "USD"
@@ -130,10 +130,19 @@ def pair_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_feature_frame(spark, data_dir)
 
 
-def feature_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair feature table, materialised once in the checkpoint folder.
+
+    The table is small (pairs x quarters) but its plan is long; the jobs below each use it
+    several times, so cutting the lineage saves recomputation and planning.
+    """
+    ensure_checkpoint_dir(spark)
+    return pair_feature_frame(spark, data_dir).checkpoint(eager=True)
+
+
+def feature_long(table: DataFrame) -> DataFrame:
     """The feature table as ``(pair, year, quarter, rate, feature, value)`` rows."""
-    return to_long(pair_feature_frame(spark, data_dir), ["pair", "year", "quarter", "rate"], FEATURES,
-                   "feature", "value")
+    return to_long(table, ["pair", "year", "quarter", "rate"], FEATURES, "feature", "value")
 
 
 def select_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,37 +228,39 @@ def join_base_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- correlations
 
 
-def corr_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairwise_correlation(feature_long(spark, data_dir), KEYS, "feature", PERIOD, "value",
+def corr_features_frame(table: DataFrame) -> DataFrame:
+    return pairwise_correlation(feature_long(table), KEYS, "feature", PERIOD, "value",
                                 include_self=False, out_a="feature_a", out_b="feature_b")
 
 
 def corr_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, the Pearson correlation of every two distinct indicator features."""
-    return corr_features_frame(spark, data_dir)
+    return corr_features_frame(feature_table(spark, data_dir))
 
 
-def select_top_correlated_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_top_op(corr_features_frame(spark, data_dir), _positions(spark), KEYS, ("partner_", "anchor_"), 5, 10)
+def select_top_correlated_frame(table: DataFrame, corr: DataFrame) -> DataFrame:
+    return select_top_op(corr, _positions(table.sparkSession), KEYS, ("partner_", "anchor_"), 5, 10)
 
 
 def select_top_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, ten features by strongest absolute correlation: five partner, five anchor, topped up."""
-    return select_top_correlated_frame(spark, data_dir).select("pair", "rank", "feature", "side", "score")
+    table = feature_table(spark, data_dir)
+    return select_top_correlated_frame(table, corr_features_frame(table)).select(
+        "pair", "rank", "feature", "side", "score")
 
 
-def corr_with_target_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corr_with_target_op(feature_long(spark, data_dir), KEYS, "feature", "value", "rate")
+def corr_with_target_frame(table: DataFrame) -> DataFrame:
+    return corr_with_target_op(feature_long(table), KEYS, "feature", "value", "rate")
 
 
 def corr_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, each feature's correlation with the rate over the pair's quarters."""
-    return corr_with_target_frame(spark, data_dir).select("pair", "feature", "n", "corr")
+    return corr_with_target_frame(feature_table(spark, data_dir)).select("pair", "feature", "n", "corr")
 
 
 def pair_driver_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, the five features most correlated with its rate by absolute value."""
-    corr = corr_with_target_frame(spark, data_dir).where(F.col("corr").isNotNull())
+    corr = corr_with_target_frame(feature_table(spark, data_dir)).where(F.col("corr").isNotNull())
     ranked = top_k_op(corr, KEYS, [F.abs("corr").desc(), F.col("feature").asc()], 5)
     return ranked.select("pair", F.col("rank").cast("int"), "feature", "corr")
 
@@ -259,27 +270,28 @@ def pair_driver_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, each feature centred and divided by its population deviation (0 when constant)."""
-    return standardize_long(pair_feature_frame(spark, data_dir), KEYS, PERIOD, FEATURES, ddof=0)
+    return standardize_long(feature_table(spark, data_dir), KEYS, PERIOD, FEATURES, ddof=0)
 
 
-def fit_ols_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_ols_op(pair_feature_frame(spark, data_dir), KEYS, PERIOD, FEATURES, "rate", min_rows=10)
+def fit_ols_frame(table: DataFrame) -> DataFrame:
+    return fit_ols_op(table, KEYS, PERIOD, FEATURES, "rate", min_rows=10)
 
 
 def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, minimum-norm least squares of the rate on the standardised features."""
-    return fit_ols_frame(spark, data_dir).select("pair", "feature", "coefficient", "n", "rank", "r2", "adj_r2", "mse")
+    return fit_ols_frame(feature_table(spark, data_dir)).select(
+        "pair", "feature", "coefficient", "n", "rank", "r2", "adj_r2", "mse")
 
 
 def rank_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS coefficients of at least 1e-6 in magnitude, ranked by signed value per pair."""
-    return rank_op(fit_ols_frame(spark, data_dir), KEYS, by_abs=False, threshold=1e-6) \
+    return rank_op(fit_ols_frame(feature_table(spark, data_dir)), KEYS, by_abs=False, threshold=1e-6) \
         .select("pair", "feature", "coefficient", F.col("rank").cast("int"))
 
 
 def ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, ridge regression of the rate on its features; prediction and residual per quarter."""
-    table = pair_feature_frame(spark, data_dir)
+    table = feature_table(spark, data_dir)
     coefs = fit_penalised(table, KEYS, PERIOD, FEATURES, "rate", kind="ridge", reg=0.01)
     pred = predict_linear(table, coefs, KEYS, FEATURES, "prediction")
     return pred.select("pair", "year", "quarter", "rate", "prediction",
@@ -299,14 +311,14 @@ def rate_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``coefficient`` (``item_a``, ``value``, ``rank``), ``fit`` (``item_a`` names the
     statistic) or ``skipped``.
     """
-    selected = select_top_correlated_frame(spark, data_dir).select("pair", "feature")
-    corr = corr_features_frame(spark, data_dir)
+    table = feature_table(spark, data_dir)
+    corr = corr_features_frame(table).checkpoint(eager=True)
+    selected = select_top_correlated_frame(table, corr).select("pair", "feature")
     sel_a = selected.withColumnRenamed("feature", "feature_a")
     sel_b = selected.withColumnRenamed("feature", "feature_b")
     matrix = corr.join(sel_a, ["pair", "feature_a"], "left_semi").join(sel_b, ["pair", "feature_b"], "left_semi")
-    long = feature_long(spark, data_dir).join(selected, ["pair", "feature"], "left_semi")
-    label = feature_long(spark, data_dir).select("pair", "year", "quarter", "rate").distinct() \
-        .select("pair", "year", "quarter", F.lit(LABEL).alias("feature"), F.col("rate").alias("value"))
+    long = feature_long(table).join(selected, ["pair", "feature"], "left_semi")
+    label = table.select("pair", "year", "quarter", F.lit(LABEL).alias("feature"), F.col("rate").alias("value"))
     fits = fit_ols_long(long.select("pair", "year", "quarter", "feature", "value").unionByName(label),
                         KEYS, PERIOD, "feature", "value", min_rows=10)
     ranked = rank_op(fits, KEYS, by_abs=False, threshold=1e-6)
@@ -325,7 +337,7 @@ def rate_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(stats.select("pair", F.lit("fit").alias("section"), F.lit(name).alias("item_a"),
                                   null_s.alias("item_b"), F.col(name).cast("double").alias("value"),
                                   null_i.alias("rank")))
-    rows = feature_long(spark, data_dir).groupBy("pair").agg(F.countDistinct("year", "quarter").alias("n"))
+    rows = table.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     skipped = rows.where(F.col("n") < 10).select(
         "pair", F.lit("skipped").alias("section"), F.lit("too_few_rows").alias("item_a"), null_s.alias("item_b"),
         F.col("n").cast("double").alias("value"), null_i.alias("rank"))
@@ -338,38 +350,50 @@ def rate_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- return models
 
 
-def model_rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly lag features with the base and quote indicators and a train/test split.
+def with_model_split(rows: DataFrame) -> DataFrame:
+    """Split by time over each pair's quarters (first 80% train); a pair whose time split
+    leaves no test quarter falls back to a seeded random 80/20 row split."""
+    split = time_split_op(rows, KEYS, "period_index", 0.8)
+    has_test = F.max(F.when(F.col("split") == "test", 1).otherwise(0)).over(Window.partitionBy(*KEYS))
+    fallback = random_split_op(split, ["pair", "year", "quarter"], (0.8, 0.2), 42).select(
+        "pair", "year", "quarter", F.col("split").alias("_random"))
+    return (split.withColumn("_has_test", has_test).join(fallback, ["pair", "year", "quarter"], "inner")
+            .withColumn("split", F.when(F.col("_has_test") == 1, F.col("split")).otherwise(F.col("_random")))
+            .drop("_has_test", "_random"))
 
-    The split is by time over each pair's quarters (first 80% train); a pair whose time
-    split leaves no test quarter falls back to a seeded random row split. Rows with any
-    missing model input are dropped after splitting.
+
+def model_rows_frame(spark: SparkSession, data_dir: str, split_first: bool = True) -> DataFrame:
+    """Quarterly lag features with the base and quote indicators and a ``split`` column.
+
+    With ``split_first`` the quarters are split by time before incomplete rows are dropped,
+    so the training quarters are the first 80% of all the pair's quarters. Otherwise
+    incomplete rows are dropped first and the complete rows split (``with_model_split``),
+    which keeps test rows for pairs whose late quarters lack some input.
     """
     lags = quarterly_lag_frame(quarterly_rates_of(spark, data_dir))
-    split = time_split_op(lags, KEYS, "period_index", 0.8)
-    has_test = F.max(F.when(F.col("split") == "test", 1).otherwise(0)).over(Window.partitionBy("pair"))
-    split = split.withColumn("_has_test", has_test)
-    fallback = random_split_op(split, ["pair", "year", "quarter"], (0.8, 0.2), 42).select(
-        "pair", "year", "quarter", F.col("split").alias("_random"))
-    split = split.join(fallback, ["pair", "year", "quarter"], "inner").withColumn(
-        "split", F.when(F.col("_has_test") == 1, F.col("split")).otherwise(F.col("_random"))).drop("_has_test", "_random")
     context = join_base_quote_frame(spark, data_dir).drop("avg_change")
-    rows = split.join(context, ["pair", "year", "quarter"], "inner")
-    return rows.na.drop(how="any", subset=[*MODEL_FEATURES, MODEL_LABEL])
+    rows = lags.join(context, ["pair", "year", "quarter"], "inner")
+    needed = [*MODEL_FEATURES, MODEL_LABEL]
+    if split_first:
+        rows = time_split_op(rows, KEYS, "period_index", 0.8).na.drop(how="any", subset=needed)
+    else:
+        rows = with_model_split(rows.na.drop(how="any", subset=needed))
+    ensure_checkpoint_dir(spark)
+    return rows.checkpoint(eager=True)
 
 
-def fit_lasso_frame(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
-    train = model_rows_frame(spark, data_dir).where(F.col("split") == "train")
+def fit_lasso_frame(rows: DataFrame, reg: float = 0.1) -> DataFrame:
+    train = rows.where(F.col("split") == "train")
     return fit_penalised(train, KEYS, PERIOD, MODEL_FEATURES, MODEL_LABEL, kind="lasso", reg=reg)
 
 
 def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, lasso of the quarterly mean return on lags and base/quote indicators (training rows)."""
-    return fit_lasso_frame(spark, data_dir).select("pair", "feature", "coefficient", "r2_train", "rmse_train")
+    return fit_lasso_frame(model_rows_frame(spark, data_dir)).select(
+        "pair", "feature", "coefficient", "r2_train", "rmse_train")
 
 
-def _forests(spark: SparkSession, data_dir: str):
-    rows = model_rows_frame(spark, data_dir)
+def _forests(rows: DataFrame):
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return fit_forests(train, test, KEYS, MODEL_FEATURES, MODEL_LABEL, num_trees=100, max_depth=5, seed=42)
@@ -377,13 +401,13 @@ def _forests(spark: SparkSession, data_dir: str):
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, a 100-tree depth-5 forest fitted on training quarters, predicting test quarters."""
-    preds, _ = _forests(spark, data_dir)
+    preds, _ = _forests(model_rows_frame(spark, data_dir, split_first=False))
     return preds.select("pair", "year", "quarter", "period_label", F.col(MODEL_LABEL).alias("label"), "prediction")
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, each model input's forest importance, largest first."""
-    _, imp = _forests(spark, data_dir)
+    _, imp = _forests(model_rows_frame(spark, data_dir, split_first=False))
     return top_k_op(imp, KEYS, [F.col("importance").desc(), F.col("feature").asc()], len(MODEL_FEATURES)) \
         .select("pair", F.col("rank").cast("int"), "feature", "importance")
 
@@ -391,13 +415,13 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: training and test row counts, lasso R2 and RMSE on training rows, and the
     forest's R2 and RMSE on test rows."""
-    rows = model_rows_frame(spark, data_dir)
+    rows = model_rows_frame(spark, data_dir, split_first=False)
     counts = rows.groupBy("pair").agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
-    lasso = fit_lasso_frame(spark, data_dir).groupBy("pair").agg(
+    lasso = fit_lasso_frame(rows).groupBy("pair").agg(
         F.first("r2_train").alias("lasso_r2"), F.first("rmse_train").alias("lasso_rmse"))
-    preds, _ = _forests(spark, data_dir)
+    preds, _ = _forests(rows)
     forest = metrics_op(preds, KEYS, MODEL_LABEL, "prediction", len(MODEL_FEATURES)).select(
         "pair", F.col("r2").alias("forest_r2"), F.col("rmse").alias("forest_rmse"))
     out = counts.join(lasso, "pair", "left").join(forest, "pair", "left")

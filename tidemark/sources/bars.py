@@ -109,12 +109,10 @@ def read_bar_table(spark, path: str) -> DataFrame:
 def first_loaded(raw: DataFrame) -> DataFrame:
     """One row per bar, keeping the earliest load; ties to the smallest close, open, high, low.
 
-    Rows with an unparseable date are dropped; prices are not validated and nulls sort last.
+    Rows with an unparseable date are dropped; prices are not validated (NaN is null) and
+    nulls sort last.
     """
-    n = raw.select(
-        "venue", normalize_pair("tricker").alias("pair"), parse_text_date("dateinfo").alias("date"),
-        *PRICES, "loaded_at",
-    ).where(F.col("date").isNotNull())
+    n = normalize_bars(raw).select("venue", "pair", "date", *PRICES, "loaded_at").where(F.col("date").isNotNull())
     key_parts = []
     for p in ("close_price", "open_price", "high_price", "low_price"):
         key_parts += [F.col(p).isNull().alias(f"{p}_missing"), F.col(p).alias(p)]
