@@ -33,3 +33,32 @@ def annual_indicator_correlation(spark: SparkSession, data_dir: str) -> DataFram
     long = annual_long(spark, data_dir)
     return pairwise_correlation(long, ["country_code"], "series_code", ["year"], "value", include_self=True,
                                 out_a="series_a", out_b="series_b", drop_null_values=False)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ANNUAL_LONG_SQL = r"""
+annual AS (
+  SELECT series_code, trim(series_name) AS series_name, country_code, trim(country_name) AS country_name,
+         CAST(year AS INTEGER) AS year, value
+  FROM (SELECT *, yr2020 AS "2020", yr2021 AS "2021", yr2022 AS "2022", yr2023 AS "2023", yr2024 AS "2024"
+        FROM wdi_annual)
+  UNPIVOT INCLUDE NULLS (value FOR year IN ("2020", "2021", "2022", "2023", "2024")))"""
+
+ANNUAL_INDICATOR_OUTLIERS_SQL = "WITH " + ANNUAL_LONG_SQL + r""",
+fences AS (SELECT series_code, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+           FROM annual WHERE value IS NOT NULL GROUP BY series_code)
+SELECT a.series_code, a.series_name, a.country_code, a.country_name, a.year, a.value,
+       coalesce(a.value < f.q1 - 1.5 * (f.q3 - f.q1) OR a.value > f.q3 + 1.5 * (f.q3 - f.q1), false) AS is_outlier
+FROM annual a LEFT JOIN fences f USING (series_code)"""
+
+ANNUAL_INDICATOR_CORRELATION_SQL = "WITH " + ANNUAL_LONG_SQL + r""",
+pairs AS (
+  SELECT a.country_code, a.series_code AS series_a, b.series_code AS series_b, a.value AS va, b.value AS vb
+  FROM annual a JOIN annual b ON a.country_code = b.country_code AND a.year = b.year)
+SELECT country_code, series_a, series_b, regr_count(vb, va) AS n,
+       CASE WHEN regr_count(vb, va) >= 2
+             AND min(va) FILTER (WHERE vb IS NOT NULL) < max(va) FILTER (WHERE vb IS NOT NULL)
+             AND min(vb) FILTER (WHERE va IS NOT NULL) < max(vb) FILTER (WHERE va IS NOT NULL)
+            THEN greatest(-1.0, least(1.0, regr_sxy(vb, va) / sqrt(regr_sxx(vb, va) * regr_syy(vb, va)))) END AS corr
+FROM pairs GROUP BY ALL"""

@@ -275,8 +275,9 @@ daily_bars AS (
 ),
 quarterly_rates AS (
   SELECT pair, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
-         round(avg(open_price), 6) AS avg_open, round(avg(close_price), 6) AS avg_close,
-         round(avg(CASE WHEN open_price <> 0 THEN (close_price - open_price) / open_price END), 6) AS avg_change
+         CAST(round(CAST(CAST(avg(open_price) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS avg_open, CAST(round(CAST(CAST(avg(close_price) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS avg_close,
+         CAST(round(CAST(CAST(avg(CASE WHEN open_price <> 0 THEN (close_price - open_price) / open_price END)
+                              AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS avg_change
   FROM daily_bars GROUP BY ALL
 )"""
 

@@ -355,3 +355,190 @@ def region_panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_panel_frame(spark, data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Means are rounded half up on their shortest decimal text, as Spark's round does.
+# Text dates: yyyy/M/d or yyyy-M-d (padded or not), or a month yyyy/M or yyyy-M meaning day 1.
+_SQL_DATE = r"""CASE
+  WHEN regexp_full_match({c}, '\d{{4}}/\d{{1,2}}/\d{{1,2}}') OR regexp_full_match({c}, '\d{{4}}-\d{{1,2}}-\d{{1,2}}')
+    THEN CAST(try_strptime(replace({c}, '/', '-'), '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({c}, '\d{{4}}/\d{{1,2}}') OR regexp_full_match({c}, '\d{{4}}-\d{{1,2}}')
+    THEN CAST(try_strptime(replace({c}, '/', '-') || '-1', '%Y-%m-%d') AS DATE)
+END"""
+
+OBSERVATION_CTES_SQL = r"""
+policy_rows AS (
+  SELECT p.region, coalesce(a.canonical, p.data_type) AS data_type,
+         CASE WHEN trim(p.interest_rate_type) <> '' THEN trim(p.interest_rate_type) END AS rate_type,
+         p.frequency, p.unit, """ + _SQL_DATE.format(c="p.dateinfo") + r""" AS date,
+         CASE WHEN NOT isnan(p.datavalue) THEN p.datavalue END AS value
+  FROM policy_obs p LEFT JOIN label_aliases a ON p.data_type = a.variant),
+clean_policy AS (
+  SELECT region, data_type, rate_type AS interest_rate_type, frequency, unit, date, value FROM policy_rows
+  WHERE region IS NOT NULL AND region <> 'Eurozone' AND value IS NOT NULL AND value <> 0 AND date IS NOT NULL),
+macro_named AS (
+  SELECT m.*, coalesce(a.canonical, m.indicator_name) AS canon,
+         replace(trim(m.datavalue), ',', '') AS num
+  FROM macro_obs m LEFT JOIN label_aliases a ON m.indicator_name = a.variant),
+macro_rows AS (
+  SELECT region, indicator_type,
+         CASE WHEN canon IN ('Exports', 'Imports') THEN 'Foreign Trade ' || canon ELSE canon END AS indicator,
+         frequency, """ + _SQL_DATE.format(c="dateinfo") + r""" AS date,
+         CASE WHEN regexp_full_match(num, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN CAST(num AS DOUBLE) END AS value
+  FROM macro_named),
+clean_macro AS (SELECT * FROM macro_rows WHERE value IS NOT NULL AND date IS NOT NULL),
+quarterly_policy AS (
+  SELECT region, data_type AS indicator, interest_rate_type AS series, CAST(year(date) AS INTEGER) AS year,
+         CAST(quarter(date) AS INTEGER) AS quarter,
+         CAST(round(CAST(CAST(avg(value) AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS value
+  FROM clean_policy GROUP BY ALL),
+quarterly_macro AS (
+  SELECT region, indicator, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+         CAST(round(CAST(CAST(avg(value) AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS value
+  FROM clean_macro GROUP BY ALL),
+monthly_means AS (
+  SELECT region, data_type, rate_type, last_day(date) AS month, avg(value) AS value
+  FROM policy_rows WHERE region IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+month_spine AS (
+  SELECT region, data_type, rate_type, last_day(CAST(m AS DATE)) AS month FROM (
+    SELECT region, data_type, rate_type, unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS m FROM (
+      SELECT region, data_type, rate_type, date_trunc('month', min(month)) AS f, date_trunc('month', max(month)) AS l
+      FROM monthly_means GROUP BY region, data_type, rate_type))),
+resample_mean AS (
+  SELECT s.region, s.data_type, s.rate_type, s.month, m.value
+  FROM month_spine s LEFT JOIN monthly_means m
+    ON s.region = m.region AND s.data_type = m.data_type AND s.rate_type IS NOT DISTINCT FROM m.rate_type
+   AND s.month = m.month),
+clip_stats AS (
+  SELECT region, data_type, rate_type, avg(value) AS mu, stddev_samp(value) AS sd FROM resample_mean GROUP BY ALL),
+clean_monthly AS (
+  SELECT r.* FROM resample_mean r JOIN clip_stats c
+    ON r.region = c.region AND r.data_type = c.data_type AND r.rate_type IS NOT DISTINCT FROM c.rate_type
+  WHERE r.value BETWEEN c.mu - 3 * c.sd AND c.mu + 3 * c.sd),
+macro_panel AS (
+  SELECT region, year, quarter,
+    max(value) FILTER (WHERE indicator = 'Real GDP Growth Rate') AS gdp,
+    max(value) FILTER (WHERE indicator = 'CPI (All Items)') AS cpi,
+    max(value) FILTER (WHERE indicator = 'Consumer Confidence Index') AS confidence,
+    max(value) FILTER (WHERE indicator = 'Unemployment Rate') AS unemployment,
+    max(value) FILTER (WHERE indicator = 'Foreign Trade Exports') AS exports,
+    max(value) FILTER (WHERE indicator = 'Foreign Trade Imports') AS imports,
+    max(value) FILTER (WHERE indicator = 'Government Debt to GDP Ratio') AS debt_to_gdp,
+    max(value) FILTER (WHERE indicator = 'Industrial Production Index') AS industrial_production,
+    max(value) FILTER (WHERE indicator = 'House Price Index') AS house_price,
+    max(value) FILTER (WHERE indicator = 'Retail Sales (Value)') AS retail_sales_value,
+    max(value) FILTER (WHERE indicator = 'Retail Sales (Volume)') AS retail_sales_volume
+  FROM quarterly_macro
+  WHERE indicator IN ('Real GDP Growth Rate', 'CPI (All Items)', 'Consumer Confidence Index', 'Unemployment Rate',
+                      'Foreign Trade Exports', 'Foreign Trade Imports', 'Government Debt to GDP Ratio',
+                      'Industrial Production Index', 'House Price Index', 'Retail Sales (Value)',
+                      'Retail Sales (Volume)')
+  GROUP BY ALL),
+policy_panel AS (
+  SELECT region, year, quarter,
+         avg(value) FILTER (WHERE indicator = 'Interest Rate') AS interest_rate,
+         avg(value) FILTER (WHERE indicator = 'Foreign Exchange Reserves') AS foreign_reserves
+  FROM quarterly_policy GROUP BY ALL),
+region_panel AS (
+  SELECT m.region, m.year, m.quarter, p.interest_rate, p.foreign_reserves, m.gdp, m.cpi, m.confidence,
+         m.unemployment, m.exports, m.imports, m.debt_to_gdp, m.industrial_production, m.house_price,
+         m.retail_sales_value, m.retail_sales_volume
+  FROM macro_panel m LEFT JOIN policy_panel p USING (region, year, quarter)),
+total_change AS (
+  SELECT region, rate_type, min(month) AS first_month, arg_min(value, month) AS first_value,
+         max(month) AS last_month, arg_max(value, month) AS last_value,
+         round(arg_max(value, month) - arg_min(value, month), 2) AS change
+  FROM clean_monthly WHERE data_type = 'Interest Rate' AND value IS NOT NULL
+  GROUP BY region, rate_type HAVING count(*) >= 2),
+rate_days AS (
+  SELECT region, rate_type, date, avg(value) AS v FROM policy_rows
+  WHERE data_type = 'Interest Rate' AND region IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+rate_comparison AS (
+  SELECT region, rate_type, current_rate, update_date, current_rate - old AS change_1y FROM (
+    SELECT d.region, d.rate_type, max(d.date) AS update_date,
+           arg_max(d.v, d.date) AS current_rate,
+           arg_max(d.v, d.date) FILTER (WHERE d.date <= u.update_date - INTERVAL 365 DAY) AS old
+    FROM rate_days d JOIN (SELECT region, rate_type, max(date) AS update_date FROM rate_days GROUP BY ALL) u
+      ON d.region = u.region AND d.rate_type IS NOT DISTINCT FROM u.rate_type
+    GROUP BY d.region, d.rate_type)),
+reserve_days AS (
+  SELECT region, date, avg(value / 1000.0) AS v FROM policy_rows
+  WHERE data_type = 'Foreign Exchange Reserves' AND region IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL
+  GROUP BY ALL),
+reserves_comparison AS (
+  SELECT region, current AS reserves_billions, update_date, current - old AS change_billions,
+         CASE WHEN old <> 0 THEN 100.0 * (current - old) / old END AS change_pct FROM (
+    SELECT d.region, max(d.date) AS update_date, arg_max(d.v, d.date) AS current,
+           arg_max(d.v, d.date) FILTER (WHERE d.date <= u.update_date - INTERVAL 365 DAY) AS old
+    FROM reserve_days d JOIN (SELECT region, max(date) AS update_date FROM reserve_days GROUP BY ALL) u USING (region)
+    GROUP BY d.region))"""
+
+CLEAN_POLICY_OBSERVATIONS_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM clean_policy"
+EXPORT_DELIMITED_SQL = CLEAN_POLICY_OBSERVATIONS_SQL
+CLEAN_MACRO_OBSERVATIONS_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM clean_macro"
+QUARTERLY_POLICY_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM quarterly_policy"
+QUARTERLY_MACRO_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM quarterly_macro"
+RESAMPLE_MEAN_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM resample_mean"
+SIGMA_CLIP_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM clean_monthly"
+CLEAN_MONTHLY_SERIES_SQL = SIGMA_CLIP_SQL
+TOTAL_CHANGE_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM total_change"
+PIVOT_LISTED_MACRO_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM macro_panel"
+REGION_PANEL_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM region_panel"
+RATE_COMPARISON_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM rate_comparison"
+RESERVES_COMPARISON_SQL = "WITH " + OBSERVATION_CTES_SQL + "\nSELECT * FROM reserves_comparison"
+
+FILTER_PREFERRED_SERIES_SQL = "WITH " + OBSERVATION_CTES_SQL + r"""
+SELECT * FROM quarterly_policy
+WHERE region <> 'US' OR indicator <> 'Interest Rate' OR series = 'Fed Funds Target Rate'"""
+
+POLICY_SPREAD_REPORT_SQL = "WITH " + OBSERVATION_CTES_SQL + r""",
+rates AS (SELECT * FROM clean_monthly WHERE data_type = 'Interest Rate')
+SELECT o.region, o.rate_type, o.month, b.value - o.value AS spread
+FROM rates o JOIN rates b ON b.region = 'US' AND b.rate_type = 'Fed Funds Target Rate' AND b.month = o.month
+WHERE o.region <> 'US'"""
+
+RATE_RESERVES_ALIGNMENT_SQL = "WITH " + OBSERVATION_CTES_SQL + r"""
+SELECT region, month, rate, reserves / 1000.0 AS reserves_billions FROM (
+  SELECT region, month, avg(value) FILTER (WHERE data_type = 'Interest Rate') AS rate,
+         avg(value) FILTER (WHERE data_type = 'Foreign Exchange Reserves') AS reserves
+  FROM resample_mean WHERE value IS NOT NULL GROUP BY ALL)
+WHERE rate IS NOT NULL AND reserves IS NOT NULL"""
+
+SERIES_SUMMARY_SQL = "WITH " + OBSERVATION_CTES_SQL + r""",
+days AS (SELECT region, indicator, date, avg(value) AS v FROM macro_rows
+         WHERE date IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+SELECT r.region, r.indicator, count(*) AS n_rows, min(r.date) AS first_date, max(r.date) AS last_date,
+       min(r.value) FILTER (WHERE r.date IS NOT NULL) AS min_value,
+       max(r.value) FILTER (WHERE r.date IS NOT NULL) AS max_value,
+       avg(r.value) FILTER (WHERE r.date IS NOT NULL) AS mean_value,
+       any_value(l.v) AS latest_value
+FROM macro_rows r LEFT JOIN (SELECT region, indicator, arg_max(v, date) AS v FROM days GROUP BY ALL) l
+  USING (region, indicator)
+GROUP BY r.region, r.indicator"""
+
+UNION_SERIES_SQL = "WITH " + OBSERVATION_CTES_SQL + r"""
+SELECT 'policy' AS source, region, data_type AS indicator, interest_rate_type AS series, date, value FROM clean_policy
+UNION ALL
+SELECT 'macro', region, indicator, NULL, date, value FROM clean_macro"""
+
+ALIGN_SERIES_SQL = "WITH " + OBSERVATION_CTES_SQL + r"""
+SELECT region, date, value_sales, volume_sales FROM
+  (SELECT region, date, avg(value) AS value_sales FROM clean_macro
+   WHERE indicator = 'Retail Sales (Value)' GROUP BY ALL)
+JOIN
+  (SELECT region, date, avg(value) AS volume_sales FROM clean_macro
+   WHERE indicator = 'Retail Sales (Volume)' GROUP BY ALL)
+USING (region, date)"""
+
+FORMAT_VALUES_SQL = "WITH " + OBSERVATION_CTES_SQL + r"""
+SELECT 'rate' AS report, region || ' / ' || coalesce(rate_type, '') AS key, update_date,
+       printf('%.2f', current_rate) AS level_text,
+       coalesce(printf('%+.2f', change_1y), 'N/A') AS change_text
+FROM rate_comparison
+UNION ALL
+SELECT 'reserves', region, update_date, printf('%.0f', reserves_billions),
+       CASE WHEN change_billions IS NULL THEN 'N/A'
+            ELSE printf('%+.0f', change_billions) || 'B (' || coalesce(printf('%+.1f', change_pct) || '%', 'N/A') || ')' END
+FROM reserves_comparison"""
