@@ -79,7 +79,8 @@ def ewma(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value:
     staged = staged.withColumn("_ew_prev", prev_rn)
     gap = F.col("_ew_rn") - F.col("_ew_prev") - 1
     v = F.pow(F.lit(1.0 - a), gap + 1)
-    alpha = v / (v + F.lit(a))
+    # The first value has no predecessor: its weight on the (empty) past is 0.
+    alpha = F.coalesce(v / (v + F.lit(a)), F.lit(0.0))
     beta = F.when(F.col("_ew_prev").isNull(), F.lit(1.0)).otherwise(F.lit(a) / (v + F.lit(a)))
     staged = staged.withColumn(
         "_ew_term", F.when(x.isNotNull(), F.struct(x.cast("double").alias("x"), alpha.alias("alpha"), beta.alias("beta"))))
