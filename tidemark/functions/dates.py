@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One separator used throughout, a four-digit year, then month and optional day.
-_DAY_PATTERN = r"^(\d{4})([/-])(\d{1,2})\2(\d{1,2})$"
-_MONTH_PATTERN = r"^(\d{4})([/-])(\d{1,2})$"
+# A four-digit year, then month and day with one separator used throughout; or a month alone.
+_DAY_PATTERN = r"^\d{4}([/-])\d{1,2}\1\d{1,2}$"
+_MONTH_PATTERN = r"^\d{4}[/-]\d{1,2}$"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -21,19 +21,15 @@ def _as_col(c: Column | str) -> Column:
 
 
 def parse_text_date(text: Column | str) -> Column:
-    """Parse day or month text into a DATE; null when it fits no accepted layout."""
+    """Parse day or month text into a DATE; null when it fits no accepted layout.
+
+    One pattern test picks the layout; the parser then reads ``yyyy-M-d``, which takes
+    padded and unpadded fields and rejects impossible dates such as ``2021-2-30``.
+    """
     s = _as_col(text)
-    day_form = s.rlike(_DAY_PATTERN)
-    month_form = s.rlike(_MONTH_PATTERN)
-    canonical = (
-        F.when(day_form, F.concat_ws("-", F.regexp_extract(s, _DAY_PATTERN, 1),
-                                     F.lpad(F.regexp_extract(s, _DAY_PATTERN, 3), 2, "0"),
-                                     F.lpad(F.regexp_extract(s, _DAY_PATTERN, 4), 2, "0")))
-        .when(month_form, F.concat_ws("-", F.regexp_extract(s, _MONTH_PATTERN, 1),
-                                      F.lpad(F.regexp_extract(s, _MONTH_PATTERN, 3), 2, "0"),
-                                      F.lit("01")))
-    )
-    return F.try_to_date(canonical, "yyyy-MM-dd")
+    dashed = F.replace(s, F.lit("/"), F.lit("-"))
+    return (F.when(s.rlike(_DAY_PATTERN), F.try_to_date(dashed, "yyyy-M-d"))
+            .when(s.rlike(_MONTH_PATTERN), F.try_to_date(F.concat(dashed, F.lit("-1")), "yyyy-M-d")))
 
 
 def parse_iso_date(text: Column | str) -> Column:
