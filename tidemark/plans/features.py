@@ -82,52 +82,67 @@ def _role_panel(panel: DataFrame, role: str) -> DataFrame:
         .withColumnRenamed("region", f"{role}_region")
 
 
-def pair_feature_frame(spark: SparkSession, data_dir: str, fill: str = "forward") -> DataFrame:
+def feature_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Quarterly rates and the region panel, each materialised once in the checkpoint folder.
+
+    Both are small (pairs x quarters, regions x quarters); the feature table, its coverage
+    report and the anchor check all start from them.
+    """
+    ensure_checkpoint_dir(spark)
+    rates = quarterly_rates_of(spark, data_dir).checkpoint(eager=True)
+    panel = region_panel_frame(spark, data_dir).checkpoint(eager=True)
+    return rates, panel
+
+
+def pair_feature_frame(spark: SparkSession, data_dir: str, fill: str = "forward",
+                       inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Per pair and quarter: the mean close as ``rate`` with 13 anchor and 13 partner indicators.
 
     A region-quarter exists when it has any of the eleven macro values; rows are the
     quarters where the rate, the anchor and the partner all exist.
     """
-    rates = quarterly_rates_of(spark, data_dir).select("pair", "year", "quarter", F.col("avg_close").alias("rate"))
+    rates, panel = inputs or (quarterly_rates_of(spark, data_dir), region_panel_frame(spark, data_dir))
+    rates = rates.select("pair", "year", "quarter", F.col("avg_close").alias("rate"))
     regions = pair_regions(spark, data_dir, rates).where(F.col("partner_region").isNotNull())
-    panel = filled_panel(region_panel_frame(spark, data_dir), fill)
+    panel = filled_panel(panel, fill)
     rows = (rates.join(regions, "pair", "inner")
             .join(_role_panel(panel, "anchor"), ["anchor_region", "year", "quarter"], "inner")
             .join(_role_panel(panel, "partner"), ["partner_region", "year", "quarter"], "inner"))
     return rows.select("pair", "year", "quarter", "rate", *FEATURES)
 
 
-def pair_coverage_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_coverage_frame(spark: SparkSession, data_dir: str,
+                        inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Pairs that cannot get a feature table, with the reason: the partner currency has no
     region, the partner region has no panel rows, or it shares no quarter with the rates
     and the anchor."""
-    rates = quarterly_rates_of(spark, data_dir).select("pair", "year", "quarter")
-    regions = pair_regions(spark, data_dir, rates)
-    panel_q = region_panel_frame(spark, data_dir).select("region", "year", "quarter")
-    present = panel_q.select(F.col("region").alias("partner_region")).distinct()
+    rates, panel = inputs or (quarterly_rates_of(spark, data_dir), region_panel_frame(spark, data_dir))
+    regions = pair_regions(spark, data_dir, rates.select("pair"))
+    present = panel.select(F.col("region").alias("partner_region")).distinct()
     unknown = regions.where(F.col("partner_region").isNull()).select("pair", F.lit("partner_region_unknown").alias("issue"))
     absent = regions.where(F.col("partner_region").isNotNull()).join(present, "partner_region", "left_anti") \
         .select("pair", F.lit("partner_region_absent").alias("issue"))
-    covered = pair_feature_frame(spark, data_dir, fill="none").select("pair").distinct()
+    covered = pair_feature_frame(spark, data_dir, "none", (rates, panel)).select("pair").distinct()
     no_quarter = regions.where(F.col("partner_region").isNotNull()).join(present, "partner_region", "left_semi") \
         .join(covered, "pair", "left_anti").select("pair", F.lit("no_shared_quarter").alias("issue"))
     return unknown.unionByName(absent).unionByName(no_quarter)
 
 
-def require_anchor(spark: SparkSession, data_dir: str) -> None:
+def require_anchor(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> None:
     """Fail when the anchor region has no panel rows: no pair could be compared with it."""
     regions = read_table(spark, data_dir, "currency_regions").where(F.col("ccy_code") == ANCHOR_CURRENCY)
-    panel = region_panel_frame(spark, data_dir)
+    panel = panel if panel is not None else region_panel_frame(spark, data_dir)
     if panel.join(regions.select("region"), "region", "left_semi").isEmpty():
         raise ValueError(f"the anchor region of {ANCHOR_CURRENCY} has no quarterly indicators")
 
 
 def pair_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair feature table; fails without anchor data and stores the coverage report."""
-    require_anchor(spark, data_dir)
+    inputs = feature_inputs(spark, data_dir)
+    require_anchor(spark, data_dir, inputs[1])
     out = new_run_dir(spark, "pair_feature_table")
-    pair_coverage_frame(spark, data_dir).write.mode("overwrite").parquet(f"{out}/coverage")
-    return pair_feature_frame(spark, data_dir)
+    pair_coverage_frame(spark, data_dir, inputs).write.mode("overwrite").parquet(f"{out}/coverage")
+    return pair_feature_frame(spark, data_dir, "forward", inputs)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
