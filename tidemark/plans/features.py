@@ -25,8 +25,9 @@ from tidemark.operators.ranking import rank_coefficients as rank_op
 from tidemark.operators.ranking import top_k as top_k_op
 from tidemark.operators.reshape import to_long
 from tidemark.operators.windows import forward_fill
-from tidemark.plans.bars import quarterly_lag_frame, quarterly_rates_of
-from tidemark.plans.observations import MACRO_INDICATORS, macro_panel_frame, policy_panel_frame, region_panel_frame
+from tidemark.plans.bars import BAR_CTES_SQL, quarterly_lag_frame, quarterly_rates_of
+from tidemark.plans.observations import (MACRO_INDICATORS, OBSERVATION_CTES_SQL, macro_panel_frame, policy_panel_frame,
+                                        region_panel_frame)
 from tidemark.session import ensure_checkpoint_dir, new_run_dir
 from tidemark.tables import read_table
 
@@ -442,3 +443,87 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = counts.join(lasso, "pair", "left").join(forest, "pair", "left")
     return out.select("pair", "n_train", "n_test", F.lit(len(MODEL_FEATURES)).alias("n_features"),
                       "lasso_r2", "lasso_rmse", "forest_r2", "forest_rmse")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _feature_ctes_sql() -> str:
+    filled = ",\n    ".join(f"coalesce(last_value({c} IGNORE NULLS) OVER w, 0) AS {c}" for c in INDICATORS)
+    roles = ",\n         ".join(f"{role[0]}.{c} AS {role}_{c}" for role in ROLES for c in INDICATORS)
+    return "WITH " + BAR_CTES_SQL + "," + OBSERVATION_CTES_SQL + f""",
+pairs AS (
+  SELECT pair, substr(pair, 1, 3) AS base, substr(pair, 4, 3) AS quote
+  FROM (SELECT DISTINCT pair FROM quarterly_rates)
+  WHERE regexp_full_match(pair, '[A-Z]{{6}}') AND ((substr(pair, 1, 3) = 'USD') <> (substr(pair, 4, 3) = 'USD'))),
+pair_regions AS (
+  SELECT p.pair, (SELECT region FROM currency_regions WHERE ccy_code = 'USD') AS anchor_region,
+         c.region AS partner_region
+  FROM pairs p JOIN currency_regions c ON c.ccy_code = CASE WHEN p.base = 'USD' THEN p.quote ELSE p.base END),
+filled AS (
+  SELECT region, year, quarter,
+    {filled}
+  FROM region_panel
+  WINDOW w AS (PARTITION BY region, year ORDER BY quarter ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+pair_features AS (
+  SELECT q.pair, q.year, q.quarter, q.avg_close AS rate,
+         {roles}
+  FROM quarterly_rates q JOIN pair_regions g USING (pair)
+  JOIN filled a ON a.region = g.anchor_region AND a.year = q.year AND a.quarter = q.quarter
+  JOIN filled p ON p.region = g.partner_region AND p.year = q.year AND p.quarter = q.quarter),
+feature_long AS (
+  SELECT pair, year, quarter, rate, feature, value FROM pair_features
+  UNPIVOT (value FOR feature IN ({", ".join(FEATURES)})))"""
+
+
+FEATURE_CTES_SQL = _feature_ctes_sql()
+
+PAIR_FEATURE_TABLE_SQL = FEATURE_CTES_SQL + "\nSELECT * FROM pair_features"
+
+CORR_FEATURES_SQL = FEATURE_CTES_SQL + r"""
+SELECT a.pair, a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN greatest(-1.0, least(1.0, regr_sxy(b.value, a.value)
+                                            / sqrt(regr_sxx(b.value, a.value) * regr_syy(b.value, a.value)))) END AS corr
+FROM feature_long a JOIN feature_long b ON a.pair = b.pair AND a.year = b.year AND a.quarter = b.quarter
+WHERE a.feature <> b.feature
+GROUP BY ALL"""
+
+CORR_WITH_TARGET_SQL = FEATURE_CTES_SQL + r"""
+SELECT pair, feature, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND min(value) < max(value) AND min(rate) < max(rate)
+            THEN greatest(-1.0, least(1.0, regr_sxy(rate, value) / sqrt(regr_sxx(rate, value) * regr_syy(rate, value))))
+       END AS corr
+FROM feature_long GROUP BY ALL"""
+
+PAIR_DRIVER_SCREEN_SQL = "SELECT pair, CAST(rank AS INTEGER) AS rank, feature, corr FROM (\n" \
+    "  SELECT *, row_number() OVER (PARTITION BY pair ORDER BY abs(corr) DESC, feature) AS rank\n" \
+    "  FROM (" + CORR_WITH_TARGET_SQL.replace("\n", "\n  ") + ") WHERE corr IS NOT NULL)\nWHERE rank <= 5"
+
+STANDARDIZE_SQL = FEATURE_CTES_SQL + r"""
+SELECT pair, year, quarter, feature,
+       CASE WHEN min(value) OVER g < max(value) OVER g AND stddev_pop(value) OVER g > 0
+            THEN (value - avg(value) OVER g) / stddev_pop(value) OVER g ELSE 0.0 END AS z
+FROM feature_long WINDOW g AS (PARTITION BY pair, feature)"""
+
+JOIN_BASE_QUOTE_SQL = "WITH " + BAR_CTES_SQL + "," + OBSERVATION_CTES_SQL + r"""
+SELECT q.pair, q.year, q.quarter, q.avg_change, b.region AS base_region, c.region AS quote_region,
+       bp.interest_rate AS base_interest_rate, cp.interest_rate AS quote_interest_rate,
+       bm.gdp AS base_gdp, cm.gdp AS quote_gdp, bm.cpi AS base_cpi, cm.cpi AS quote_cpi
+FROM quarterly_rates q
+LEFT JOIN currency_regions b ON b.ccy_code = substr(q.pair, 1, 3)
+LEFT JOIN currency_regions c ON c.ccy_code = substr(q.pair, 4, 3)
+LEFT JOIN policy_panel bp ON bp.region = b.region AND bp.year = q.year AND bp.quarter = q.quarter
+LEFT JOIN macro_panel bm ON bm.region = b.region AND bm.year = q.year AND bm.quarter = q.quarter
+LEFT JOIN policy_panel cp ON cp.region = c.region AND cp.year = q.year AND cp.quarter = q.quarter
+LEFT JOIN macro_panel cm ON cm.region = c.region AND cm.year = q.year AND cm.quarter = q.quarter"""
+
+JOIN_PERIOD_CONTEXT_SQL = "WITH " + BAR_CTES_SQL + "," + OBSERVATION_CTES_SQL + f"""
+SELECT q.pair, q.year, q.quarter, q.avg_close, p.region AS policy_region, p.interest_rate, p.foreign_reserves,
+       m.region AS macro_region, {", ".join("m." + c for c in MACRO_INDICATORS.values())}
+FROM quarterly_rates q
+LEFT JOIN policy_panel p ON p.year = q.year AND p.quarter = q.quarter
+LEFT JOIN macro_panel m ON m.year = q.year AND m.quarter = q.quarter"""
+
+SELECT_FEATURE_COLUMNS_SQL = "SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES " + \
+    ", ".join(f"({i + 1}, '{f}')" for i, f in enumerate(FEATURES)) + ") AS t(position, feature)"
