@@ -110,7 +110,11 @@ def transcode_delimited(spark: SparkSession, src: str, dst: str, schema: T.Struc
     return spark.read.schema(schema).csv(dst, sep=to_sep, header=True, escape='"')
 
 
-def sink_by_key(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """One folder per key value; a rerun replaces only the keys present in ``df``."""
-    (df.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def sink_by_key(df: DataFrame, path: str, keys: Sequence[str], spread: Sequence[str] = ()) -> None:
+    """One folder per key value; a rerun replaces only the keys present in ``df``.
+
+    ``spread`` columns split each key over several tasks (one file each), so that a key
+    holding a large share of the rows is not written by a single task.
+    """
+    (df.repartition(*keys, *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
