@@ -403,3 +403,5 @@ SELECT pair, CAST(rank AS INTEGER) AS rank, year, quarter, avg_change FROM (
   SELECT pair, year, quarter, avg_change,
          row_number() OVER (PARTITION BY pair ORDER BY abs(avg_change) DESC NULLS LAST, year, quarter) AS rank
   FROM quarterly_rates) WHERE rank <= 5"""
+
+MONTHLY_BARS_SQL = "WITH " + BAR_CTES_SQL + MONTHLY_BARS_CTE_SQL + "\nSELECT * FROM monthly_bars"

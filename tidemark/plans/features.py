@@ -129,6 +129,11 @@ def pair_coverage_frame(spark: SparkSession, data_dir: str,
     return unknown.unionByName(absent).unionByName(no_quarter)
 
 
+def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that cannot get a feature table, and why."""
+    return pair_coverage_frame(spark, data_dir)
+
+
 def require_anchor(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> None:
     """Fail when the anchor region has no panel rows: no pair could be compared with it."""
     regions = read_table(spark, data_dir, "currency_regions").where(F.col("ccy_code") == ANCHOR_CURRENCY)

@@ -15,6 +15,13 @@ from pyspark.sql import types as T
 
 NULL_TOKEN = r"\N"
 
+# Keep blanks at the ends of fields, quote with '"' escaped by doubling, let quoted
+# fields span lines, and write null as \N, so that null and the empty string read back
+# apart. (A string that is exactly \N reads back as null.)
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": NULL_TOKEN}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True}
+
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """CSV with a header and inferred types; costs one extra scan. A missing path is an error."""
@@ -24,12 +31,12 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 def read_csv_positional(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                         sep: str = ",") -> DataFrame:
     """Headerless CSV whose columns are named by position from ``schema``."""
-    return spark.read.schema(schema).csv(paths if isinstance(paths, str) else list(paths), sep=sep,
-                                         header=False, escape='"', mode="PERMISSIVE")
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(
+        paths if isinstance(paths, str) else list(paths), sep=sep, header=False, mode="PERMISSIVE")
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).csv(path, header=True, escape='"')
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path, header=True)
 
 
 def sink_csv_single(df: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -38,15 +45,15 @@ def sink_csv_single(df: DataFrame, path: str, order: Sequence[str]) -> None:
     For report-sized results only: all rows pass through one task.
     """
     (df.repartition(1).sortWithinPartitions(*order)
-     .write.mode("overwrite").csv(path, header=True, escape='"'))
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path, header=True))
 
 
 def sink_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
     """Write part files of quoted CSV; fields holding the separator or quotes are quoted.
 
-    Empty strings are written as ``""`` and nulls as nothing, so they read back apart.
+    Empty strings are written as ``""`` and nulls as ``\\N``, so they read back apart.
     """
-    df.write.mode("overwrite").csv(path, sep=sep, header=header, escape='"')
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, sep=sep, header=header)
 
 
 def _escape(c) -> F.Column:
@@ -107,7 +114,7 @@ def transcode_delimited(spark: SparkSession, src: str, dst: str, schema: T.Struc
                         from_sep: str = "\x01", to_sep: str = ",") -> DataFrame:
     """Rewrite ``sink_delimited`` files as quoted CSV and return the CSV read back."""
     sink_csv(read_delimited(spark, src, schema, from_sep), dst, sep=to_sep, header=True)
-    return spark.read.schema(schema).csv(dst, sep=to_sep, header=True, escape='"')
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(dst, sep=to_sep, header=True)
 
 
 def sink_by_key(df: DataFrame, path: str, keys: Sequence[str], spread: Sequence[str] = ()) -> None:
