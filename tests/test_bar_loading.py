@@ -56,3 +56,16 @@ def test_listed_pivot_fails_on_duplicate_cell(spark):
     ok = pivot_listed(df.limit(1), ["region", "year", "quarter"], "indicator", "value",
                       {"CPI (All Items)": "cpi", "House Price Index": "house_price"}, unique=True).first()
     assert ok["cpi"] == 1.0 and ok["house_price"] is None
+
+
+def test_read_ohlc_files_skips_preamble(spark, scratch):
+    # Made-up landed files in the layout of a quote download: three preamble lines, then rows.
+    preamble = "Price,Open,High,Low,Close\nTicker,GBPUSD=X,GBPUSD=X,GBPUSD=X,GBPUSD=X\nDate,,,,\n"
+    with open(f"{scratch}/GBPUSD=X_20200101_20200131.csv", "w") as fh:
+        fh.write(preamble + "2020-01-02,1.31,1.32,1.30,1.315\n2020-01-03,1.30,1.31,1.29,NaN\n")
+    with open(f"{scratch}/usdjpy=X_20200101_20200131.csv", "w") as fh:
+        fh.write(preamble.replace("GBPUSD", "USDJPY") + "2020-01-02,108.0,109.0,107.5,108.7\n")
+    rows = sorted(bar_source.read_ohlc_files(spark, scratch).collect(), key=lambda r: (r["pair"], r["date"]))
+    assert [(r["pair"], r["date"], r["close_price"]) for r in rows] == [
+        ("GBPUSD", dt.date(2020, 1, 2), 1.315), ("GBPUSD", dt.date(2020, 1, 3), None),
+        ("USDJPY", dt.date(2020, 1, 2), 108.7)]

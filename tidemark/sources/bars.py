@@ -121,3 +121,24 @@ def first_loaded(raw: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("loaded_at").alias("loaded_at"), *key_parts)).alias("w")
     return (n.groupBy(*BAR_KEY).agg(first)
             .select(*BAR_KEY, *[F.col(f"w.{p}").alias(p) for p in PRICES], F.col("w.loaded_at").alias("loaded_at")))
+
+
+def read_ohlc_files(spark, path: str) -> DataFrame:
+    """Read a folder of landed OHLC files, ``<PAIR>=X_<first>_<last>.csv``.
+
+    Each file starts with three preamble lines (header, ticker and index labels) before
+    ``date, open, high, low, close`` rows; preamble and other lines whose first field is not
+    a date are dropped. The pair is the file name up to the first ``_``, without ``=X``.
+    One scan over all files; the file name comes from the reader's file metadata.
+    """
+    from pyspark.sql import types as T
+
+    text = T.StructType([T.StructField(c, T.StringType()) for c in ("d", "o", "h", "l", "c")])
+    rows = spark.read.schema(text).csv(path, header=False).select(
+        "*", F.col("_metadata.file_name").alias("source_file"))
+    date = F.try_to_date(F.substring(F.trim("d"), 1, 10), "yyyy-MM-dd")
+    pair = F.replace(F.upper(F.regexp_extract("source_file", r"^([^_]+)", 1)), F.lit("=X"), F.lit(""))
+    prices = [nan_to_null(F.col(src).try_cast("double")).alias(dst)
+              for src, dst in zip(("o", "h", "l", "c"), PRICES)]
+    return rows.select("source_file", pair.alias("pair"), date.alias("date"), *prices) \
+        .where(F.col("date").isNotNull())
