@@ -542,3 +542,20 @@ SELECT 'reserves', region, update_date, printf('%.0f', reserves_billions),
        CASE WHEN change_billions IS NULL THEN 'N/A'
             ELSE printf('%+.0f', change_billions) || 'B (' || coalesce(printf('%+.1f', change_pct) || '%', 'N/A') || ')' END
 FROM reserves_comparison"""
+
+
+def _change_direction_sql() -> str:
+    from tidemark.plans.bars import BAR_CTES_SQL
+
+    return "WITH " + BAR_CTES_SQL + "," + OBSERVATION_CTES_SQL + r"""
+SELECT 'rate' AS kind, pair AS key, CAST(year AS VARCHAR) || 'Q' || CAST(quarter AS VARCHAR) AS period,
+       avg_change AS change,
+       CASE WHEN avg_change IS NULL THEN NULL WHEN avg_change >= 0 THEN 'up' ELSE 'down' END AS direction
+FROM quarterly_rates
+UNION ALL
+SELECT 'policy', region || ' / ' || coalesce(rate_type, ''), NULL, change,
+       CASE WHEN change IS NULL THEN NULL WHEN change > 0 THEN 'up' ELSE 'down' END
+FROM total_change"""
+
+
+CHANGE_DIRECTION_SQL = _change_direction_sql()

@@ -60,12 +60,13 @@ def with_reason(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn("reason", rejection_reason(normalized))
 
 
-def latest_versions(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def latest_versions(rows: DataFrame, extra: tuple[str, ...] = (), first: tuple[str, ...] = ()) -> DataFrame:
     """One row per bar: the latest load, ties to the greatest close, open, high, low.
 
-    ``extra`` columns ride along in the winner (and act as final tie-breakers).
+    ``extra`` columns ride along in the winner (and act as final tie-breakers); ``first``
+    columns rank before the load time (a validity flag, for instance).
     """
-    order = ("loaded_at", "close_price", "open_price", "high_price", "low_price")
+    order = (*first, "loaded_at", "close_price", "open_price", "high_price", "low_price")
     carried = tuple(c for c in ("base", "quote", *extra) if c in rows.columns)
     winner = F.max(F.struct(*order, *carried)).alias("w")
     return (rows.groupBy(*BAR_KEY).agg(winner)
@@ -73,9 +74,14 @@ def latest_versions(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def daily_bars(raw: DataFrame) -> DataFrame:
-    """Valid daily bars: one winning row per bar among rows that pass every check."""
-    good = with_reason(normalize_bars(raw)).where(F.col("reason").isNull())
-    return latest_versions(good).select(*BAR_COLUMNS)
+    """Valid daily bars: one winning row per bar among rows that pass every check.
+
+    Validity ranks first in the winner ordering and bars whose winner is invalid are
+    dropped after the aggregate: the same result as filtering first, but each landed row's
+    text is parsed once instead of once for the filter and again for the projection.
+    """
+    checked = with_reason(normalize_bars(raw)).withColumn("_valid", F.col("reason").isNull())
+    return latest_versions(checked, first=("_valid",)).where(F.col("_valid")).select(*BAR_COLUMNS)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
