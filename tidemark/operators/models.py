@@ -301,8 +301,10 @@ def fit_forests(train: DataFrame, test: DataFrame, keys: Sequence[str], features
 
     spark = train.sparkSession
     key_rows = [tuple(r) for r in train.select(*keys).distinct().collect()]
-    train_v = assemble_features(train, features).select(*keys, "features", F.col(label).alias("label")).cache()
-    test_v = assemble_features(test, features).cache()
+    # Every fit scans the training rows many times (one pass per tree level), so they are
+    # kept for the length of the fits; predictions are lazy and read the test rows once.
+    train_v = assemble_features(train, features).select(*keys, "features", F.col(label).alias("label")).persist()
+    test_v = assemble_features(test, features)
 
     def one(key):
         cond = F.lit(True)
@@ -314,8 +316,11 @@ def fit_forests(train: DataFrame, test: DataFrame, keys: Sequence[str], features
         imp = [(*key, f, float(model.featureImportances[i])) for i, f in enumerate(features)]
         return preds, imp
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, key_rows))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(one, key_rows))
+    finally:
+        train_v.unpersist()
     key_fields = [train.schema[k] for k in keys]
     imp_schema = T.StructType([*key_fields, T.StructField("feature", T.StringType()),
                                T.StructField("importance", T.DoubleType())])

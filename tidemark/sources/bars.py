@@ -80,14 +80,24 @@ def daily_bars(raw: DataFrame) -> DataFrame:
     dropped after the aggregate: the same result as filtering first, but each landed row's
     text is parsed once instead of once for the filter and again for the projection.
     """
-    checked = with_reason(normalize_bars(raw)).withColumn("_valid", F.col("reason").isNull())
-    return latest_versions(checked, first=("_valid",)).where(F.col("_valid")).select(*BAR_COLUMNS)
+    return valid_winners(with_reason(normalize_bars(raw)))
+
+
+def valid_winners(checked: DataFrame) -> DataFrame:
+    """``daily_bars`` from rows that already carry their ``reason``."""
+    flagged = checked.withColumn("_valid", F.col("reason").isNull())
+    return latest_versions(flagged, first=("_valid",)).where(F.col("_valid")).select(*BAR_COLUMNS)
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """``quarantine`` from rows that already carry their ``reason``."""
+    return (checked.where(F.col("reason").isNotNull())
+            .select("source_file", "tricker", "dateinfo", *PRICES, "loaded_at", "reason"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Every rejected landed row, repeats included, with its raw fields and first reason."""
-    return (with_reason(normalize_bars(raw)).where(F.col("reason").isNotNull())
-            .select("source_file", "tricker", "dateinfo", *PRICES, "loaded_at", "reason"))
+    return rejected(with_reason(normalize_bars(raw)))
 
 
 def write_bar_table(bars: DataFrame, path: str) -> None:
