@@ -7,10 +7,17 @@ count rows, not days. Rolling statistics yield null until the frame holds ``n``
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Per-series functions run in Python workers; ship them by value so that executors need
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def series_window(keys: Sequence[str], order: Sequence[str] | str) -> WindowSpec:
@@ -94,3 +101,29 @@ def ewma(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value:
         lambda s, t: F.struct((s["acc"] * t["alpha"] + t["beta"] * t["x"]).alias("acc"), F.lit(True).alias("seen")),
         lambda s: F.when(s["seen"], s["acc"]))
     return staged.withColumn(out, folded).drop("_ew_rn", "_ew_prev", "_ew_term", "_ew_ord")
+
+
+def ewma_chain(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
+               steps: Sequence[tuple[str, str]], span: float = 3.0) -> DataFrame:
+    """Chained exponentially weighted means computed per series with pandas.
+
+    ``steps`` are ``(input, output)`` column pairs applied in order, so ``[("rsv", "k"),
+    ("k", "d")]`` smooths ``rsv`` into ``k`` and then ``k`` into ``d``. Same definition as
+    ``ewma`` (no bias adjustment; a null repeats the last mean; after gaps the weights of
+    absolute positions apply). Each series goes to one task as an Arrow batch, so this
+    suits series bounded by a calendar and long spans, where ``ewma``'s fold would need
+    many terms.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    outputs = [out for _, out in steps]
+    fields = [f for f in df.schema.fields if f.name not in outputs]
+    schema = T.StructType([*fields, *[T.StructField(o, T.DoubleType()) for o in outputs]])
+    names = [f.name for f in schema.fields]
+
+    def smooth(pdf):
+        pdf = pdf.sort_values(order, kind="stable")
+        for src, out in steps:
+            pdf[out] = pdf[src].astype("float64").ewm(span=span, adjust=False).mean()
+        return pdf[names]
+
+    return df.groupBy(*keys).applyInPandas(smooth, schema)
