@@ -134,3 +134,33 @@ def test_rate_driver_report_sections(spark, small_dir):
     for r in report[report["section"] == "correlation"].itertuples():
         want = corr.loc[(r.pair, r.item_a, r.item_b), "corr"]
         assert (pd.isna(want) and pd.isna(r.value)) or abs(want - r.value) < 1e-12
+
+
+def _top_correlated_by_hand(corr: pd.DataFrame, k: int = 5, total: int = 10):
+    position = {f: i for i, f in enumerate(FEATURES)}
+    picks = {}
+    for pair, g in corr[corr["corr"].notna()].groupby("pair"):
+        score = g.assign(a=g["corr"].abs()).groupby("feature_a")["a"].max()
+        sides = {}
+        for side in ("partner", "anchor"):
+            feats = [f for f in score.index if f.startswith(side + "_")]
+            sides[side] = sorted(feats, key=lambda f: (-score[f], position[f]))
+        chosen = sides["partner"][:k] + sides["anchor"][:k]
+        for side in ("partner", "anchor"):
+            for f in sides[side][k:]:
+                if len(chosen) < total:
+                    chosen.append(f)
+        picks[pair] = [(f, score[f]) for f in chosen]
+    return picks
+
+
+def test_select_top_correlated_matches_rules(spark, small_dir):
+    corr = features.corr_features(spark, small_dir).toPandas()
+    want = _top_correlated_by_hand(corr)
+    got = features.select_top_correlated(spark, small_dir).toPandas()
+    assert set(got["pair"]) == set(want)
+    for pair, g in got.groupby("pair"):
+        g = g.sort_values("rank")
+        assert list(g["feature"]) == [f for f, _ in want[pair]]
+        assert np.allclose(g["score"], [s for _, s in want[pair]])
+        assert list(g["side"]) == [f.split("_")[0] for f in g["feature"]]
