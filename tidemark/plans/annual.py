@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,29 @@ from tidemark.operators.outliers import outliers_iqr
 from tidemark.operators.reshape import unpivot_years
 from tidemark.tables import read_table
 
-YEAR_COLUMNS = {2020: "yr2020", 2021: "yr2021", 2022: "yr2022", 2023: "yr2023", 2024: "yr2024"}
+ID_COLUMNS = ("series_name", "series_code", "country_name", "country_code")
+
+
+def year_columns(columns: Sequence[str], ids: Sequence[str] = ID_COLUMNS) -> dict[int, str]:
+    """Year of each non-id column from the first four digits of its header.
+
+    ``yr2020`` and ``2020 [YR2020]`` both give 2020; headers without four digits are skipped.
+    """
+    years = {}
+    for name in columns:
+        match = re.search(r"(\d{4})", name)
+        if name not in ids and match:
+            years[int(match.group(1))] = name
+    return dict(sorted(years.items()))
 
 
 def annual_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per indicator row and year, null values kept; names trimmed, codes as given."""
-    wide = read_table(spark, data_dir, "wdi_annual").select(
-        "series_code", F.trim("series_name").alias("series_name"), "country_code",
-        F.trim("country_name").alias("country_name"), *YEAR_COLUMNS.values())
-    return unpivot_years(wide, ["series_code", "series_name", "country_code", "country_name"], YEAR_COLUMNS)
+    raw = read_table(spark, data_dir, "wdi_annual")
+    years = year_columns(raw.columns)
+    wide = raw.select("series_code", F.trim("series_name").alias("series_name"), "country_code",
+                      F.trim("country_name").alias("country_name"), *years.values())
+    return unpivot_years(wide, ["series_code", "series_name", "country_code", "country_name"], years)
 
 
 def annual_indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
