@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,18 +63,14 @@ def load_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed bars into a typed bar table partitioned by pair, with a quarantine table.
 
     Returns the stored bar table. Both writes overwrite their own fresh folders, so a rerun
-    after a stop produces the same tables. The checked rows feed both writes, so they are
-    kept (memory, spilling to disk) for the length of the job; a lost block is recomputed
-    from the landed table.
+    after a stop produces the same tables. Each write scans the landed table itself: a
+    column-pruned Parquet scan costs less than holding every checked row in cache, and the
+    quarantine keeps only the few rejected rows.
     """
+    raw = raw_bars(spark, data_dir)
     out = new_run_dir(spark, "load_bar_files")
-    checked = bar_source.with_reason(bar_source.normalize_bars(raw_bars(spark, data_dir)))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bar_source.rejected(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-        bar_source.write_bar_table(bar_source.valid_winners(checked), f"{out}/bars")
-    finally:
-        checked.unpersist()
+    bar_source.quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    bar_source.write_bar_table(bar_source.daily_bars(raw), f"{out}/bars")
     return bar_source.read_bar_table(spark, f"{out}/bars")
 
 
