@@ -246,6 +246,14 @@ def join_base_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_base_quote_frame(spark, data_dir)
 
 
+def quarterly_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair and quarter, the base region's policy rate minus the quote region's (the
+    carry), beside the quarter's mean intraday return; null when either rate is missing."""
+    ctx = join_base_quote_frame(spark, data_dir)
+    return ctx.select("pair", "year", "quarter", "avg_change", "base_interest_rate", "quote_interest_rate",
+                      (F.col("base_interest_rate") - F.col("quote_interest_rate")).alias("rate_spread"))
+
+
 # ---------------------------------------------------------------- correlations
 
 
@@ -532,3 +540,6 @@ LEFT JOIN macro_panel m ON m.year = q.year AND m.quarter = q.quarter"""
 
 SELECT_FEATURE_COLUMNS_SQL = "SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES " + \
     ", ".join(f"({i + 1}, '{f}')" for i, f in enumerate(FEATURES)) + ") AS t(position, feature)"
+
+QUARTERLY_RATE_SPREAD_SQL = "SELECT pair, year, quarter, avg_change, base_interest_rate, quote_interest_rate, " \
+    "base_interest_rate - quote_interest_rate AS rate_spread FROM (\n" + JOIN_BASE_QUOTE_SQL + "\n)"
