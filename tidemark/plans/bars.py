@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,6 +161,35 @@ def pair_close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                                 out_a="pair_a", out_b="pair_b")
 
 
+# ---------------------------------------------------------------- co-movement
+
+
+def daily_pair_returns(bars: DataFrame) -> DataFrame:
+    """Per pair and trading day: the mean close over venues and its return on the pair's
+    previous trading day (close to close; null on the first day)."""
+    closes = bars.groupBy("pair", "date").agg(F.avg("close_price").alias("close"))
+    prev = F.lag("close").over(Window.partitionBy("pair").orderBy("date"))
+    return closes.withColumn("ret", F.try_divide(F.col("close") - prev, prev))
+
+
+def rolling_return_correlation(spark: SparkSession, data_dir: str, window: int = 60) -> DataFrame:
+    """For every two pairs, the correlation of daily returns over the trailing ``window``
+    trading days both have; null until that many shared days exist, or when either side is
+    constant over them. The window of a pair of pairs is bounded by the trading calendar."""
+    rets = daily_pair_returns(bars_of(spark, data_dir)).where(F.col("ret").isNotNull())
+    a = rets.select("date", F.col("pair").alias("pair_a"), F.col("ret").alias("ra"))
+    b = rets.select("date", F.col("pair").alias("pair_b"), F.col("ret").alias("rb"))
+    both = a.join(b, "date", "inner").where(F.col("pair_a") < F.col("pair_b"))
+    w = Window.partitionBy("pair_a", "pair_b").orderBy("date").rowsBetween(1 - window, 0)
+    n = F.count(F.lit(1)).over(w)
+    sxy, sxx, syy = (F.regr_sxy("rb", "ra").over(w), F.regr_sxx("rb", "ra").over(w),
+                     F.regr_syy("rb", "ra").over(w))
+    varying = ((F.min("ra").over(w) < F.max("ra").over(w)) & (F.min("rb").over(w) < F.max("rb").over(w)))
+    corr = F.when((n == window) & varying, F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+    return both.select("pair_a", "pair_b", "date", n.alias("n"), corr.alias("corr"))
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 
@@ -407,3 +436,20 @@ SELECT pair, CAST(rank AS INTEGER) AS rank, year, quarter, avg_change FROM (
   FROM quarterly_rates) WHERE rank <= 5"""
 
 MONTHLY_BARS_SQL = "WITH " + BAR_CTES_SQL + MONTHLY_BARS_CTE_SQL + "\nSELECT * FROM monthly_bars"
+
+ROLLING_RETURN_CORRELATION_SQL = "WITH " + BAR_CTES_SQL + r""",
+closes AS (SELECT pair, date, avg(close_price) AS close FROM daily_bars GROUP BY ALL),
+rets AS (
+  SELECT pair, date, (close - lag(close) OVER (PARTITION BY pair ORDER BY date))
+                     / lag(close) OVER (PARTITION BY pair ORDER BY date) AS ret
+  FROM closes),
+both_ AS (
+  SELECT a.pair AS pair_a, b.pair AS pair_b, a.date, a.ret AS ra, b.ret AS rb
+  FROM rets a JOIN rets b ON a.date = b.date AND a.pair < b.pair
+  WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL)
+SELECT pair_a, pair_b, date, count(*) OVER w AS n,
+       CASE WHEN count(*) OVER w = 60 AND min(ra) OVER w < max(ra) OVER w AND min(rb) OVER w < max(rb) OVER w
+            THEN greatest(-1.0, least(1.0, regr_sxy(rb, ra) OVER w
+                                            / sqrt(regr_sxx(rb, ra) OVER w * regr_syy(rb, ra) OVER w))) END AS corr
+FROM both_
+WINDOW w AS (PARTITION BY pair_a, pair_b ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
