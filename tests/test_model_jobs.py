@@ -164,3 +164,14 @@ def test_select_top_correlated_matches_rules(spark, small_dir):
         assert list(g["feature"]) == [f for f, _ in want[pair]]
         assert np.allclose(g["score"], [s for _, s in want[pair]])
         assert list(g["side"]) == [f.split("_")[0] for f in g["feature"]]
+
+
+def test_model_summary_counts_and_coverage(spark, small_dir, table):
+    summary = features.model_summary(spark, small_dir).toPandas().set_index("pair")
+    rows = features.model_rows_frame(spark, small_dir, split_first=False).toPandas()
+    for pair, g in rows.groupby("pair"):
+        assert summary.loc[pair, "n_train"] == (g["split"] == "train").sum()
+        assert summary.loc[pair, "n_test"] == (g["split"] == "test").sum()
+    covered = set(table["pair"])
+    issues = features.pair_coverage(spark, small_dir).toPandas()
+    assert not covered & set(issues["pair"])

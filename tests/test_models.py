@@ -78,3 +78,26 @@ def test_random_split_is_stable_across_partitionings(spark):
     assert a == b
     share = sum(1 for _, s in a if s == "train") / 500
     assert 0.72 < share < 0.88
+
+
+def test_forest_finds_a_planted_signal(spark):
+    from tidemark.operators.models import fit_forests
+
+    rng = np.random.default_rng(21)
+    rows = []
+    for key in ("A", "B"):
+        for i in range(200):
+            x1, x2 = rng.uniform(-1, 1), rng.uniform(-1, 1)
+            rows.append((key, i, float(x1), float(x2), float(3 * x1 + rng.normal(scale=0.1))))
+    df = spark.createDataFrame(rows, "pair string, t int, x1 double, x2 double, y double")
+    train, test = df.where("t < 160"), df.where("t >= 160")
+    preds, imp = fit_forests(train, test, ["pair"], ["x1", "x2"], "y", num_trees=30, max_depth=5, seed=7)
+    importance = {(r["pair"], r["feature"]): r["importance"] for r in imp.collect()}
+    for key in ("A", "B"):
+        assert importance[(key, "x1")] > 0.8 > importance[(key, "x2")]
+        assert abs(importance[(key, "x1")] + importance[(key, "x2")] - 1.0) < 1e-9
+    out = preds.select("pair", "y", "prediction").toPandas()
+    assert len(out) == 80
+    for _, g in out.groupby("pair"):
+        r2 = 1 - ((g["y"] - g["prediction"]) ** 2).sum() / ((g["y"] - g["y"].mean()) ** 2).sum()
+        assert r2 > 0.8

@@ -14,7 +14,7 @@ LAZY_JOBS = [
     bars.quarterly_lag_features, observations.series_summary, observations.clean_monthly_series, observations.ewma,
     observations.rate_comparison, observations.policy_spread_report, observations.region_panel,
     feeds.latest_value, feeds.classify_region, feeds.catalog_coverage, annual.annual_indicator_correlation,
-    features.join_period_context, features.join_base_quote,
+    features.join_period_context, features.join_base_quote, bars.rolling_return_correlation,
 ]
 
 
