@@ -74,3 +74,36 @@ def test_quarantine_restart_does_not_repeat_rows(spark, scratch):
     want = bar_source.quarantine(spark.createDataFrame(rows, SCHEMAS["fx_bars"]))
     assert got.count() == want.count()
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    rows = _rows(seed=13)
+    batch = spark.createDataFrame(rows, SCHEMAS["fx_bars"])
+    store = f"{scratch}/store"
+    streaming.init_table(spark, store, streaming.STORE_SCHEMA, streaming.STORE_PARTITIONS)
+    winners = streaming.batch_winners(batch, validate=False)
+    streaming.merge_into_store(winners, store)
+    once = sorted(streaming.read_bar_store(spark, store).collect())
+    streaming.merge_into_store(streaming.batch_winners(batch, validate=False), store)
+    assert sorted(streaming.read_bar_store(spark, store).collect()) == once
+
+
+def test_quarterly_rates_restart_reaches_the_batch_result(spark, scratch):
+    rows = _rows(seed=17)
+    rows.sort(key=lambda r: r[-1])
+    first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
+    _land(spark, first, f"{scratch}/landing/part=1", 2)
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["fx_bars"]).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(f"{scratch}/landing")
+
+    args = (f"{scratch}/store", f"{scratch}/rates", f"{scratch}/ck")
+    _run(streaming.start_quarterly_rates(stream(), *args))
+    _land(spark, second, f"{scratch}/landing/part=2", 2)
+    _run(streaming.start_quarterly_rates(stream(), *args))
+    raw = spark.createDataFrame(rows, SCHEMAS["fx_bars"])
+    batch = quarterly_means(intraday_return(bar_source.daily_bars(raw), "change"), ["pair"], "date",
+                            {"avg_open": "open_price", "avg_close": "close_price", "avg_change": "change"}, 6)
+    got = streaming.read_rates(spark, f"{scratch}/rates")
+    assert sorted(got.collect()) == sorted(batch.select(*got.columns).collect())
