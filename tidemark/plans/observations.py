@@ -7,7 +7,7 @@ jobs report the latest level of each series against its value a year earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,6 +210,22 @@ def total_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_change_frame(spark, data_dir).orderBy(F.col("change").desc())
 
 
+def policy_rate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a cleaned monthly policy-rate series moved: the rate, the previous
+    kept month's rate, the change and its direction (a series' first month never counts).
+
+    One window per series, bounded by its months.
+    """
+    rates = clean_monthly_frame(spark, data_dir).where(F.col("data_type") == RATE)
+    w = Window.partitionBy("region", "rate_type").orderBy("month")
+    moves = rates.select("region", "rate_type", "month", "value",
+                         F.lag("value").over(w).alias("previous"))
+    change = F.col("value") - F.col("previous")
+    return moves.where(change != 0).select(
+        "region", "rate_type", "month", "value", "previous", change.alias("change"),
+        direction_of(change, zero_is_up=False).alias("direction"))
+
+
 def policy_spread_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark rate minus every other region's rate, on the months both have."""
     rates = clean_monthly_frame(spark, data_dir).where(F.col("data_type") == RATE)
@@ -559,3 +575,11 @@ FROM total_change"""
 
 
 CHANGE_DIRECTION_SQL = _change_direction_sql()
+
+POLICY_RATE_MOVES_SQL = "WITH " + OBSERVATION_CTES_SQL + r"""
+SELECT region, rate_type, month, value, previous, value - previous AS change,
+       CASE WHEN value - previous > 0 THEN 'up' ELSE 'down' END AS direction
+FROM (SELECT region, rate_type, month, value,
+             lag(value) OVER (PARTITION BY region, rate_type ORDER BY month) AS previous
+      FROM clean_monthly WHERE data_type = 'Interest Rate')
+WHERE value <> previous"""
