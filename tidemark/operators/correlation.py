@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -76,17 +76,15 @@ def select_top_correlated(corr: DataFrame, positions: DataFrame, keys: Sequence[
     position. Take ``k`` per side, then top up to ``total`` from the sides in order.
     ``positions`` maps ``feature`` to its column ``position``.
     """
-    from pyspark.sql import Window
-
     scored = (corr.where(F.col("corr").isNotNull() & (F.col("feature_a") != F.col("feature_b")))
               .groupBy(*keys, F.col("feature_a").alias("feature"))
               .agg(F.max(F.abs("corr")).alias("score")))
-    side_col = F.lit(None).cast("string")
-    side_ord = F.lit(None).cast("int")
-    for i, prefix in enumerate(sides):
-        side_col = F.when(F.col("feature").startswith(prefix), F.lit(prefix.rstrip("_"))).otherwise(side_col) if i else \
-            F.when(F.col("feature").startswith(prefix), F.lit(prefix.rstrip("_")))
-        side_ord = F.when(F.col("feature").startswith(prefix), F.lit(i)).otherwise(side_ord)
+    # The first matching prefix names the side; the loop runs backwards so it ends outermost.
+    side_col, side_ord = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for i, prefix in reversed(list(enumerate(sides))):
+        starts = F.col("feature").startswith(prefix)
+        side_col = F.when(starts, F.lit(prefix.rstrip("_"))).otherwise(side_col)
+        side_ord = F.when(starts, F.lit(i)).otherwise(side_ord)
     ranked = (scored.join(positions, "feature", "inner")
               .withColumns({"side": side_col, "_side": side_ord})
               .where(F.col("_side").isNotNull()))
