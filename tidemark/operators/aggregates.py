@@ -15,9 +15,17 @@ def with_period(df: DataFrame, time: str) -> DataFrame:
 
 
 def quarterly_means(df: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, str],
-                    decimals: int) -> DataFrame:
-    """Mean per key and calendar quarter, rounded half up; null keys form their own group."""
-    aggs = [F.round(F.avg(src), decimals).alias(dst) for dst, src in values.items()]
+                    decimals: int, exact: bool = False) -> DataFrame:
+    """Mean per key and calendar quarter, rounded half up; null keys form their own group.
+
+    With ``exact`` the values are averaged as decimals (each double taken at its shortest
+    decimal text), so a mean that lies exactly on a rounding half, such as 6.25135, rounds
+    up whatever the summation order. Meant for observation tables whose values are decimal
+    text; large double inputs keep the faster double mean.
+    """
+    def mean(src):
+        return F.avg(F.col(src).cast("decimal(38,10)")) if exact else F.avg(src)
+    aggs = [F.round(mean(src), decimals).cast("double").alias(dst) for dst, src in values.items()]
     return with_period(df, time).groupBy(*keys, "year", "quarter").agg(*aggs)
 
 

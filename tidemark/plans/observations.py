@@ -115,14 +115,16 @@ def clean_macro_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_policy_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per region, data type, rate type (null is a group) and quarter, to 4 decimals."""
     clean = clean_policy_frame(spark, data_dir)
-    q = quarterly_means(clean, ["region", "data_type", "interest_rate_type"], "date", {"value": "value"}, 4)
+    q = quarterly_means(clean, ["region", "data_type", "interest_rate_type"], "date", {"value": "value"}, 4,
+                        exact=True)
     return q.select("region", F.col("data_type").alias("indicator"), F.col("interest_rate_type").alias("series"),
                     "year", "quarter", "value")
 
 
 def quarterly_macro_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per region, indicator and quarter whatever the frequency, to 4 decimals."""
-    q = quarterly_means(clean_macro_frame(spark, data_dir), ["region", "indicator"], "date", {"value": "value"}, 4)
+    q = quarterly_means(clean_macro_frame(spark, data_dir), ["region", "indicator"], "date", {"value": "value"}, 4,
+                        exact=True)
     return q.select("region", "indicator", "year", "quarter", "value")
 
 
@@ -375,7 +377,12 @@ def region_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-# Means are rounded half up on their shortest decimal text, as Spark's round does.
+# The exact mean of ``value`` to 4 decimals, half up: the decimal sum in units of 1e-10
+# (an integer) is divided by 1e6 * count with rounding away from zero at the half.
+_SQL_DECIMAL_SUM = "sum(CAST(CAST(value AS VARCHAR) AS DECIMAL(38, 10)))"
+_SQL_MEAN_4 = (f"CAST(sign({_SQL_DECIMAL_SUM}) * ((abs(CAST({_SQL_DECIMAL_SUM} * 10000000000 AS HUGEINT)) * 2"
+               f" + count(value) * 1000000) // (2 * count(value) * 1000000)) AS DOUBLE) / 10000")
+
 # Text dates: yyyy/M/d or yyyy-M-d (padded or not), or a month yyyy/M or yyyy-M meaning day 1.
 _SQL_DATE = r"""CASE
   WHEN regexp_full_match({c}, '\d{{4}}/\d{{1,2}}/\d{{1,2}}') OR regexp_full_match({c}, '\d{{4}}-\d{{1,2}}-\d{{1,2}}')
@@ -408,11 +415,11 @@ clean_macro AS (SELECT * FROM macro_rows WHERE value IS NOT NULL AND date IS NOT
 quarterly_policy AS (
   SELECT region, data_type AS indicator, interest_rate_type AS series, CAST(year(date) AS INTEGER) AS year,
          CAST(quarter(date) AS INTEGER) AS quarter,
-         CAST(round(CAST(CAST(avg(value) AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS value
+         """ + _SQL_MEAN_4 + r""" AS value
   FROM clean_policy GROUP BY ALL),
 quarterly_macro AS (
   SELECT region, indicator, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
-         CAST(round(CAST(CAST(avg(value) AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS value
+         """ + _SQL_MEAN_4 + r""" AS value
   FROM clean_macro GROUP BY ALL),
 monthly_means AS (
   SELECT region, data_type, rate_type, last_day(date) AS month, avg(value) AS value
