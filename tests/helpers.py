@@ -38,12 +38,8 @@ def _close(a, b, rel):
     return str(a) == str(b)
 
 
-def assert_same_rows(df, sql: str, con, rel: float = 1e-6, max_bad: int = 0):
-    """Spark rows equal DuckDB rows as a multiset, floats to a relative tolerance.
-
-    ``max_bad`` allows that many rows to differ, for values rounded at a decimal tie
-    where the two engines' summation orders land on different sides.
-    """
+def assert_same_rows(df, sql: str, con, rel: float = 1e-6):
+    """Spark rows equal DuckDB rows as a multiset, floats to a relative tolerance."""
     spark_rows = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     rel_ = con.execute(sql)
     cols = [d[0] for d in rel_.description]
@@ -51,4 +47,4 @@ def assert_same_rows(df, sql: str, con, rel: float = 1e-6, max_bad: int = 0):
     assert df.columns == cols
     assert len(spark_rows) == len(duck_rows)
     bad = [(a, b) for a, b in zip(spark_rows, duck_rows) if not all(_close(x, y, rel) for x, y in zip(a, b))]
-    assert len(bad) <= max_bad, bad[:3]
+    assert not bad, bad[:3]
