@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.llm.byte_bpe import encode_and_decode
 from tidemark.llm.corpus import read_corpus_table, tokenizer_file
 from tidemark.llm.exact_dedup import find_exact_duplicates
+from tidemark.llm.near_dedup import find_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.token_store import read_token_store, write_token_store
+from tidemark.llm.vector_dedup import find_near_duplicate_vectors
 from tidemark.session import new_run_dir
 
 
@@ -45,3 +47,13 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for every text."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with a weighted Jaccard similarity of 0.8 or more."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.93 or more under the same label."""
+    return find_near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
