@@ -40,6 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
         before = state
         links = _contract(_contract(links, both_ways=True), both_ways=False).checkpoint()
