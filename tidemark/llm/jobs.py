@@ -9,6 +9,7 @@ from tidemark.llm.corpus import read_corpus_table, tokenizer_file
 from tidemark.llm.exact_dedup import find_exact_duplicates
 from tidemark.llm.near_dedup import find_near_duplicates
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.token_store import read_token_store, write_token_store
@@ -57,3 +58,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.93 or more under the same label."""
     return find_near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs, read_corpus_table(spark, data_dir, "labels")))
