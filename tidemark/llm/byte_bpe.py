@@ -79,18 +79,18 @@ class ByteBPE:
 
     def encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and how many each word has."""
-        raw = [w.encode() for w in words]
-        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-        sym = self._byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        word = np.repeat(np.arange(len(raw)), lengths)
+        special = [i for i, w in enumerate(words) if w in self.special]
+        raw = [b"" if w in self.special else w.encode() for w in words] if special else [w.encode() for w in words]
+        ids, counts = self.merge_bytes(np.frombuffer(b"".join(raw), np.uint8), np.fromiter(map(len, raw), np.int64, len(raw)))
+        if special:
+            ids = np.insert(ids, np.cumsum(counts)[special], [self.special[words[i]] for i in special])
+            counts[special] = 1
+        return ids, counts
+
+    def merge_bytes(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words whose bytes follow each other in ``data``, and how many each word has."""
+        sym, word = self._byte_ids[data], np.repeat(np.arange(len(lengths)), lengths)
         done_sym, done_word = [], []
-        if self.special:
-            fixed = np.array([self.special.get(w, -1) for w in words], np.int64)
-            held = np.flatnonzero(fixed >= 0)
-            done_sym.append(fixed[held])
-            done_word.append(held)
-            free = fixed[word] < 0
-            sym, word = sym[free], word[free]
         while len(sym):
             at = np.searchsorted(self._keys, sym[:-1] * self.size + sym[1:])
             at[at == len(self._keys)] = 0
@@ -111,7 +111,7 @@ class ByteBPE:
                 active[merge + 1] = False
             sym, word = sym[active], word[active]
         sym, word = np.concatenate([*done_sym, sym]), np.concatenate([*done_word, word])
-        return sym[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(raw))
+        return sym[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_words(self.split(text))[0]

@@ -11,6 +11,7 @@ from tidemark.llm.near_dedup import find_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.secret_scan import find_secrets
+from tidemark.llm.text_scoring import score_texts
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.token_store import read_token_store, write_token_store
 from tidemark.llm.vector_dedup import find_near_duplicate_vectors
@@ -64,3 +65,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return score_quality(docs, fit_quality(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from four fifths of them."""
+    return score_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.corpus import id_and_text
+from tidemark.llm.sums import add_up
 from tidemark.llm.word_hash import LETTERS, byte_blocks, hash_words, mix, text_bytes
 from tidemark.session import ensure_checkpoint_dir
 
@@ -106,40 +107,19 @@ class Sampler:
 
 
 def count_in_slots(docs: DataFrame, slots: int) -> tuple[np.ndarray, int]:
-    """How many texts hold a shingle of each slot, and how many texts there are.
+    """How many texts hold a shingle of each slot, and how many texts there are."""
 
-    The table has a fixed size; tasks' tables are added up in slices.
-    """
-    size = min(slots, 1 << 14)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(slots, np.int64), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(slots + 1)
         for batch in batches:
             data, ends = text_bytes(batch.column("text"))
-            n += batch.num_rows
+            total[slots] += batch.num_rows
             for a, b in byte_blocks(ends):
-                total += np.bincount(slot_of(shingles(data, ends[a:b + 1])[1], slots), minlength=slots)
-        if n:
-            parts = [total[i:i + size].tobytes() for i in range(0, slots, size)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary()),
-                                              pa.array([n] + [0] * (len(parts) - 1), pa.int64())], ["slice", "counts", "n"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, n = {}, 0
-        for batch in batches:
-            for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-            n += sum(batch.column("n").to_pylist())
-        if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary()),
-                                              pa.array([n] + [0] * (len(sums) - 1), pa.int64())], ["slice", "counts", "n"])
-
-    schema = "slice int, counts binary, n long"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
-    table = np.zeros(slots, np.int64)
-    for row in rows:
-        table[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["counts"], np.int64)
-    return table, sum(row["n"] for row in rows)
+                total[:slots] += np.bincount(slot_of(shingles(data, ends[a:b + 1])[1], slots), minlength=slots)
+        return total
+
+    total = add_up(docs.select("text"), count, slots + 1)
+    return total[:slots], int(total[slots])
 
 
 def similar_groups(data: np.ndarray, ends: np.ndarray, weights: Weights, threshold: float) -> np.ndarray:
