@@ -142,7 +142,7 @@ class ByteBPE:
 def _tables(path: str) -> tuple[PieceTable, PieceTable]:
     """Round trips of pieces after a blank, and of whole pieces; kept between tasks."""
     bpe = ByteBPE(path)
-    return (PieceTable(lambda pieces: bpe.round_trip([restore_blank(p) for p in pieces]), 600_000),
+    return (PieceTable(lambda pieces: bpe.round_trip([restore_blank(p) for p in pieces]), 1_000_000),
             PieceTable(bpe.round_trip, 50_000))
 
 
@@ -158,9 +158,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
             texts, rows = batch.column("text").to_pylist(), []
             for a, b in text_blocks(texts):
                 split = [split_spaced(t) for t in texts[a:b]]
-                after_blank.learn(set().union(*(tail for _, tail in split)))
+                after_blank.learn([tail for _, tail in split])
                 heads = [spaced_pieces(head) for head, _ in split]
-                whole.learn(p for head in heads for p in head)
+                whole.learn(heads)
                 for head, (_, tail) in zip(heads, split, strict=True):
                     parts = [*map(whole.__getitem__, head), *map(after_blank.__getitem__, tail)]
                     ids = ",".join(map(itemgetter(0), parts))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, filterfalse
 
 _RUN_OF_BLANKS = re.compile(r"\s[ \n]")
 _BLANKS_THEN_WORD = re.compile(r"\s*\S+|\s+")
@@ -51,15 +52,16 @@ class PieceTable(dict):
     time when pieces return later; results don't depend on it.
     """
 
-    def __init__(self, make: Callable[[Sequence[str]], Iterable], limit: int = 900_000):
+    def __init__(self, make: Callable[[Sequence[str]], Iterable], limit: int = 2_000_000):
         super().__init__()
         self.make, self.limit = make, limit
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        wanted = set(pieces)
-        new = list(wanted.difference(self))
+    def learn(self, texts: Sequence[Sequence[str]]) -> None:
+        """Make sure that every piece of these texts is in the table."""
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
         if self and len(self) + len(new) > self.limit:
             self.clear()
-            new = list(wanted)
+            new = set(chain.from_iterable(texts))
         if new:
+            new = list(new)
             self.update(zip(new, self.make(new), strict=True))

@@ -101,9 +101,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, chunk:
             texts, counts = batch.column("text").to_pylist(), []
             for a, b in text_blocks(texts):
                 split = [split_spaced(t) if len(t) <= chunk else ("", []) for t in texts[a:b]]
-                after_blank.learn(set().union(*(tail for _, tail in split)))
+                after_blank.learn([tail for _, tail in split])
                 heads = [spaced_pieces(head) for head, _ in split]
-                whole.learn(p for head in heads for p in head)
+                whole.learn(heads)
                 for text, head, (_, tail) in zip(texts[a:b], heads, split, strict=True):
                     counts.append(count_in_chunks(tokenizer, text, chunk) if len(text) > chunk else
                                   sum(map(whole.__getitem__, head)) + sum(map(after_blank.__getitem__, tail)))

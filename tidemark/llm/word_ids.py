@@ -26,6 +26,6 @@ def encode_texts(path: str, texts: Sequence[str], end_id: int) -> Iterator[bytes
     table, end = _table(path), np.array([end_id], ID_TYPE).tobytes()
     for a, b in text_blocks(texts):
         split = [plain_pieces(t) for t in texts[a:b]]
-        table.learn(set().union(*split))
+        table.learn(split)
         for pieces in split:
             yield b"".join(map(table.__getitem__, pieces)) + end
