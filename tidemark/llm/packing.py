@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
 
         for batch in batches:
             full = []
-            encoded = encode_texts(tokenizer_path, batch.column("text").to_pylist(), end_id)
+            encoded = encode_texts(tokenizer_path, batch.column("text"), end_id)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 full.extend(packer.add(Piece(doc_id, 0, ids, len(ids) // ID_TYPE.itemsize)))
                 if len(full) >= 512:

@@ -1,12 +1,9 @@
 """Cutting text where tokenizers never join, and remembering what each distinct piece becomes.
 
 Natural text repeats its words, so a tokenizer needs to run only once for every distinct
-piece a worker meets. Two cuts are offered:
-
-* :func:`spaced_pieces` for byte-level vocabularies that keep white space. Their split
-  pattern has no alternative that goes on from a visible character to white space, and it
-  never looks back, so the text before and after such a place is split independently.
-* :func:`plain_pieces` for vocabularies that drop white space altogether.
+piece a worker meets. Byte-level vocabularies keep white space, but their split pattern has
+no alternative that goes on from a visible character to white space, and it never looks
+back, so the text before and after such a place is split independently.
 """
 
 from __future__ import annotations
@@ -41,10 +38,6 @@ def restore_blank(piece: str) -> str:
     return piece if piece.startswith("\n") else " " + piece
 
 
-def plain_pieces(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
-
-
 class PieceTable(dict):
     """What ``make`` returns for each distinct piece, computed in batches.
 

@@ -46,9 +46,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         part = 0
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
-            texts = batch.column("text").to_pylist()
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encode_texts(tokenizer_path, texts, end_id), strict=True):
+                                   encode_texts(tokenizer_path, batch.column("text"), end_id), strict=True):
                 doc_ids.append(doc_id)
                 encoded.append(ids)
                 size += len(ids) // ID_TYPE.itemsize

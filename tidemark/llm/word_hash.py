@@ -24,10 +24,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _byte_values(letters_only: bool) -> np.ndarray:
-    """A random odd value for each byte of a word, the same for either case, and 0 for separators."""
+def _byte_values(letters_only: bool, either_case: bool = True) -> np.ndarray:
+    """A random odd value for each byte of a word, and 0 for separators."""
     values = _VALUES.copy()
-    values[65:91] = values[97:123]
+    if either_case:
+        values[65:91] = values[97:123]
     values[_SPACE] = 0
     if letters_only:
         values[[b for b in range(128) if not chr(b).isalnum()]] = 0
@@ -37,6 +38,8 @@ def _byte_values(letters_only: bool) -> np.ndarray:
 _VALUES = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Words are runs of letters and digits (any byte from 128 on counts as a letter), or all but white space.
 LETTERS, VISIBLE = _byte_values(True), _byte_values(False)
+#: As VISIBLE, but capitals differ from small letters.
+EXACT = _byte_values(False, either_case=False)
 
 
 class _Powers:
@@ -93,3 +96,12 @@ def hash_words(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[
     up, down = _POWERS.upto(len(data))
     terms *= up[:len(data)]
     return mix(np.add.reduceat(terms, starts) * down[starts]), starts + base, per_text
+
+
+def spell_words(data: np.ndarray, ends: np.ndarray, starts: np.ndarray, values: np.ndarray) -> list[bytes]:
+    """The bytes of the words that begin at ``starts``; a word ends at the next separator or with its text."""
+    base, last = int(ends[0]), int(ends[-1])
+    breaks = np.append(np.flatnonzero(values[data[base:last]] == 0) + base, last)
+    stops = np.minimum(breaks[np.searchsorted(breaks, starts)], ends[np.searchsorted(ends, starts, side="right")])
+    raw = data[base:last].tobytes()
+    return [raw[a:b] for a, b in zip((starts - base).tolist(), (stops - base).tolist(), strict=True)]

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from tidemark.llm.corpus import text_blocks
-from tidemark.llm.pieces import PieceTable, plain_pieces
+from tidemark.llm.pieces import PieceTable
 from tidemark.llm.token_counts import load_tokenizer
+from tidemark.llm.word_hash import EXACT, byte_blocks, hash_words, spell_words, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -18,14 +20,27 @@ ID_TYPE = np.dtype("<u4")
 def _table(path: str) -> PieceTable:
     tokenizer = load_tokenizer(path)
     return PieceTable(lambda pieces: [np.array(e.ids, ID_TYPE).tobytes()
-                                      for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
-
-
-def encode_texts(path: str, texts: Sequence[str], end_id: int) -> Iterator[bytes]:
-    """Per text, its ids and then ``end_id``, as little-endian unsigned 32-bit integers."""
-    table, end = _table(path), np.array([end_id], ID_TYPE).tobytes()
-    for a, b in text_blocks(texts):
-        split = [plain_pieces(t) for t in texts[a:b]]
-        table.learn(split)
-        for pieces in split:
-            yield b"".join(map(table.__getitem__, pieces)) + end
+                                      for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+
+
+def encode_texts(path: str, texts: pa.Array, end_id: int) -> Iterator[bytes]:
+    """Per text, its ids and then ``end_id``, as little-endian unsigned 32-bit integers.
+
+    Each distinct word of a block is looked up once; the texts are then put together from
+    the places of their words.
+    """
+    table, (data, ends) = _table(path), text_bytes(texts)
+    for a, b in byte_blocks(ends, 1 << 22):
+        hashes, starts, per_text = hash_words(data, ends[a:b + 1], EXACT)
+        _, first, words = np.unique(hashes, return_index=True, return_inverse=True)
+        spelled = spell_words(data, ends[a:b + 1], starts[first], EXACT)
+        table.learn([spelled])
+        ids = [*map(table.__getitem__, spelled), np.array([end_id], ID_TYPE).tobytes()]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_TYPE.itemsize
+        flat, begins = np.frombuffer(b"".join(ids), ID_TYPE), np.cumsum(lengths) - lengths
+        words = np.insert(words, np.cumsum(per_text), len(ids) - 1)
+        size = lengths[words]
+        placed = np.cumsum(size)
+        joined = flat[np.repeat(begins[words] - placed + size, size) + np.arange(placed[-1])].tobytes()
+        cuts = [0, *(placed[np.cumsum(per_text + 1) - 1] * ID_TYPE.itemsize).tolist()]
+        yield from (joined[i:j] for i, j in pairwise(cuts))
