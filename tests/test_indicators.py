@@ -43,19 +43,3 @@ def test_ewma_job_matches_pandas(spark, small_dir):
         want = s["value"].astype(float).ewm(span=3, adjust=False).mean()
         for a, b in zip(want, s["ewma"]):
             assert _close(a, None if pd.isna(b) else float(b))
-
-
-def test_kdj_methods_agree(spark, small_dir):
-    from pyspark.sql import functions as F
-
-    from tidemark.operators.indicators import kdj
-
-    daily = bars.bars_of(spark, small_dir)
-    a = kdj(daily, method="series").select("venue", "pair", "date", "k", "d", "j")
-    b = kdj(daily, method="fold").select("venue", "pair", "date", F.col("k").alias("k2"), F.col("d").alias("d2"),
-                                         F.col("j").alias("j2"))
-    joined = a.join(b, ["venue", "pair", "date"])
-    assert joined.count() == a.count() == b.count()
-    bad = joined.where("NOT (k <=> k2 OR abs(k - k2) <= 1e-9 * greatest(1, abs(k))) "
-                       "OR NOT (d <=> d2 OR abs(d - d2) <= 1e-9 * greatest(1, abs(d)))")
-    assert bad.count() == 0

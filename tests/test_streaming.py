@@ -1,9 +1,13 @@
 """Streaming bar jobs: results equal the batch jobs whatever the batch split, and a
 restart from the checkpoint neither loses nor repeats rows."""
 
+import glob
+import os
+import uuid
 import datetime as dt
 import random
 
+import pytest
 from tidemark.operators.aggregates import quarterly_means
 from tidemark.operators.cleaning import intraday_return
 from tidemark.sources import bars as bar_source
@@ -82,12 +86,41 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     store = f"{scratch}/store"
     streaming.init_table(spark, store, streaming.STORE_SCHEMA, streaming.STORE_PARTITIONS)
     winners = streaming.batch_winners(batch, validate=False)
-    streaming.merge_into_store(winners, store)
+    streaming.merge_into_store(winners, store, f"{scratch}/redo/0")
     once = sorted(streaming.read_bar_store(spark, store).collect())
-    streaming.merge_into_store(streaming.batch_winners(batch, validate=False), store)
+    streaming.merge_into_store(streaming.batch_winners(batch, validate=False), store, f"{scratch}/redo/1")
     assert sorted(streaming.read_bar_store(spark, store).collect()) == once
 
 
+def test_stop_while_partitions_are_replaced(spark, scratch, monkeypatch):
+    rows = sorted(_rows(seed=19), key=lambda r: r[-1])
+    first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
+    store, replace = f"{scratch}/store", streaming._overwrite_partitions
+    streaming.init_table(spark, store, streaming.STORE_SCHEMA, streaming.STORE_PARTITIONS)
+
+    def merge(part, batch):
+        new = streaming.batch_winners(spark.createDataFrame(part, SCHEMAS["fx_bars"]), validate=False)
+        return streaming.merge_into_store(new, store, f"{scratch}/redo/{batch}")
+
+    def stopped(df, path, partitions):
+        """The old partitions are gone and the new ones not yet there."""
+        replace(spark.createDataFrame([], streaming.STORE_SCHEMA), path, partitions)
+        for folder in glob.glob(f"{path}/pair=*/month=*"):
+            os.rename(folder, f"{scratch}/gone-{uuid.uuid4().hex}")
+        raise KeyboardInterrupt
+
+    merge(first, 0)
+    monkeypatch.setattr(streaming, "_overwrite_partitions", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        merge(second + first[:1], 1)
+    monkeypatch.setattr(streaming, "_overwrite_partitions", replace)
+    merged = merge(second + first[:1], 1)
+    touched = merged.select("pair", "month").distinct()
+    want = streaming.batch_winners(spark.createDataFrame(rows, SCHEMAS["fx_bars"]), validate=False)
+    want = want.join(touched, ["pair", "month"], "left_semi").select("venue", "pair", "date")
+    assert sorted(streaming.read_bar_store(spark, store).select("venue", "pair", "date").collect()) == sorted(want.collect())
+
+
 def test_quarterly_rates_restart_reaches_the_batch_result(spark, scratch):
     rows = _rows(seed=17)
     rows.sort(key=lambda r: r[-1])

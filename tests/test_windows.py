@@ -21,7 +21,7 @@ def test_ewma_matches_pandas_with_gaps(spark):
     rng = random.Random(7)
     rows = []
     for key in ("a", "b", "c"):
-        for t in range(150):
+        for t in range(500):
             v = None if rng.random() < 0.25 else rng.uniform(-5, 5)
             rows.append((key, t, v))
     # A series that starts with gaps and one that is empty.
@@ -47,3 +47,8 @@ def test_crossovers_never_signal_on_ties_or_first_row(spark):
     out = crossover_signals(df, ["pair"], "date").orderBy("date").collect()
     assert [r["golden_cross"] for r in out] == [False, True, False, False, True, False, False]
     assert [r["death_cross"] for r in out] == [False, False, False, False, False, False, False]
+
+
+def test_death_cross(spark):
+    df = spark.createDataFrame([("s", 0, 3.0, 2.0), ("s", 1, 1.0, 2.0)], "pair string, date int, k double, d double")
+    assert [r["death_cross"] for r in crossover_signals(df, ["pair"], "date").orderBy("date").collect()] == [False, True]

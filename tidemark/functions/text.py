@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAIR_PATTERN = r"^[A-Z]{6}$"
+PAIR_PATTERN = r"^[A-Z]{6}\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -42,7 +42,7 @@ def split_pair(ticker: Column | str) -> tuple[Column, Column]:
     quarantines such rows instead.
     """
     t = F.replace(F.upper(F.trim(_as_col(ticker))), F.lit("=X"), F.lit(""))
-    ok = t.rlike(r"^[A-Z]{6}$") | t.rlike(r"^[A-Z]{3}_[A-Z]{3}$")
+    ok = t.rlike(PAIR_PATTERN) | t.rlike(r"^[A-Z]{3}_[A-Z]{3}\z")
     compact = F.replace(t, F.lit("_"), F.lit(""))
     checked = F.when(ok, compact).otherwise(
         F.raise_error(F.concat(F.lit("malformed ticker: "), F.coalesce(t, F.lit("null")))))

@@ -21,11 +21,17 @@ def quarterly_means(df: DataFrame, keys: Sequence[str], time: str, values: Mappi
     With ``exact`` the values are averaged as decimals (each double taken at its shortest
     decimal text), so a mean that lies exactly on a rounding half, such as 6.25135, rounds
     up whatever the summation order. Meant for observation tables whose values are decimal
-    text; large double inputs keep the faster double mean.
+    text; large double inputs keep the faster double mean, and so does a group with a value
+    too large for the decimal type.
     """
     def mean(src):
-        return F.avg(F.col(src).cast("decimal(38,10)")) if exact else F.avg(src)
-    aggs = [F.round(mean(src), decimals).cast("double").alias(dst) for dst, src in values.items()]
+        rounded = F.round(F.avg(src), decimals)
+        if not exact:
+            return rounded.cast("double")
+        fits = F.abs(src) < 1e15
+        decimal = F.avg(F.when(fits, F.col(src)).cast("decimal(38,10)"))
+        return F.when(F.coalesce(F.every(fits), F.lit(True)), F.round(decimal, decimals).cast("double")).otherwise(rounded)
+    aggs = [mean(src).alias(dst) for dst, src in values.items()]
     return with_period(df, time).groupBy(*keys, "year", "quarter").agg(*aggs)
 
 

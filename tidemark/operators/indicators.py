@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import ewma, ewma_chain, rolling, series_window
+from tidemark.operators.windows import ewma_chain, rolling, series_window
 
 SERIES = ("venue", "pair")
 
@@ -54,20 +54,15 @@ def stochastic_rsv(bars: DataFrame, keys: Sequence[str] = SERIES, time: str = "d
 
 
 def kdj(bars: DataFrame, keys: Sequence[str] = SERIES, time: str = "date", n: int = 9, span: float = 3.0,
-        high: float = 80.0, low: float = 20.0, method: str = "series") -> DataFrame:
+        high: float = 80.0, low: float = 20.0) -> DataFrame:
     """``K = ewma(RSV)``, ``D = ewma(K)``, ``J = 3K - 2D`` (not clipped), with J thresholds.
 
-    ``method="series"`` smooths each series in one vectorised pass (``ewma_chain``); a
-    ``(venue, pair)`` series of daily bars is bounded by the trading calendar, so one
-    series per task stays small. ``method="fold"`` keeps everything in window functions
-    (``ewma``), at the price of folding about 60 terms per row for each average.
+    Each series is smoothed in one vectorised pass (``ewma_chain``); a ``(venue, pair)``
+    series of daily bars is bounded by the trading calendar, so one series per task stays
+    small.
     """
     out = stochastic_rsv(bars, keys, time, n)
-    if method == "series":
-        out = ewma_chain(out, keys, time, [("rsv", "k"), ("k", "d")], span)
-    else:
-        out = ewma(out, keys, time, "rsv", "k", span)
-        out = ewma(out, keys, time, "k", "d", span)
+    out = ewma_chain(out, keys, time, [("rsv", "k"), ("k", "d")], span)
     out = out.withColumn("j", 3 * F.col("k") - 2 * F.col("d"))
     return out.withColumns({
         "overbought": F.coalesce(F.col("j") > high, F.lit(False)),

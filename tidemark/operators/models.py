@@ -142,18 +142,19 @@ def _min_norm(r: np.ndarray, c: np.ndarray, rel_tol: float = 1e-12):
     return u, int(keep.sum())
 
 
-def _lasso_cd(r: np.ndarray, c: np.ndarray, reg: float, max_iter: int = 1000, tol: float = 1e-12):
+def _lasso_cd(r: np.ndarray, c: np.ndarray, reg: float, tol: float = 1e-12, patience: int = 200_000):
+    """Coordinate descent until no coefficient moves; raises if it hasn't settled after ``patience`` rounds."""
     u = np.zeros_like(c)
-    for _ in range(max_iter):
+    for _ in range(patience):
         delta = 0.0
         for j in range(len(c)):
             rho = c[j] - r[j] @ u + r[j, j] * u[j]
             new = np.sign(rho) * max(abs(rho) - reg, 0.0) / r[j, j]
             delta = max(delta, abs(new - u[j]))
             u[j] = new
-        if delta < tol:
-            break
-    return u
+        if delta <= tol * max(1.0, np.abs(u).max(initial=0.0)):
+            return u
+    raise ArithmeticError(f"the penalised fit still moves by {delta:.1e}")
 
 
 OLS_SCHEMA = "feature string, coefficient double, n bigint, rank int, r2 double, adj_r2 double, mse double"

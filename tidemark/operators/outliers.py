@@ -56,9 +56,11 @@ def outliers_iqr(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5,
 def sigma_clip(df: DataFrame, keys: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
     """Keep rows within ``k`` sample deviations of the series mean, bounds included, in one pass.
 
-    Null values and series with a single value (undefined deviation) give no rows.
+    Null values and series with a single value (undefined deviation) give no rows. A series
+    of equal values keeps them all, also where their computed mean is off by a rounding.
     """
-    stats = df.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+    constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
+    stats = df.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"), constant.alias("_constant"))
     joined = _null_safe_join(df.where(F.col(value).isNotNull()), stats, keys)
     lo, hi = F.col("_mean") - k * F.col("_sd"), F.col("_mean") + k * F.col("_sd")
-    return joined.where(F.col(value).between(lo, hi)).drop("_mean", "_sd")
+    return joined.where(F.col("_constant") | F.col(value).between(lo, hi)).drop("_mean", "_sd", "_constant")

@@ -6,7 +6,6 @@ count rows, not days. Rolling statistics yield null until the frame holds ``n``
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Sequence
 
@@ -54,14 +53,6 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
 
 
-def ewma_terms(span: float) -> int:
-    """Rows to fold so that older weights fall below double precision: ``ln(2^-53) / ln(1 - a)``."""
-    a = 2.0 / (span + 1.0)
-    if a >= 1.0:
-        return 1
-    return int(math.ceil(math.log(2.0 ** -53) / math.log(1.0 - a))) + 8
-
-
 def ewma(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value: str, out: str,
          span: float = 3.0) -> DataFrame:
     """Exponentially weighted mean with ``a = 2 / (span + 1)``, without bias adjustment.
@@ -69,38 +60,8 @@ def ewma(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value:
     The mean is null before the first non-null value and equals it there. A null value
     repeats the previous mean. After ``g`` nulls the next value ``x`` gives
     ``(v * y_prev + a * x) / (v + a)`` with ``v = (1 - a) ** (g + 1)``.
-
-    Spark has no recursive window function, so the recursion is unrolled: each mean is
-    ``sum(x_i * beta_i * prod(alpha_k for k > i))`` over the non-null values, and weights
-    shrink by at least ``1 - a`` per step, so folding the last ``ewma_terms(span)``
-    non-null values is exact to double precision. The fold is a higher-order
-    ``aggregate`` over a bounded frame; it stays in the JVM and needs no Python.
     """
-    a = 2.0 / (span + 1.0)
-    k = ewma_terms(span)
-    w = series_window(keys, order)
-    x = F.col(value)
-    rn = F.row_number().over(w)
-    staged = df.withColumn("_ew_rn", rn)
-    prev_rn = F.max(F.when(x.isNotNull(), F.col("_ew_rn"))).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    staged = staged.withColumn("_ew_prev", prev_rn)
-    gap = F.col("_ew_rn") - F.col("_ew_prev") - 1
-    v = F.pow(F.lit(1.0 - a), gap + 1)
-    # The first value has no predecessor: its weight on the (empty) past is 0.
-    alpha = F.coalesce(v / (v + F.lit(a)), F.lit(0.0))
-    beta = F.when(F.col("_ew_prev").isNull(), F.lit(1.0)).otherwise(F.lit(a) / (v + F.lit(a)))
-    staged = staged.withColumn(
-        "_ew_term", F.when(x.isNotNull(), F.struct(x.cast("double").alias("x"), alpha.alias("alpha"), beta.alias("beta"))))
-    # Ordinal of non-null values seen so far; null rows share the ordinal of the last value.
-    staged = staged.withColumn("_ew_ord", F.count(x).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    frame = Window.partitionBy(*keys).orderBy("_ew_ord").rangeBetween(-(k - 1), 0)
-    terms = F.collect_list("_ew_term").over(frame)
-    init = F.struct(F.lit(0.0).alias("acc"), F.lit(False).alias("seen"))
-    folded = F.aggregate(
-        terms, init,
-        lambda s, t: F.struct((s["acc"] * t["alpha"] + t["beta"] * t["x"]).alias("acc"), F.lit(True).alias("seen")),
-        lambda s: F.when(s["seen"], s["acc"]))
-    return staged.withColumn(out, folded).drop("_ew_rn", "_ew_prev", "_ew_term", "_ew_ord")
+    return ewma_chain(df, keys, order, [(value, out)], span)
 
 
 def ewma_chain(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
@@ -110,9 +71,8 @@ def ewma_chain(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     ``steps`` are ``(input, output)`` column pairs applied in order, so ``[("rsv", "k"),
     ("k", "d")]`` smooths ``rsv`` into ``k`` and then ``k`` into ``d``. Same definition as
     ``ewma`` (no bias adjustment; a null repeats the last mean; after gaps the weights of
-    absolute positions apply). Each series goes to one task as an Arrow batch, so this
-    suits series bounded by a calendar and long spans, where ``ewma``'s fold would need
-    many terms.
+    absolute positions apply). Each series goes to one task, over its whole history, so
+    this suits series that a calendar bounds.
     """
     order = [order] if isinstance(order, str) else list(order)
     outputs = [out for _, out in steps]

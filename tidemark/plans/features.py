@@ -203,10 +203,15 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base/quote model table given the pair feature table's layout (typed nulls added)."""
-    target = pair_feature_frame(spark, data_dir).schema
-    source = join_base_quote_frame(spark, data_dir).withColumnRenamed("avg_change", "rate")
-    return align_schema_op(source, target)
+    """The complete unfilled indicators of every pair in the pair feature table's layout.
+
+    Indicators that no pair has completely are missing from the source; they come back as
+    typed nulls, in the layout's place.
+    """
+    table = feature_table(spark, data_dir)
+    complete = complete_cases(spark, data_dir).groupBy("pair", "year", "quarter").pivot("feature").agg(F.first("value"))
+    source = complete.join(table.select("pair", "year", "quarter", "rate"), ["pair", "year", "quarter"])
+    return align_schema_op(source, table.schema)
 
 
 # ---------------------------------------------------------------- context joins
@@ -334,13 +339,16 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: the correlation matrix of its selected features, OLS coefficients on them
-    ranked, and fit statistics; pairs with too few rows are listed as skipped.
+    ranked, and fit statistics; pairs with too few rows or without features are listed as
+    skipped, with the reason.
 
     Long output: ``section`` is ``correlation`` (``item_a``, ``item_b``, ``value``),
     ``coefficient`` (``item_a``, ``value``, ``rank``), ``fit`` (``item_a`` names the
     statistic) or ``skipped``.
     """
-    table = feature_table(spark, data_dir)
+    inputs = feature_inputs(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    table = pair_feature_frame(spark, data_dir, inputs=inputs).checkpoint(eager=True)
     corr = corr_features_frame(table).checkpoint(eager=True)
     selected = select_top_correlated_frame(table, corr).select("pair", "feature")
     sel_a = selected.withColumnRenamed("feature", "feature_a")
@@ -349,7 +357,7 @@ def rate_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     long = feature_long(table).join(selected, ["pair", "feature"], "left_semi")
     label = table.select("pair", "year", "quarter", F.lit(LABEL).alias("feature"), F.col("rate").alias("value"))
     fits = fit_ols_long(long.select("pair", "year", "quarter", "feature", "value").unionByName(label),
-                        KEYS, PERIOD, "feature", "value", min_rows=10)
+                        KEYS, PERIOD, "feature", "value", min_rows=10).checkpoint(eager=True)
     ranked = rank_op(fits, KEYS, by_abs=False, threshold=1e-6)
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
@@ -362,16 +370,18 @@ def rate_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = fits.groupBy("pair").agg(F.first("n").alias("n"), F.first("rank").alias("design_rank"),
                                      F.first("r2").alias("r2"), F.first("adj_r2").alias("adj_r2"),
                                      F.first("mse").alias("mse"))
-    for name in ("n", "design_rank", "r2", "adj_r2", "mse"):
-        parts.append(stats.select("pair", F.lit("fit").alias("section"), F.lit(name).alias("item_a"),
-                                  null_s.alias("item_b"), F.col(name).cast("double").alias("value"),
-                                  null_i.alias("rank")))
+    parts.append(to_long(stats, ["pair"], ["n", "design_rank", "r2", "adj_r2", "mse"], "item_a", "value").select(
+        "pair", F.lit("fit").alias("section"), "item_a", null_s.alias("item_b"), F.col("value").cast("double"),
+        null_i.alias("rank")))
     rows = table.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     skipped = rows.where(F.col("n") < 10).select(
         "pair", F.lit("skipped").alias("section"), F.lit("too_few_rows").alias("item_a"), null_s.alias("item_b"),
         F.col("n").cast("double").alias("value"), null_i.alias("rank"))
     out = parts[0]
-    for p in [*parts[1:], skipped]:
+    uncovered = pair_coverage_frame(spark, data_dir, inputs).select(
+        "pair", F.lit("skipped").alias("section"), F.col("issue").alias("item_a"), null_s.alias("item_b"),
+        F.lit(0.0).alias("value"), null_i.alias("rank"))
+    for p in [*parts[1:], skipped, uncovered]:
         out = out.unionByName(p)
     return out
 

@@ -83,9 +83,13 @@ def policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     NaN values become null; an empty rate type is null. Nothing is dropped.
     """
     raw = read_table(spark, data_dir, "policy_obs")
-    aliased = harmonize_labels(raw, "data_type", read_table(spark, data_dir, "label_aliases"))
+    return typed_policy_rows(harmonize_labels(raw, "data_type", read_table(spark, data_dir, "label_aliases")))
+
+
+def typed_policy_rows(rows: DataFrame) -> DataFrame:
+    """Raw central-bank rows with their date, rate type and value parsed."""
     rate_type = F.trim("interest_rate_type")
-    return aliased.select(
+    return rows.select(
         "region", "data_type", F.when(rate_type != "", rate_type).alias("rate_type"), "frequency", "unit",
         parse_text_date("dateinfo").alias("date"), nan_to_null("datavalue").alias("value"))
 
@@ -253,9 +257,8 @@ def rate_reserves_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest level of each rate series and its change from 365 days earlier."""
-    rows = policy_rows(spark, data_dir).where(
-        (F.col("data_type") == RATE) & F.col("region").isNotNull())
-    look = asof_lookback(rows, ["region", "rate_type"], "date", "value", 365)
+    raw = read_table(spark, data_dir, "policy_obs").where((F.col("data_type") == RATE) & F.col("region").isNotNull())
+    look = asof_lookback(typed_policy_rows(raw), ["region", "rate_type"], "date", "value", 365)
     return look.select("region", "rate_type", F.col("current").alias("current_rate"), "update_date",
                        (F.col("current") - F.col("old")).alias("change_1y"))
 

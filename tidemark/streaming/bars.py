@@ -6,19 +6,21 @@ store: a Parquet table partitioned by ``pair`` and ``month`` that holds the winn
 version of every bar seen. Each micro-batch
 
 1. reduces its rows to one winner per bar (``max`` of the version ordering, combined map-side),
-2. reads only the store partitions the batch touches (a semi-join on the partition
-   columns, pruned at run time), picks the winner of old and new versions, and
+2. reads only the months of the store that the batch touches, picks the winner of old and
+   new versions, and writes the merged partitions to a folder of the batch's own, and
 3. overwrites exactly those partitions (dynamic partition overwrite).
 
 The winner is a maximum, which is commutative and idempotent, so the store does not depend
-on batch sizes or arrival order, and a replayed batch changes nothing. The merged
-partitions are cut from their lineage with a reliable ``checkpoint()`` before they
-replace the partitions they were read from. Each query's checkpoint records the last
-committed batch, so a restarted query resumes after it.
+on batch sizes or arrival order, and a replayed batch changes nothing. A batch stopped
+while it replaces partitions is replayed from its own folder. Each query's checkpoint
+records the last committed batch, so a restarted query resumes after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,21 +106,49 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
      .partitionBy(*partitions).parquet(path))
 
 
-def merge_into_store(winners: DataFrame, store: str) -> DataFrame:
+def once(spark: SparkSession, make: Callable[[], DataFrame], path: str, schema: T.StructType) -> DataFrame:
+    """What ``make`` gives, written to ``path`` the first time and read from there when repeated.
+
+    A mark written after the rows tells a finished write from a broken one. Replaying a
+    batch after a stop thus gives the same rows, whatever the stop left half-replaced.
+    """
+    try:
+        spark.read.parquet(f"{path}-done").first()
+    except AnalysisException:
+        make().write.mode("overwrite").parquet(path)
+        spark.range(1).coalesce(1).write.parquet(f"{path}-done")
+    return spark.read.schema(schema).parquet(path)
+
+
+def store_months(spark: SparkSession, store: str, touched: DataFrame) -> DataFrame:
+    """The store's rows of the touched ``(pair, month)`` partitions.
+
+    The months, which the calendar bounds, are given as values, so other months' files are
+    never listed for reading.
+    """
+    months = [row.month for row in touched.select("month").distinct().collect()]
+    return read_store(spark, store).where(F.col("month").isin(months)).join(touched, STORE_PARTITIONS, "left_semi")
+
+
+def merge_into_store(winners: DataFrame, store: str, redo: str) -> DataFrame:
     """Merge a batch's winners into the store; returns the merged rows of touched partitions.
 
-    Only the ``(pair, month)`` partitions present in the batch are read and rewritten.
+    Only the ``(pair, month)`` partitions present in the batch are read and rewritten. The
+    merged rows are first written to ``redo``, a path of the batch's own: replacing a
+    partition removes the old one before the new one is in place, and after a stop in
+    between, the replayed batch takes the rows from there.
     """
     spark = winners.sparkSession
     ensure_checkpoint_dir(spark)
-    winners = winners.checkpoint(eager=True)
-    touched = winners.select(*STORE_PARTITIONS).distinct()
-    current = read_store(spark, store).join(touched, STORE_PARTITIONS, "left_semi")
-    both = current.unionByName(winners)
-    merged = latest_versions(both.select("venue", "pair", "date", *PRICES, "loaded_at"))
-    merged = merged.withColumn("month", F.date_format("date", "yyyy-MM")).select(*STORE_COLUMNS)
-    merged = merged.repartition(*STORE_PARTITIONS).checkpoint(eager=True)
-    _overwrite_partitions(merged, store, STORE_PARTITIONS)
+
+    def merge() -> DataFrame:
+        new = winners.checkpoint(eager=True)
+        current = store_months(spark, store, new.select(*STORE_PARTITIONS).distinct())
+        merged = latest_versions(current.unionByName(new).select("venue", "pair", "date", *PRICES, "loaded_at"))
+        return merged.withColumn("month", F.date_format("date", "yyyy-MM")).select(*STORE_COLUMNS)
+
+    merged = once(spark, merge, f"{redo}/bars", STORE_SCHEMA)
+    _overwrite_partitions(merged.repartition(*STORE_PARTITIONS), store, STORE_PARTITIONS)
     return merged
 
 
@@ -136,7 +166,7 @@ def start_bars_upsert(stream: DataFrame, store: str, checkpoint: str, available_
     init_table(stream.sparkSession, store, STORE_SCHEMA, STORE_PARTITIONS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch_winners(batch, validate=False), store)
+        merge_into_store(batch_winners(batch, validate=False), store, f"{checkpoint}/redo/{batch_id}")
 
     return _foreach(apply, stream, checkpoint, available_now)
 
@@ -157,13 +187,13 @@ def start_quarterly_rates(stream: DataFrame, store: str, rates: str, checkpoint:
     init_table(spark, rates, RATES_SCHEMA, ["pair", "year", "quarter"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_into_store(batch_winners(batch, validate=True), store)
+        merged = merge_into_store(batch_winners(batch, validate=True), store, f"{checkpoint}/redo/{batch_id}")
         quarters = merged.select("pair", F.year("date").alias("year"), F.quarter("date").alias("quarter")).distinct()
         months = quarters.select("pair", "year", "quarter", F.explode(F.sequence(
             F.make_date("year", F.col("quarter") * 3 - 2, F.lit(1)),
             F.make_date("year", F.col("quarter") * 3, F.lit(1)), F.expr("INTERVAL 1 MONTH"))).alias("_m")) \
             .select("pair", F.date_format("_m", "yyyy-MM").alias("month")).distinct()
-        bars = read_store(spark, store).join(months, STORE_PARTITIONS, "left_semi")
+        bars = store_months(spark, store, months)
         means = quarterly_means(intraday_return(bars, "change"), ["pair"], "date",
                                 {"avg_open": "open_price", "avg_close": "close_price", "avg_change": "change"}, 6)
         _overwrite_partitions(means.select(*[f.name for f in RATES_SCHEMA.fields]), rates, ["pair", "year", "quarter"])
@@ -183,17 +213,22 @@ def start_latest_quotes(stream: DataFrame, store: str, quotes: str, checkpoint:
     init_table(spark, quotes, QUOTES_SCHEMA, ["pair"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_into_store(batch_winners(batch, validate=True), store)
-        batch_last = merged.groupBy("pair").agg(F.max("date").alias("_new"))
-        previous = spark.read.schema(QUOTES_SCHEMA).parquet(quotes).select("pair", F.col("last_date").alias("_old"))
-        last = batch_last.join(previous, "pair", "left").select(
-            "pair", F.greatest("_new", F.coalesce("_old", "_new")).alias("last_date"))
-        last = last.withColumn("month", F.date_format("last_date", "yyyy-MM")).checkpoint(eager=True)
-        bars = read_store(spark, store).join(last.select(*STORE_PARTITIONS), STORE_PARTITIONS, "left_semi")
-        on_last = bars.join(last.select("pair", F.col("last_date").alias("date")), ["pair", "date"], "left_semi")
-        out = on_last.groupBy("pair").agg(F.max("date").alias("last_date"), F.avg("close_price").alias("close"),
-                                          F.count(F.lit(1)).alias("n_venues"))
-        _overwrite_partitions(out.select(*[f.name for f in QUOTES_SCHEMA.fields]), quotes, ["pair"])
+        merged = merge_into_store(batch_winners(batch, validate=True), store, f"{checkpoint}/redo/{batch_id}")
+
+        def latest() -> DataFrame:
+            batch_last = merged.groupBy("pair").agg(F.max("date").alias("_new"))
+            previous = spark.read.schema(QUOTES_SCHEMA).parquet(quotes).select("pair", F.col("last_date").alias("_old"))
+            last = batch_last.join(previous, "pair", "left").select(
+                "pair", F.greatest("_new", F.coalesce("_old", "_new")).alias("last_date"))
+            last = last.withColumn("month", F.date_format("last_date", "yyyy-MM")).checkpoint(eager=True)
+            bars = store_months(spark, store, last.select(*STORE_PARTITIONS))
+            on_last = bars.join(last.select("pair", F.col("last_date").alias("date")), ["pair", "date"], "left_semi")
+            out = on_last.groupBy("pair").agg(F.max("date").alias("last_date"), F.avg("close_price").alias("close"),
+                                              F.count(F.lit(1)).alias("n_venues"))
+            return out.select(*[f.name for f in QUOTES_SCHEMA.fields])
+
+        rows = once(spark, latest, f"{checkpoint}/redo/{batch_id}/quotes", QUOTES_SCHEMA)
+        _overwrite_partitions(rows, quotes, ["pair"])
 
     return _foreach(apply, stream, checkpoint, available_now)
 

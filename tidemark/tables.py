@@ -1,7 +1,7 @@
 """Raw input tables: names and explicit schemas.
 
-Every job reads its inputs with these schemas, so no scan is spent on inference and a
-changed upstream layout fails loudly instead of silently shifting columns.
+Every job reads its inputs with these schemas, and first compares their names with the
+file's, so a changed upstream layout fails loudly instead of giving nulls.
 """
 
 from __future__ import annotations
@@ -41,5 +41,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table from ``data_dir`` with its declared schema; a missing column is an error."""
+    path = table_path(data_dir, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
