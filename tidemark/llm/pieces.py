@@ -45,7 +45,7 @@ class PieceTable(dict):
     time when pieces return later; results don't depend on it.
     """
 
-    def __init__(self, make: Callable[[Sequence[str]], Iterable], limit: int = 2_000_000):
+    def __init__(self, make: Callable[[Sequence[str]], Iterable], limit: int = 1_200_000):
         super().__init__()
         self.make, self.limit = make, limit
 
