@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import ewma_chain, rolling, series_window
@@ -54,20 +54,27 @@ def stochastic_rsv(bars: DataFrame, keys: Sequence[str] = SERIES, time: str = "d
 
 
 def kdj(bars: DataFrame, keys: Sequence[str] = SERIES, time: str = "date", n: int = 9, span: float = 3.0,
-        high: float = 80.0, low: float = 20.0) -> DataFrame:
-    """``K = ewma(RSV)``, ``D = ewma(K)``, ``J = 3K - 2D`` (not clipped), with J thresholds.
+        high: float = 80.0, low: float = 20.0, keep: Sequence[str] = ()) -> DataFrame:
+    """``K = ewma(RSV)``, ``D = ewma(K)``, ``J = 3K - 2D`` (not clipped), with J thresholds
+    and the crossovers of K over D; of the other columns, those in ``keep`` stay.
 
     Each series is smoothed in one vectorised pass (``ewma_chain``); a ``(venue, pair)``
     series of daily bars is bounded by the trading calendar, so one series per task stays
     small.
     """
-    out = stochastic_rsv(bars, keys, time, n)
-    out = ewma_chain(out, keys, time, [("rsv", "k"), ("k", "d")], span)
+    out = stochastic_rsv(bars, keys, time, n).select(*keys, time, *keep, "rsv")
+    out = ewma_chain(out, keys, time, [("rsv", "k"), ("k", "d")], span, previous={"k": "_k_before", "d": "_d_before"})
     out = out.withColumn("j", 3 * F.col("k") - 2 * F.col("d"))
     return out.withColumns({
         "overbought": F.coalesce(F.col("j") > high, F.lit(False)),
         "oversold": F.coalesce(F.col("j") < low, F.lit(False)),
-    })
+        **_crossovers(F.col("k"), F.col("d"), F.col("_k_before"), F.col("_d_before")),
+    }).drop("_k_before", "_d_before")
+
+
+def _crossovers(fast: Column, slow: Column, fast_before: Column, slow_before: Column) -> dict[str, Column]:
+    return {"golden_cross": F.coalesce((fast_before < slow_before) & (fast > slow), F.lit(False)),
+            "death_cross": F.coalesce((fast_before > slow_before) & (fast < slow), F.lit(False))}
 
 
 def crossover_signals(df: DataFrame, keys: Sequence[str] = SERIES, time: str = "date", fast: str = "k",
@@ -77,9 +84,4 @@ def crossover_signals(df: DataFrame, keys: Sequence[str] = SERIES, time: str = "
     Ties, the first row and missing values never signal.
     """
     w = series_window(keys, time)
-    pf, ps = F.lag(fast).over(w), F.lag(slow).over(w)
-    f, s = F.col(fast), F.col(slow)
-    return df.withColumns({
-        "golden_cross": F.coalesce((pf < ps) & (f > s), F.lit(False)),
-        "death_cross": F.coalesce((pf > ps) & (f < s), F.lit(False)),
-    })
+    return df.withColumns(_crossovers(F.col(fast), F.col(slow), F.lag(fast).over(w), F.lag(slow).over(w)))

@@ -18,9 +18,8 @@ features get a zero coefficient.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import sys
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -290,45 +289,78 @@ def assemble_features(df: DataFrame, features: Sequence[str], out: str = "featur
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_forests(train: DataFrame, test: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
-                num_trees: int = 100, max_depth: int = 5, seed: int = 42, parallelism: int = 4):
-    """Fit one random forest per key with MLlib and return ``(predictions, importances)``.
+def _best_cut(x: np.ndarray, y: np.ndarray, tries: int, rng) -> tuple[float, int, float]:
+    """``(gain, feature, threshold)`` of the cut that lowers the squared error most, over
+    ``tries`` features drawn at random; the gain is 0 when none helps."""
+    best = (0.0, 0, 0.0)
+    centred, n = y - y.mean(), len(y)
+    for feature in rng.permutation(x.shape[1])[:tries]:
+        order = np.argsort(x[:, feature], kind="stable")
+        values = x[order, feature]
+        cuts = np.flatnonzero(values[1:] > values[:-1]) + 1
+        if len(cuts) == 0:
+            continue
+        gains = np.cumsum(centred[order])[cuts - 1] ** 2 * n / (cuts * (n - cuts))
+        top = int(gains.argmax())
+        if gains[top] > best[0]:
+            below, above = values[cuts[top] - 1], values[cuts[top]]
+            best = (float(gains[top]), int(feature), min((below + above) / 2, np.nextafter(above, below)))
+    return best
+
+
+def _tree(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, depth: int, tries: int, rng, gains: np.ndarray):
+    """Grow a regression tree and return its prediction for each ``unseen`` row; every
+    cut's gain is added to its feature in ``gains``."""
+    out = np.full(len(unseen), y.mean())
+    gain, feature, threshold = _best_cut(x, y, tries, rng) if depth else (0.0, 0, 0.0)
+    if gain > 0:
+        gains[feature] += gain
+        low, low_unseen = x[:, feature] <= threshold, unseen[:, feature] <= threshold
+        for side, side_unseen in ((low, low_unseen), (~low, ~low_unseen)):
+            out[side_unseen] = _tree(x[side], y[side], unseen[side_unseen], depth - 1, tries, rng, gains)
+    return out
+
+
+def _forest(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, num_trees: int, max_depth: int, seed: int):
+    """Mean prediction of trees grown on bootstrap samples, and each feature's share of the gain."""
+    rng = np.random.default_rng(seed)
+    predicted, importance = np.zeros(len(unseen)), np.zeros(x.shape[1])
+    for _ in range(num_trees):
+        rows = rng.integers(0, len(y), len(y))
+        gains = np.zeros(x.shape[1])
+        predicted += _tree(x[rows], y[rows], unseen, max_depth, -(-x.shape[1] // 3), rng, gains)
+        importance += gains / (gains.sum() or 1.0)
+    return predicted / num_trees, importance / (importance.sum() or 1.0)
+
 
-    MLlib fits one model per call, so keys are fitted concurrently from a thread pool, each
-    fit distributed over the cluster; the distinct keys (pairs) are the only values brought
-    to the driver. Predictions cover the ``test`` rows; importances sum to one per key.
+def fit_forests(train: DataFrame, test: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
+                num_trees: int = 100, max_depth: int = 5, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Fit one random forest per key and return lazy ``(predictions, importances)``.
+
+    All keys are fitted in one grouped pass, so the plan doesn't grow with their number. A
+    key's rows meet in one task: this suits series that a calendar bounds, such as quarters.
+    ``train`` and ``test`` have the same columns. Each cut tries a third of the features. Rows must be complete. Predictions cover the
+    ``test`` rows of keys with training rows; importances sum to one per key, or are all
+    zero where no cut helps. Results don't depend on the order or partitioning of the rows.
     """
-    from pyspark.ml.regression import RandomForestRegressor
-
-    spark = train.sparkSession
-    key_rows = [tuple(r) for r in train.select(*keys).distinct().collect()]
-    # Every fit scans the training rows many times (one pass per tree level), so they are
-    # kept for the length of the fits; predictions are lazy and read the test rows once.
-    train_v = assemble_features(train, features).select(*keys, "features", F.col(label).alias("label")).persist()
-    test_v = assemble_features(test, features)
-
-    def one(key):
-        cond = F.lit(True)
-        for k, v in zip(keys, key):
-            cond = cond & (F.col(k) == F.lit(v))
-        model = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed,
-                                      featuresCol="features", labelCol="label").fit(train_v.where(cond))
-        preds = model.transform(test_v.where(cond)).drop("features")
-        imp = [(*key, f, float(model.featureImportances[i])) for i, f in enumerate(features)]
-        return preds, imp
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, key_rows))
-    finally:
-        train_v.unpersist()
-    key_fields = [train.schema[k] for k in keys]
-    imp_schema = T.StructType([*key_fields, T.StructField("feature", T.StringType()),
-                               T.StructField("importance", T.DoubleType())])
-    importances = spark.createDataFrame([row for _, imp in results for row in imp], imp_schema)
-    preds = None
-    for p_df, _ in results:
-        preds = p_df if preds is None else preds.unionByName(p_df)
-    if preds is None:
-        preds = test.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    return preds, importances
+    features = list(features)
+
+    def fit(seen: pd.DataFrame, unseen: pd.DataFrame):
+        seen = seen.sort_values([*features, label])
+        return _forest(seen[features].to_numpy("float64"), seen[label].to_numpy("float64"),
+                       unseen[features].to_numpy("float64"), num_trees, max_depth, seed)
+
+    def predict(key, rows: pd.DataFrame) -> pd.DataFrame:
+        seen, unseen = (rows[rows["_seen"] == flag].drop(columns="_seen") for flag in (True, False))
+        if seen.empty or unseen.empty:
+            return unseen.iloc[:0].assign(prediction=np.zeros(0))
+        return unseen.assign(prediction=fit(seen, unseen)[0])
+
+    def importances(key, seen: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({**dict(zip(keys, key)), "feature": features, "importance": fit(seen, seen.iloc[:0])[1]})
+
+    rows = train.withColumn("_seen", F.lit(True)).unionByName(test.withColumn("_seen", F.lit(False)))
+    predictions = rows.groupBy(*keys).applyInPandas(
+        predict, T.StructType([*test.schema.fields, T.StructField("prediction", T.DoubleType())]))
+    return predictions, train.groupBy(*keys).applyInPandas(
+        importances, f"{_key_schema(train, keys)}, feature string, importance double")

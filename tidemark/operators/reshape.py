@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.cleaning import filter_members
+
 
 def pivot_discovered(df: DataFrame, keys: Sequence[str], column: str, value: str) -> DataFrame:
     """Long to wide over every label found; duplicate cells are averaged.
@@ -24,7 +26,7 @@ def pivot_listed(df: DataFrame, keys: Sequence[str], column: str, value: str, na
     column. With ``unique=True`` a second value for one cell raises instead of averaging.
     """
     labels = list(names)
-    rows = df.where(F.col(column).isin(labels))
+    rows = filter_members(df, column, labels)
     if not unique:
         wide = rows.groupBy(*keys).pivot(column, labels).agg(F.avg(value))
         return wide.select(*keys, *[F.col(f"`{lab}`").alias(name) for lab, name in names.items()])

@@ -7,7 +7,7 @@ count rows, not days. Rolling statistics yield null until the frame holds ``n``
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -65,17 +65,20 @@ def ewma(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value:
 
 
 def ewma_chain(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
-               steps: Sequence[tuple[str, str]], span: float = 3.0) -> DataFrame:
+               steps: Sequence[tuple[str, str]], span: float = 3.0,
+               previous: Mapping[str, str] | None = None) -> DataFrame:
     """Chained exponentially weighted means computed per series with pandas.
 
     ``steps`` are ``(input, output)`` column pairs applied in order, so ``[("rsv", "k"),
     ("k", "d")]`` smooths ``rsv`` into ``k`` and then ``k`` into ``d``. Same definition as
     ``ewma`` (no bias adjustment; a null repeats the last mean; after gaps the weights of
-    absolute positions apply). Each series goes to one task, over its whole history, so
+    absolute positions apply). ``previous`` maps columns to names for their value on the
+    series' row before, taken in the same pass. Each series goes to one task, over its whole history, so
     this suits series that a calendar bounds.
     """
     order = [order] if isinstance(order, str) else list(order)
-    outputs = [out for _, out in steps]
+    previous = dict(previous or {})
+    outputs = [*[out for _, out in steps], *previous.values()]
     fields = [f for f in df.schema.fields if f.name not in outputs]
     schema = T.StructType([*fields, *[T.StructField(o, T.DoubleType()) for o in outputs]])
     names = [f.name for f in schema.fields]
@@ -84,6 +87,8 @@ def ewma_chain(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
         pdf = pdf.sort_values(order, kind="stable")
         for src, out in steps:
             pdf[out] = pdf[src].astype("float64").ewm(span=span, adjust=False).mean()
+        for src, out in previous.items():
+            pdf[out] = pdf[src].shift()
         return pdf[names]
 
     return df.groupBy(*keys).applyInPandas(smooth, schema)

@@ -11,7 +11,6 @@ from tidemark.operators.aggregates import quarterly_means
 from tidemark.operators.cleaning import intraday_return
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.indicators import bollinger_bands as bollinger_op
-from tidemark.operators.indicators import crossover_signals as crossover_op
 from tidemark.operators.indicators import kdj as kdj_op
 from tidemark.operators.indicators import rolling_stats as rolling_op
 from tidemark.operators.models import random_split as random_split_op
@@ -95,22 +94,27 @@ def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed file: rows, exact repeats, rejections by first reason, superseded versions."""
+    """Per landed file: rows, exact repeats, rejections by first reason, superseded versions.
+
+    Repeats are counted first, in one scan. Every later step works on distinct rows.
+    """
     raw = raw_bars(spark, data_dir)
-    checked = bar_source.with_reason(bar_source.normalize_bars(raw))
-    counts = checked.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in bar_source.REASONS],
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("_valid"))
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c")) \
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct"))
-    winners = bar_source.latest_versions(checked.where(F.col("reason").isNull()), extra=("source_file",)) \
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("_won"))
-    joined = counts.join(distinct_rows, "source_file", "left").join(winners, "source_file", "left")
-    return joined.select(
-        "source_file", "n_rows", (F.col("n_rows") - F.col("_distinct")).alias("n_repeats"),
-        *bar_source.REASONS,
-        (F.col("_valid") - F.coalesce(F.col("_won"), F.lit(0))).alias("n_superseded"))
+    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    checked = bar_source.with_reason(bar_source.normalize_bars(versions, extra=("copies",)))
+    good = F.col("reason").isNull()
+    # Rejected rows never win a bar. Many share a missing date, so their own values spread them.
+    spread = F.when(~good, F.xxhash64("source_file", "dateinfo", *bar_source.PRICES, "loaded_at"))
+    newest = [F.col(c).desc() for c in ("loaded_at", "close_price", "open_price", "high_price", "low_price", "source_file")]
+    place = F.row_number().over(Window.partitionBy(*BAR_KEY, "_spread").orderBy(*newest))
+    placed = checked.withColumn("_spread", spread).withColumn("_place", place)
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    return placed.groupBy("source_file").agg(
+        F.sum("copies").alias("n_rows"), (F.sum("copies") - F.count(F.lit(1))).alias("n_repeats"),
+        *[rows_where(F.coalesce(F.col("reason") == r, F.lit(False))).alias(r) for r in bar_source.REASONS],
+        (rows_where(good) - F.count(F.when(good & (F.col("_place") == 1), 1))).alias("n_superseded"))
 
 
 # ---------------------------------------------------------------- indicators
@@ -133,12 +137,12 @@ def kdj(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crossover_op(kdj_op(bars_of(spark, data_dir))).select(*BAR_KEY, "golden_cross", "death_cross")
+    return kdj_op(bars_of(spark, data_dir)).select(*BAR_KEY, "golden_cross", "death_cross")
 
 
 def bar_technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bollinger bands, KDJ and crossovers of every bar, on one window partitioning."""
-    out = crossover_op(kdj_op(bollinger_op(bars_of(spark, data_dir))))
+    out = kdj_op(bollinger_op(bars_of(spark, data_dir)), keep=_BAND_COLS)
     return out.select(*BAR_KEY, *_BAND_COLS, "k", "d", "j", "overbought", "oversold", "golden_cross", "death_cross")
 
 
@@ -173,21 +177,22 @@ def daily_pair_returns(bars: DataFrame) -> DataFrame:
 
 
 def rolling_return_correlation(spark: SparkSession, data_dir: str, window: int = 60) -> DataFrame:
-    """For every two pairs, the correlation of daily returns over the trailing ``window``
-    trading days both have; null until that many shared days exist, or when either side is
-    constant over them. The window of a pair of pairs is bounded by the trading calendar."""
+    """Per pair and trading day, the correlation of its daily return with the market's, the
+    mean return of all pairs that day, over the pair's trailing ``window`` trading days.
+
+    Null until that many days exist, or when either side is constant over them. The market
+    has one row a day, and a pair's series is bounded by the trading calendar.
+    """
     rets = daily_pair_returns(bars_of(spark, data_dir)).where(F.col("ret").isNotNull())
-    a = rets.select("date", F.col("pair").alias("pair_a"), F.col("ret").alias("ra"))
-    b = rets.select("date", F.col("pair").alias("pair_b"), F.col("ret").alias("rb"))
-    both = a.join(b, "date", "inner").where(F.col("pair_a") < F.col("pair_b"))
-    w = Window.partitionBy("pair_a", "pair_b").orderBy("date").rowsBetween(1 - window, 0)
+    both = rets.join(rets.groupBy("date").agg(F.avg("ret").alias("market")), "date", "inner")
+    w = Window.partitionBy("pair").orderBy("date").rowsBetween(1 - window, 0)
     n = F.count(F.lit(1)).over(w)
-    sxy, sxx, syy = (F.regr_sxy("rb", "ra").over(w), F.regr_sxx("rb", "ra").over(w),
-                     F.regr_syy("rb", "ra").over(w))
-    varying = ((F.min("ra").over(w) < F.max("ra").over(w)) & (F.min("rb").over(w) < F.max("rb").over(w)))
+    sxy, sxx, syy = (F.regr_sxy("market", "ret").over(w), F.regr_sxx("market", "ret").over(w),
+                     F.regr_syy("market", "ret").over(w))
+    varying = ((F.min("ret").over(w) < F.max("ret").over(w)) & (F.min("market").over(w) < F.max("market").over(w)))
     corr = F.when((n == window) & varying, F.greatest(F.lit(-1.0), F.least(
         F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
-    return both.select("pair_a", "pair_b", "date", n.alias("n"), corr.alias("corr"))
+    return both.select("pair", "date", n.alias("n"), corr.alias("corr"))
 
 
 # ---------------------------------------------------------------- approximate statistics
@@ -443,13 +448,11 @@ rets AS (
   SELECT pair, date, (close - lag(close) OVER (PARTITION BY pair ORDER BY date))
                      / lag(close) OVER (PARTITION BY pair ORDER BY date) AS ret
   FROM closes),
-both_ AS (
-  SELECT a.pair AS pair_a, b.pair AS pair_b, a.date, a.ret AS ra, b.ret AS rb
-  FROM rets a JOIN rets b ON a.date = b.date AND a.pair < b.pair
-  WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL)
-SELECT pair_a, pair_b, date, count(*) OVER w AS n,
-       CASE WHEN count(*) OVER w = 60 AND min(ra) OVER w < max(ra) OVER w AND min(rb) OVER w < max(rb) OVER w
-            THEN greatest(-1.0, least(1.0, regr_sxy(rb, ra) OVER w
-                                            / sqrt(regr_sxx(rb, ra) OVER w * regr_syy(rb, ra) OVER w))) END AS corr
-FROM both_
-WINDOW w AS (PARTITION BY pair_a, pair_b ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
+market AS (SELECT date, avg(ret) AS market FROM rets WHERE ret IS NOT NULL GROUP BY date)
+SELECT pair, date, count(*) OVER w AS n,
+       CASE WHEN count(*) OVER w = 60 AND min(ret) OVER w < max(ret) OVER w AND min(market) OVER w < max(market) OVER w
+            THEN greatest(-1.0, least(1.0, regr_sxy(market, ret) OVER w
+                                            / sqrt(regr_sxx(market, ret) OVER w * regr_syy(market, ret) OVER w))) END AS corr
+FROM rets JOIN market USING (date)
+WHERE ret IS NOT NULL
+WINDOW w AS (PARTITION BY pair ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""

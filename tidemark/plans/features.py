@@ -3,7 +3,7 @@
 Quarterly rates meet quarterly indicators of the anchor region (the region of the anchor
 currency, USD) and of the partner region (the other currency's). Every job keeps the pair
 as a key column, so one plan serves any number of pairs; per-pair model fits run on
-co-moment matrices (``tidemark.operators.models``) or, for forests, one MLlib fit per pair.
+co-moment matrices or, for forests, on the pair's quarters (``tidemark.operators.models``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import is_valid_pair
 from tidemark.operators.cleaning import align_schema as align_schema_op
-from tidemark.operators.cleaning import feature_columns, prefix_columns
+from tidemark.operators.cleaning import drop_null_rows, feature_columns, fill_constant, prefix_columns, project_columns
 from tidemark.operators.correlation import corr_with_target as corr_with_target_op
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.correlation import select_top_correlated as select_top_op
@@ -74,7 +74,7 @@ def filled_panel(panel: DataFrame, fill: str = "forward") -> DataFrame:
     if fill == "forward":
         panel = forward_fill(panel, ["region"], "quarter", INDICATORS, reset_by=["year"])
     if fill in ("forward", "zero"):
-        panel = panel.fillna(0.0, subset=INDICATORS)
+        panel = fill_constant(panel, dict.fromkeys(INDICATORS, 0.0))
     return panel
 
 
@@ -237,10 +237,9 @@ def join_base_quote_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     for role in ("base", "quote"):
         reg = regions.select(F.col("ccy_code").alias(f"_{role}"), F.col("region").alias(f"{role}_region"))
         out = out.join(reg, f"_{role}", "left")
-        side_policy = policy.select(F.col("region").alias(f"{role}_region"), "year", "quarter",
-                                    F.col("interest_rate").alias(f"{role}_interest_rate"))
-        side_macro = macro.select(F.col("region").alias(f"{role}_region"), "year", "quarter",
-                                  F.col("gdp").alias(f"{role}_gdp"), F.col("cpi").alias(f"{role}_cpi"))
+        period = {f"{role}_region": "region", "year": "year", "quarter": "quarter"}
+        side_policy = project_columns(policy, {**period, f"{role}_interest_rate": "interest_rate"})
+        side_macro = project_columns(macro, {**period, f"{role}_gdp": "gdp", f"{role}_cpi": "cpi"})
         out = out.join(side_policy, [f"{role}_region", "year", "quarter"], "left") \
             .join(side_macro, [f"{role}_region", "year", "quarter"], "left")
     return out.select("pair", "year", "quarter", "avg_change", "base_region", "quote_region", "base_interest_rate",
@@ -414,9 +413,9 @@ def model_rows_frame(spark: SparkSession, data_dir: str, split_first: bool = Tru
     rows = lags.join(context, ["pair", "year", "quarter"], "inner")
     needed = [*MODEL_FEATURES, MODEL_LABEL]
     if split_first:
-        rows = time_split_op(rows, KEYS, "period_index", 0.8).na.drop(how="any", subset=needed)
+        rows = drop_null_rows(time_split_op(rows, KEYS, "period_index", 0.8), needed)
     else:
-        rows = with_model_split(rows.na.drop(how="any", subset=needed))
+        rows = with_model_split(drop_null_rows(rows, needed))
     ensure_checkpoint_dir(spark)
     return rows.checkpoint(eager=True)
 

@@ -25,10 +25,11 @@ REASONS = ("bad_date", "bad_pair", "null_price", "nonpositive_close", "inverted_
 BAR_COLUMNS = ("venue", "pair", "base", "quote", "date", *PRICES, "loaded_at")
 
 
-def normalize_bars(raw: DataFrame) -> DataFrame:
+def normalize_bars(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``pair``, ``base``, ``quote`` and a parsed ``date``; NaN prices become null.
 
-    Raw columns are kept so that quarantine and quality reports can show them.
+    Raw columns are kept so that quarantine and quality reports can show them, and so are
+    ``extra`` columns.
     """
     pair = normalize_pair("tricker")
     return raw.select(
@@ -39,6 +40,7 @@ def normalize_bars(raw: DataFrame) -> DataFrame:
         base_currency(pair).alias("base"),
         quote_currency(pair).alias("quote"),
         parse_text_date("dateinfo").alias("date"),
+        *extra,
     )
 
 
@@ -60,17 +62,15 @@ def with_reason(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn("reason", rejection_reason(normalized))
 
 
-def latest_versions(rows: DataFrame, extra: tuple[str, ...] = (), first: tuple[str, ...] = ()) -> DataFrame:
+def latest_versions(rows: DataFrame, first: tuple[str, ...] = ()) -> DataFrame:
     """One row per bar: the latest load, ties to the greatest close, open, high, low.
 
-    ``extra`` columns ride along in the winner (and act as final tie-breakers); ``first``
-    columns rank before the load time (a validity flag, for instance).
+    ``first`` columns rank before the load time (a validity flag, for instance).
     """
     order = (*first, "loaded_at", "close_price", "open_price", "high_price", "low_price")
-    carried = tuple(c for c in ("base", "quote", *extra) if c in rows.columns)
-    winner = F.max(F.struct(*order, *carried)).alias("w")
+    winner = F.max(F.struct(*order)).alias("w")
     return (rows.groupBy(*BAR_KEY).agg(winner)
-            .select(*BAR_KEY, *[F.col(f"w.{c}").alias(c) for c in (*order, *carried)]))
+            .select(*BAR_KEY, *[F.col(f"w.{c}").alias(c) for c in order]))
 
 
 def daily_bars(raw: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def daily_bars(raw: DataFrame) -> DataFrame:
 def valid_winners(checked: DataFrame) -> DataFrame:
     """``daily_bars`` from rows that already carry their ``reason``."""
     flagged = checked.withColumn("_valid", F.col("reason").isNull())
-    return latest_versions(flagged, first=("_valid",)).where(F.col("_valid")).select(*BAR_COLUMNS)
+    winners = latest_versions(flagged, first=("_valid",)).where(F.col("_valid"))
+    return winners.withColumns({"base": base_currency("pair"), "quote": quote_currency("pair")}).select(*BAR_COLUMNS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
