@@ -25,11 +25,23 @@ def test_kdj_and_crossovers_match_pandas(spark, small_dir):
         d = k.ewm(span=3, adjust=False).mean()
         j = 3 * k - 2 * d
         golden = (k.shift() < d.shift()) & (k > d)
+        death = (k.shift() > d.shift()) & (k < d)
         for i, date in enumerate(s["date"]):
             row = got.loc[(venue, pair, date)]
             assert _close(k.iloc[i], row["k"]) and _close(d.iloc[i], row["d"]) and _close(j.iloc[i], row["j"])
             assert bool(row["overbought"]) == bool(j.iloc[i] > 80)
+            assert bool(row["oversold"]) == bool(j.iloc[i] < 20)
             assert bool(row["golden_cross"]) == bool(golden.iloc[i])
+            assert bool(row["death_cross"]) == bool(death.iloc[i])
+    assert got[["overbought", "oversold", "golden_cross", "death_cross"]].any().all()
+
+
+def test_indicators_shuffle_twice_and_the_quality_report_scans_once(spark, small_dir):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert plan(bars.bar_technical_indicators(spark, small_dir)).count("Exchange hashpartitioning") == 2
+    assert plan(bars.bar_quality_report(spark, small_dir)).count("FileScan parquet") == 1
 
 
 def test_ewma_job_matches_pandas(spark, small_dir):
