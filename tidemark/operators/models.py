@@ -350,13 +350,13 @@ def fit_forests(train: DataFrame, test: DataFrame, keys: Sequence[str], features
         return _forest(seen[features].to_numpy("float64"), seen[label].to_numpy("float64"),
                        unseen[features].to_numpy("float64"), num_trees, max_depth, seed)
 
-    def predict(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def predict(key, rows):
         seen, unseen = (rows[rows["_seen"] == flag].drop(columns="_seen") for flag in (True, False))
         if seen.empty or unseen.empty:
             return unseen.iloc[:0].assign(prediction=np.zeros(0))
         return unseen.assign(prediction=fit(seen, unseen)[0])
 
-    def importances(key, seen: pd.DataFrame) -> pd.DataFrame:
+    def importances(key, seen):
         return pd.DataFrame({**dict(zip(keys, key)), "feature": features, "importance": fit(seen, seen.iloc[:0])[1]})
 
     rows = train.withColumn("_seen", F.lit(True)).unionByName(test.withColumn("_seen", F.lit(False)))
