@@ -67,5 +67,9 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row keeps; all columns stay as they are."""
-    dropped = find_exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped.distinct(), id_col, "left_anti").select(docs.columns)
+    dropped = (find_exact_duplicates(docs, id_col, text_col).where("not kept")
+               .select(F.col("doc_id").alias("__dropped_id"), F.col("text_sha256").alias("__dropped_text")).distinct())
+    # An id may come with several texts, of which only the repeated one goes.
+    same_row = (F.col(id_col).eqNullSafe(F.col("__dropped_id"))
+                & (F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("__dropped_text")))
+    return docs.join(dropped, same_row, "left_anti")

@@ -14,7 +14,8 @@
 
 Equal texts are reduced to one before step 3. A null text counts as empty; texts without a
 word are alike only when equal. A text of fewer than five words is one shingle. Repeated
-rows belong to one group. Only the id and text columns are read.
+rows belong to one group; an id that comes with several texts may belong to several. Rows
+without an id stay only if their whole group has none. Only the id and text columns are read.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -156,13 +157,18 @@ def similar_groups(data: np.ndarray, ends: np.ndarray, weights: Weights, thresho
     return group
 
 
-def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 14, rows: int = 3, rarity: float = 0.25,
-                         slots: int = 1 << 20, block_size: int = 500, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
-    """Per document its group, named by the group's smallest id, the group's size and whether it stays."""
+def _row_key(doc_id: Column, text: Column) -> Column:
+    """A number for each pair of id and text, in the order of the ids; rows without an id come first."""
+    known = F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).cast("decimal(19,0)")
+    return (known * F.lit(1 << 62) + F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1))).cast("decimal(38,0)")
+
+
+def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3, rarity: float = 0.25, slots: int = 1 << 20,
+             block_size: int = 500) -> DataFrame:
+    """:func:`find_near_duplicates` for ``doc_id`` and ``text``, with each row's key."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = id_and_text(docs, id_col, text_col)
+    docs = docs.withColumn("row_key", _row_key(F.col("doc_id"), F.col("text")))
     weights = spark.sparkContext.broadcast(Weights(*count_in_slots(docs, slots), rarity))
     sampler = Sampler(bands, rows)
 
@@ -180,11 +186,11 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
             digests = [hashlib.sha256(data[a:b]).digest()[:16] for a, b in zip(ends[:-1], ends[1:], strict=True)]
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(has_words * bands)).astype(np.int32),
                                              keys[has_words].ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(digests, pa.binary()), lists],
-                                             ["doc_id", "digest", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("row_key"),
+                                              pa.array(digests, pa.binary()), lists], ["doc_id", "row_key", "digest", "keys"])
 
-    sampled = docs.mapInArrow(sample, "doc_id long, digest binary, keys array<long>").checkpoint()
-    distinct = sampled.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.first("keys").alias("keys"))
+    sampled = docs.mapInArrow(sample, "doc_id long, row_key decimal(38,0), digest binary, keys array<long>").checkpoint()
+    distinct = sampled.groupBy("digest").agg(F.min("row_key").alias("text_id"), F.first("keys").alias("keys"))
     banded = distinct.select("text_id", F.posexplode("keys").alias("band", "key"))
     # One leader per bucket, drawn at random so that it differs between bands.
     leader = F.min(F.struct(F.xxhash64("text_id", "key"), "text_id"))["text_id"]
@@ -201,25 +207,33 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids = table.column("text_id").to_numpy()
+        ids = table.column("text_id")
         data, ends = text_bytes(pa.concat_arrays(table.column("text").chunks))
         group = similar_groups(data, ends, weights.value, threshold)
         linked = np.flatnonzero(group != np.arange(len(group)))
-        return pa.table({"a": ids[linked], "b": ids[group[linked]]})
+        return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(group[linked]))})
 
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
-    links = (placed.join(texts, "text_id").groupBy("band", "key", "block").applyInArrow(link, "a long, b long"))
+    texts = docs.select(F.col("row_key").alias("text_id"), "text")
+    links = (placed.join(texts, "text_id").groupBy("band", "key", "block").applyInArrow(link, "a decimal(38,0), b decimal(38,0)"))
     groups = connected_components(links).select(F.col("node").alias("text_id"), "component")
     named = (distinct.select("digest", "text_id").join(groups, "text_id", "left")
-             .select("digest", F.coalesce("component", "text_id").alias("group_id")))
-    members = sampled.select("doc_id", "digest").join(named, "digest")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id", "left").select(
-        "doc_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
+             .select("digest", F.coalesce("component", "text_id").alias("group")))
+    members = sampled.select("doc_id", "row_key", "digest").join(named, "digest")
+    sizes = members.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    return members.join(sizes, "group").select(
+        "doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"), "row_key")
+
+
+def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 14, rows: int = 3, rarity: float = 0.25,
+                         slots: int = 1 << 20, block_size: int = 500, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """Per document its group, named by the group's smallest id, the group's size and whether it stays."""
+    found = _grouped(id_and_text(docs, id_col, text_col), threshold, bands, rows, rarity, slots, block_size)
+    return found.drop("row_key")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group; all columns stay as they are."""
-    dropped = find_near_duplicates(docs, threshold, id_col=id_col, text_col=text_col).where("not kept")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(docs.columns)
+    dropped = _grouped(id_and_text(docs, id_col, text_col), threshold).where("not kept")
+    key = _row_key(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
+    return docs.join(dropped.select(F.col("row_key").alias("__dropped")).distinct(), key == F.col("__dropped"), "left_anti")
