@@ -9,7 +9,10 @@ from tidemark.llm.corpus import read_corpus_table, tokenizer_file
 from tidemark.llm.exact_dedup import find_exact_duplicates
 from tidemark.llm.near_dedup import find_near_duplicates
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.permutation_index import find_nearest
+from tidemark.llm.phrase_mining import mine_phrases
 from tidemark.llm.quality import fit_quality, score_quality
+from tidemark.llm.resampling import draw_like_target
 from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.text_scoring import score_texts
 from tidemark.llm.token_counts import count_tokens
@@ -70,3 +73,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learnt from four fifths of them."""
     return score_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return find_nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return mine_phrases(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with every document's weight."""
+    return draw_like_target(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
