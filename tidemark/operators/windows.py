@@ -92,3 +92,17 @@ def ewma_chain(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
         return pdf[names]
 
     return df.groupBy(*keys).applyInPandas(smooth, schema)
+
+
+def asof_values(wanted: DataFrame, observed: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """For every distinct key and time of ``wanted``, the latest non-null of each value observed by then.
+
+    Times and observations are merged into one order per key and read in a single pass, so
+    no row is compared with a range of others. Observations at the very time count; values
+    without one are null. ``observed`` has one row per key and time, and keys aren't null.
+    """
+    events = wanted.select(*keys, time).distinct().withColumn("_wanted", F.lit(True)).unionByName(
+        observed.select(*keys, time, *values).withColumn("_wanted", F.lit(False)), allowMissingColumns=True)
+    by_then = series_window(keys, time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = [F.last(v, ignorenulls=True).over(by_then).alias(v) for v in values]
+    return events.select(*keys, time, "_wanted", *known).where("_wanted").drop("_wanted")
