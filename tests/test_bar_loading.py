@@ -1,10 +1,12 @@
 """Bar loading, versions and quarantine on invented landed rows, dirty ones included."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from tidemark.operators.reshape import pivot_listed
+from tidemark.plans.bars import rates_from_downloads
 from tidemark.sources import bars as bar_source
 from tidemark.tables import SCHEMAS
 
@@ -58,14 +60,19 @@ def test_listed_pivot_fails_on_duplicate_cell(spark):
     assert ok["cpi"] == 1.0 and ok["house_price"] is None
 
 
-def test_read_ohlc_files_skips_preamble(spark, scratch):
-    # Made-up landed files in the layout of a quote download: three preamble lines, then rows.
-    preamble = "Price,Open,High,Low,Close\nTicker,GBPUSD=X,GBPUSD=X,GBPUSD=X,GBPUSD=X\nDate,,,,\n"
-    with open(f"{scratch}/GBPUSD=X_20200101_20200131.csv", "w") as fh:
-        fh.write(preamble + "2020-01-02,1.31,1.32,1.30,1.315\n2020-01-03,1.30,1.31,1.29,NaN\n")
-    with open(f"{scratch}/usdjpy=X_20200101_20200131.csv", "w") as fh:
-        fh.write(preamble.replace("GBPUSD", "USDJPY") + "2020-01-02,108.0,109.0,107.5,108.7\n")
-    rows = sorted(bar_source.read_ohlc_files(spark, scratch).collect(), key=lambda r: (r["pair"], r["date"]))
-    assert [(r["pair"], r["date"], r["close_price"]) for r in rows] == [
-        ("GBPUSD", dt.date(2020, 1, 2), 1.315), ("GBPUSD", dt.date(2020, 1, 3), None),
-        ("USDJPY", dt.date(2020, 1, 2), 108.7)]
+def test_quote_downloads_are_known_by_path_and_lines(spark, scratch):
+    # Made-up landed files in the layout of a quote download: three heading lines, then rows.
+    heading = "Price,Open,High,Low,Close\nTicker,GBPUSD=X,GBPUSD=X,GBPUSD=X,GBPUSD=X\nDate,,,,\n"
+    for venue in ("v 1", "v+2%20"):
+        os.makedirs(f"{scratch}/in/{venue}")
+    with open(f"{scratch}/in/v 1/GBPUSD=X_20200101_20200131.csv", "w") as fh:
+        fh.write(heading + "2020-01-02,1.31,1.32,1.30,0.1234567890123456\n2020/1/3,1.30,1.31,,1e-7\n2020/1/3,1.30,1.31,,1e-7\nN/A,1,1,1,1\n")
+    with open(f"{scratch}/in/v+2%20/usdjpy_20200101_20200131.csv", "w") as fh:
+        fh.write(heading + "2020-01-02,108.0,109.0,107.5,108.7\n")
+    rows = sorted(map(tuple, bar_source.read_quote_downloads(spark, f"file:{scratch}/in/").collect()), key=str)
+    first, second = "v 1/GBPUSD=X_20200101_20200131.csv", "v+2%20/usdjpy_20200101_20200131.csv"
+    assert rows == [(first, "GBPUSD", dt.date(2020, 1, 2), 1.31, 1.32, 1.30, 0.1234567890123456),
+                    *[(first, "GBPUSD", dt.date(2020, 1, 3), 1.30, 1.31, None, 1e-7)] * 2,
+                    (second, "usdjpy", dt.date(2020, 1, 2), 108.0, 109.0, 107.5, 108.7)]
+    assert [tuple(r)[:5] for r in rates_from_downloads(spark, f"{scratch}/in").collect()] == [
+        ("GBPUSD", 2020, 1, 1.31, 0.123457), ("USDJPY", 2020, 1, 108.0, 108.7)]

@@ -18,6 +18,9 @@ def test_delimited_export_round_trips_awkward_text(spark, scratch):
         ('quote "here"', "back\\slash", dt.date(2024, 12, 31), -0.0001),
         ("line\nbreak", "ctrl\x01char", dt.date(2021, 2, 28), 4.6e11),
         ("tab\there", "  padded  ", dt.date(2022, 6, 30), 0.0),
+        ("\\N", "\\\\N", None, None),
+        ("null\x00byte", "\\n \\\\001 \\", None, 1.0),
+        ("\\", None, None, None),
         ("plain", "", dt.date(2020, 1, 1), 1.5),
     ]
     df = spark.createDataFrame(rows, SCHEMA)

@@ -140,3 +140,11 @@ def test_quarterly_rates_restart_reaches_the_batch_result(spark, scratch):
                             {"avg_open": "open_price", "avg_close": "close_price", "avg_change": "change"}, 6)
     got = streaming.read_rates(spark, f"{scratch}/rates")
     assert sorted(got.collect()) == sorted(batch.select(*got.columns).collect())
+
+
+def test_copies_of_earlier_batches_are_removed(spark, scratch):
+    rows = _rows(seed=23)
+    _land(spark, rows, f"{scratch}/landing", 6)
+    stream = spark.readStream.schema(SCHEMAS["fx_bars"]).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing")
+    _run(streaming.start_bars_upsert(stream, f"{scratch}/store", f"{scratch}/ck"))
+    assert len(os.listdir(f"{scratch}/ck/commits")) > 2 and len(os.listdir(f"{scratch}/ck/redo")) == 1

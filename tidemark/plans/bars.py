@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import is_valid_pair, normalize_pair, parse_text_date, period_index, period_label
 from tidemark.operators.aggregates import quarterly_means
-from tidemark.operators.cleaning import intraday_return
+from tidemark.operators.cleaning import filter_valid_bars, intraday_return
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.indicators import bollinger_bands as bollinger_op
 from tidemark.operators.indicators import kdj as kdj_op
@@ -16,6 +16,7 @@ from tidemark.operators.indicators import rolling_stats as rolling_op
 from tidemark.operators.models import random_split as random_split_op
 from tidemark.operators.models import time_split as time_split_op
 from tidemark.operators.outliers import iqr_fences, outliers_zscore
+from tidemark.operators.ranking import sort_series
 from tidemark.operators.ranking import top_k as top_k_op
 from tidemark.operators.resample import resample_ohlc
 from tidemark.operators.windows import lag_feature as lag_op
@@ -80,6 +81,17 @@ def quarterly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_with_header(spark, out, QUARTERLY_RATES_SCHEMA)
 
 
+def rates_from_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly pair means straight from a folder of downloaded quote files, in order of pair and time.
+
+    Repeated lines of a file count once. Lines without a usable price, and files whose name
+    doesn't start with a pair, are left out.
+    """
+    bars = filter_valid_bars(bar_source.read_quote_downloads(spark, folder).distinct())
+    bars = bars.withColumn("pair", normalize_pair("pair")).where(is_valid_pair("pair"))
+    return sort_series(quarterly_rate_frame(bars), ["pair", "year", "quarter"])
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct normalised pairs of the bar feed, with base and quote for six-letter pairs."""
     pairs = raw_bars(spark, data_dir).select(normalize_pair("tricker").alias("pair")).distinct()

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import (base_currency, is_valid_pair, nan_to_null, normalize_pair,
                                 parse_text_date, quote_currency)
+from tidemark.sources.files import path_within
 
 BAR_KEY = ("venue", "pair", "date")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -115,7 +117,6 @@ def write_bar_table(bars: DataFrame, path: str) -> None:
 
 
 def read_bar_table(spark, path: str) -> DataFrame:
-    from pyspark.sql import types as T
     schema = T.StructType([
         T.StructField("venue", T.StringType()), T.StructField("base", T.StringType()),
         T.StructField("quote", T.StringType()), T.StructField("date", T.DateType()),
@@ -140,22 +141,18 @@ def first_loaded(raw: DataFrame) -> DataFrame:
             .select(*BAR_KEY, *[F.col(f"w.{p}").alias(p) for p in PRICES], F.col("w.loaded_at").alias("loaded_at")))
 
 
-def read_ohlc_files(spark, path: str) -> DataFrame:
-    """Read a folder of landed OHLC files, ``<PAIR>=X_<first>_<last>.csv``.
+def read_quote_downloads(spark, folder: str) -> DataFrame:
+    """Daily bars from a folder of downloaded quote files, ``<anything>/<PAIR>=X_<first>_<last>.csv``.
 
-    Each file starts with three preamble lines (header, ticker and index labels) before
-    ``date, open, high, low, close`` rows; preamble and other lines whose first field is not
-    a date are dropped. The pair is the file name up to the first ``_``, without ``=X``.
-    One scan over all files; the file name comes from the reader's file metadata.
+    The pair stands only in the file name, up to its first ``_`` and without ``=X``; its
+    spelling is kept. Heading lines hold no date in their first field and give no row, nor
+    does any other such line. The other fields are open, high, low and close. Empty prices
+    are null; nothing is checked, and repeated lines stay. One scan reads all files,
+    subfolders included.
     """
-    from pyspark.sql import types as T
-
-    text = T.StructType([T.StructField(c, T.StringType()) for c in ("d", "o", "h", "l", "c")])
-    rows = spark.read.schema(text).csv(path, header=False).select(
-        "*", F.col("_metadata.file_name").alias("source_file"))
-    date = F.try_to_date(F.substring(F.trim("d"), 1, 10), "yyyy-MM-dd")
-    pair = F.replace(F.upper(F.regexp_extract("source_file", r"^([^_]+)", 1)), F.lit("=X"), F.lit(""))
-    prices = [nan_to_null(F.col(src).try_cast("double")).alias(dst)
-              for src, dst in zip(("o", "h", "l", "c"), PRICES)]
-    return rows.select("source_file", pair.alias("pair"), date.alias("date"), *prices) \
-        .where(F.col("date").isNotNull())
+    text = T.StructType([T.StructField(c, T.StringType()) for c in ("day", *PRICES)])
+    lines = spark.read.schema(text).option("recursiveFileLookup", True).option("escape", '"').csv(folder, header=False)
+    lines = lines.select("*", path_within(folder).alias("source_file"))
+    name = F.substring_index(F.substring_index("source_file", "/", -1), "_", 1)
+    return lines.select("source_file", F.replace(name, F.lit("=X"), F.lit("")).alias("pair"), parse_text_date("day").alias("date"),
+                        *[F.col(p).try_cast("double").alias(p) for p in PRICES]).where(F.col("date").isNotNull())

@@ -2,12 +2,14 @@
 
 Between stages the jobs keep Parquet; text formats appear only where a report or an
 export needs them. Every reader takes an explicit schema, so no scan is spent on
-inference and a changed layout fails instead of shifting columns.
+inference and a changed layout fails instead of shifting columns; files without declared
+types go through :mod:`tidemark.sources.inference`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +19,44 @@ NULL_TOKEN = r"\N"
 
 # Keep blanks at the ends of fields, quote with '"' escaped by doubling, let quoted
 # fields span lines, and write null as \N, so that null and the empty string read back
-# apart. (A string that is exactly \N reads back as null.)
+# apart. Text that begins with a backslash is written with one more, so that a text \N
+# isn't taken for null.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                "nullValue": NULL_TOKEN}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True}
 
 
-def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV with a header and inferred types; costs one extra scan. A missing path is an error."""
-    return spark.read.csv(paths if isinstance(paths, str) else list(paths), header=True, inferSchema=True)
+def path_within(folder: str) -> F.Column:
+    """The path of the file a row was read from, relative to ``folder``."""
+    # The reader gives an encoded address, in which a plus sign stands for itself.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(address, "^[A-Za-z0-9]+:(//[^/]*)?", "")
+    return F.substring(path, len(urlparse(folder).path.rstrip("/")) + 2, 1 << 20)
+
+
+def _change_text(df: DataFrame, change: Callable[[F.Column], F.Column]) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
+def _mark_text(c: F.Column) -> F.Column:
+    return F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def _unmark_text(c: F.Column) -> F.Column:
+    return F.when(F.startswith(c, F.lit("\\\\")), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
 def read_csv_positional(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                         sep: str = ",") -> DataFrame:
-    """Headerless CSV whose columns are named by position from ``schema``."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(
-        paths if isinstance(paths, str) else list(paths), sep=sep, header=False, mode="PERMISSIVE")
+    """What ``sink_csv`` wrote without a header; columns are named by position from ``schema``."""
+    return _change_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(
+        paths if isinstance(paths, str) else list(paths), sep=sep, header=False, mode="PERMISSIVE"), _unmark_text)
 
 
-def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path, header=True)
+def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """What ``sink_csv`` or ``sink_csv_single`` wrote with a header."""
+    return _change_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path, sep=sep, header=True), _unmark_text)
 
 
 def sink_csv_single(df: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -44,7 +64,7 @@ def sink_csv_single(df: DataFrame, path: str, order: Sequence[str]) -> None:
 
     For report-sized results only: all rows pass through one task.
     """
-    (df.repartition(1).sortWithinPartitions(*order)
+    (_change_text(df.repartition(1).sortWithinPartitions(*order), _mark_text)
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path, header=True))
 
 
@@ -53,7 +73,7 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False) ->
 
     Empty strings are written as ``""`` and nulls as ``\\N``, so they read back apart.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, sep=sep, header=header)
+    _change_text(df, _mark_text).write.mode("overwrite").options(**CSV_OPTIONS).csv(path, sep=sep, header=header)
 
 
 def _escape(c) -> F.Column:
@@ -65,10 +85,13 @@ def _escape(c) -> F.Column:
 
 
 def _unescape(c) -> F.Column:
-    s = F.replace(c, F.lit("\\\\"), F.lit("\x00"))
-    for raw, esc in (("\n", "\\n"), ("\r", "\\r"), ("\x01", "\\001")):
-        s = F.replace(s, F.lit(esc), F.lit(raw))
-    return F.replace(s, F.lit("\x00"), F.lit("\\"))
+    # Escaped backslashes part the text, so that what follows one isn't taken for an escape.
+    def plain(part: F.Column) -> F.Column:
+        for raw, esc in (("\n", "\\n"), ("\r", "\\r"), ("\x01", "\\001")):
+            part = F.replace(part, F.lit(esc), F.lit(raw))
+        return part
+
+    return F.array_join(F.transform(F.split(c, r"\\\\", -1), plain), "\\")
 
 
 def _as_text(df: DataFrame, name: str, dtype: T.DataType) -> F.Column:
@@ -114,14 +137,4 @@ def transcode_delimited(spark: SparkSession, src: str, dst: str, schema: T.Struc
                         from_sep: str = "\x01", to_sep: str = ",") -> DataFrame:
     """Rewrite ``sink_delimited`` files as quoted CSV and return the CSV read back."""
     sink_csv(read_delimited(spark, src, schema, from_sep), dst, sep=to_sep, header=True)
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(dst, sep=to_sep, header=True)
-
-
-def sink_by_key(df: DataFrame, path: str, keys: Sequence[str], spread: Sequence[str] = ()) -> None:
-    """One folder per key value; a rerun replaces only the keys present in ``df``.
-
-    ``spread`` columns split each key over several tasks (one file each), so that a key
-    holding a large share of the rows is not written by a single task.
-    """
-    (df.repartition(*keys, *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+    return read_csv_with_header(spark, dst, schema, sep=to_sep)

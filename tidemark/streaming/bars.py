@@ -31,6 +31,7 @@ from tidemark.operators.aggregates import quarterly_means
 from tidemark.operators.cleaning import intraday_return
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.bars import PRICES, latest_versions, normalize_bars, with_reason
+from tidemark.sources.keyed_store import folder_exists, remove_folder
 
 STORE_PARTITIONS = ["pair", "month"]
 STORE_SCHEMA = T.StructType([
@@ -152,8 +153,24 @@ def merge_into_store(winners: DataFrame, store: str, redo: str) -> DataFrame:
     return merged
 
 
-def _foreach(fn, stream: DataFrame, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _foreach(merge: Callable[[DataFrame, str], None], stream: DataFrame, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run ``merge`` on every batch with a folder of the batch's own.
+
+    A folder made in this run is removed when the next batch comes, since Spark has then
+    recorded the batch as done and never replays it.
+    """
+    spark, done = stream.sparkSession, []
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        while done:
+            remove_folder(spark, done.pop())
+        redo = f"{checkpoint}/redo/{batch_id}"
+        made_here = not folder_exists(spark, redo)
+        merge(batch, redo)
+        if made_here:
+            done.append(redo)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -165,8 +182,8 @@ def start_bars_upsert(stream: DataFrame, store: str, checkpoint: str, available_
     """
     init_table(stream.sparkSession, store, STORE_SCHEMA, STORE_PARTITIONS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch_winners(batch, validate=False), store, f"{checkpoint}/redo/{batch_id}")
+    def apply(batch: DataFrame, redo: str) -> None:
+        merge_into_store(batch_winners(batch, validate=False), store, redo)
 
     return _foreach(apply, stream, checkpoint, available_now)
 
@@ -186,8 +203,8 @@ def start_quarterly_rates(stream: DataFrame, store: str, rates: str, checkpoint:
     init_table(spark, store, STORE_SCHEMA, STORE_PARTITIONS)
     init_table(spark, rates, RATES_SCHEMA, ["pair", "year", "quarter"])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_into_store(batch_winners(batch, validate=True), store, f"{checkpoint}/redo/{batch_id}")
+    def apply(batch: DataFrame, redo: str) -> None:
+        merged = merge_into_store(batch_winners(batch, validate=True), store, redo)
         quarters = merged.select("pair", F.year("date").alias("year"), F.quarter("date").alias("quarter")).distinct()
         months = quarters.select("pair", "year", "quarter", F.explode(F.sequence(
             F.make_date("year", F.col("quarter") * 3 - 2, F.lit(1)),
@@ -212,8 +229,8 @@ def start_latest_quotes(stream: DataFrame, store: str, quotes: str, checkpoint:
     init_table(spark, store, STORE_SCHEMA, STORE_PARTITIONS)
     init_table(spark, quotes, QUOTES_SCHEMA, ["pair"])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_into_store(batch_winners(batch, validate=True), store, f"{checkpoint}/redo/{batch_id}")
+    def apply(batch: DataFrame, redo: str) -> None:
+        merged = merge_into_store(batch_winners(batch, validate=True), store, redo)
 
         def latest() -> DataFrame:
             batch_last = merged.groupBy("pair").agg(F.max("date").alias("_new"))
@@ -227,7 +244,7 @@ def start_latest_quotes(stream: DataFrame, store: str, quotes: str, checkpoint:
                                               F.count(F.lit(1)).alias("n_venues"))
             return out.select(*[f.name for f in QUOTES_SCHEMA.fields])
 
-        rows = once(spark, latest, f"{checkpoint}/redo/{batch_id}/quotes", QUOTES_SCHEMA)
+        rows = once(spark, latest, f"{redo}/quotes", QUOTES_SCHEMA)
         _overwrite_partitions(rows, quotes, ["pair"])
 
     return _foreach(apply, stream, checkpoint, available_now)
