@@ -2,12 +2,14 @@
 
 A word's hash is a polynomial in its bytes. Every byte is multiplied by a power that
 depends on its place in the block; one segmented sum and the inverse power of the word's
-start turn that into a value that depends on the word alone.
+start turn that into a value that depends on the word alone. Sums modulo 2 ** 64 can cancel
+out in very long regular words, so those get a cryptographic hash instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow as pa
 _RANDOM = np.random.default_rng(20_240_607)
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
+LONG_WORD = 256  # bytes
 _SPACE = np.array([9, 10, 11, 12, 13, 32])
 
 
@@ -95,7 +98,14 @@ def hash_words(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[
         return np.zeros(0, np.uint64), starts, per_text
     up, down = _POWERS.upto(len(data))
     terms *= up[:len(data)]
-    return mix(np.add.reduceat(terms, starts) * down[starts]), starts + base, per_text
+    hashes = mix(np.add.reduceat(terms, starts) * down[starts])
+    stops = np.append(starts[1:], len(data))
+    for i in np.flatnonzero(stops - starts >= LONG_WORD).tolist():
+        word = values[data[starts[i]:stops[i]]]
+        word = word[word != 0]  # separators may follow it
+        if len(word) >= LONG_WORD:
+            hashes[i] = int.from_bytes(blake2b(word.tobytes(), digest_size=8).digest(), "little")
+    return hashes, starts + base, per_text
 
 
 def spell_words(data: np.ndarray, ends: np.ndarray, starts: np.ndarray, values: np.ndarray) -> list[bytes]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,11 +17,46 @@ from tidemark.llm.word_hash import EXACT, byte_blocks, hash_words, spell_words,
 ID_TYPE = np.dtype("<u4")
 
 
+#: Words of visible ASCII characters and Latin letters, which lower-case to one letter each. A
+#: word with ``<`` may hold a special token, so the library gets it whole, as it does all others.
+_PLAIN = re.compile("[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+").fullmatch
+#: How the vocabulary parts such words once they are in lower case.
+_PARTS = re.compile("'(?:[stmd]|re|ve|ll)|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+").findall
+_WORD_END = "</w>"
+
+
+class WordTable(PieceTable):
+    """The ids of each word met so far, put together from the ids of its parts.
+
+    Parts (letters, a digit, punctuation) are far fewer than words. New ones are encoded many
+    to a text; the vocabulary marks the last token of each, which tells them apart again.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(self._encode_words)
+        self.tokenizer, self.parts = load_tokenizer(path), PieceTable(self._encode_parts)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, ID_TYPE) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_parts(self, parts: Sequence[str], per_text: int = 64) -> list[bytes]:
+        ids = np.concatenate(self._ids([" ".join(parts[i:i + per_text]) for i in range(0, len(parts), per_text)]))
+        cuts, raw = (ID_TYPE.itemsize * (np.flatnonzero(self.last[ids]) + 1)).tolist(), ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        words = [w.decode() for w in words]
+        split = [_PARTS(w.lower()) if _PLAIN(w) else None for w in words]
+        self.parts.learn([p for p in split if p])
+        whole = iter([ids.tobytes() for ids in self._ids([w for w, p in zip(words, split, strict=True) if p is None])])
+        return [next(whole) if p is None else b"".join(map(self.parts.__getitem__, p)) for p in split]
+
+
 @functools.lru_cache(maxsize=2)
-def _table(path: str) -> PieceTable:
-    tokenizer = load_tokenizer(path)
-    return PieceTable(lambda pieces: [np.array(e.ids, ID_TYPE).tobytes()
-                                      for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+def _table(path: str) -> WordTable:
+    return WordTable(path)
 
 
 def encode_texts(path: str, texts: pa.Array, end_id: int) -> Iterator[bytes]:
