@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import id_and_text
+from tidemark.llm.slot_filter import part_by_keys
 from tidemark.session import ensure_checkpoint_dir
 
 BITMAP_BITS = 32_768  # bits in each bitmap that Spark's bitmap functions build
@@ -66,10 +67,16 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay as they are."""
+    """``docs`` without the rows whose text another row keeps; all columns stay as they are.
+
+    Only rows that may have to go are shuffled.
+    """
+    def key(doc_id: Column, digest: Column) -> Column:  # an id may come with several texts, of which only the repeated one goes
+        return F.concat_ws(":", digest, doc_id.cast("string"))
+
+    ensure_checkpoint_dir(docs.sparkSession)
     dropped = (find_exact_duplicates(docs, id_col, text_col).where("not kept")
-               .select(F.col("doc_id").alias("__dropped_id"), F.col("text_sha256").alias("__dropped_text")).distinct())
-    # An id may come with several texts, of which only the repeated one goes.
-    same_row = (F.col(id_col).eqNullSafe(F.col("__dropped_id"))
-                & (F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("__dropped_text")))
-    return docs.join(dropped, same_row, "left_anti")
+               .select(key(F.col("doc_id"), F.col("text_sha256")).alias("key")).distinct().checkpoint())
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    maybe, others = part_by_keys(docs, key(F.col(id_col), digest), dropped)
+    return others.unionByName(maybe.join(dropped, "key", "left_anti").select("row")).select("row.*")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.corpus import id_and_text
+from tidemark.llm.slot_filter import part_by_keys
 from tidemark.llm.sums import add_up
 from tidemark.llm.word_hash import LETTERS, byte_blocks, hash_words, mix, text_bytes
 from tidemark.session import ensure_checkpoint_dir
@@ -233,7 +234,11 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group; all columns stay as they are."""
+    """``docs`` with one document of each group; all columns stay as they are.
+
+    Only rows that may have to go are shuffled.
+    """
     dropped = _grouped(id_and_text(docs, id_col, text_col), threshold).where("not kept")
-    key = _row_key(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
-    return docs.join(dropped.select(F.col("row_key").alias("__dropped")).distinct(), key == F.col("__dropped"), "left_anti")
+    dropped = dropped.select(F.col("row_key").alias("key")).distinct().checkpoint()
+    maybe, others = part_by_keys(docs, _row_key(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))), dropped)
+    return others.unionByName(maybe.join(dropped, "key", "left_anti").select("row")).select("row.*")

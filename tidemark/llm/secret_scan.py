@@ -17,12 +17,14 @@ import zlib
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import id_and_text
+from tidemark.llm.slot_filter import part_by_keys
+from tidemark.session import ensure_checkpoint_dir
 
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPANS = "array<struct<start:int,end:int,rule:string>>"
 
 
 class Rule(NamedTuple):
@@ -41,67 +43,74 @@ class Rule(NamedTuple):
 #: In the order in which kinds are listed when they start at the same place.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", r"[0-9a-f]+", 0, 24),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 1),
+    Rule("hex", r"[0-9a-f]{24,}", 0, 1),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 )
 
-#: A cheaper pattern that every wanted match of a kind contains.
-HINTS = {"hex": "[0-9a-f]{24}"}
 
-
-def spans_of(text: Column, rule: Rule, rank: int) -> Column:
-    """Leftmost, non-overlapping matches of one rule.
-
-    The text between matches and the matches themselves alternate, so their lengths add up
-    to each match's position.
-    """
-    pattern, none = F.lit(rule.pattern), F.lit([]).cast(SPANS)
+def _matches(text: Column, rule: Rule) -> Column:
+    """Each match's length, its group's length, and the length of the text since the match before."""
+    pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     wanted = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
     between = F.transform(F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found)), F.length)
-    matches = F.arrays_zip(between.alias("gap"), F.transform(found, F.length).alias("size"),
-                           F.transform(wanted, F.length).alias("wanted"))
+    return F.arrays_zip(between.alias("gap"), F.transform(found, F.length).alias("size"), F.transform(wanted, F.length).alias("wanted"))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["end"] + match["gap"]
-        end = start + match["size"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("end"), F.when(match["wanted"] >= rule.least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-    return F.when(text.rlike(HINTS.get(rule.kind, rule.pattern)),
-                  F.aggregate(matches, start, step, lambda state: state["spans"])).otherwise(none)
+def _scan(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Ledger rows for ``blob``, ``text`` and the rule versions ``missing`` from the ledger.
 
-
-def _of_kinds(kinds: list[str]) -> Column:
-    return F.filter("spans", lambda span: span["kind"].isin(kinds))
+    Texts are read where they lie; only the lengths found in them are shuffled. A running sum
+    over a text's matches gives their positions.
+    """
+    hits = [F.when(F.array_contains("missing", r.version) & F.col("text").rlike(r.pattern),
+                   F.struct(F.lit(r.version).alias("rule"), F.lit(r.least).alias("least"), _matches(F.col("text"), r).alias("matches")))
+            for r in rules]
+    # Texts without a match keep one row, and copies of a text leave one.
+    hits = texts.select("blob", "missing", F.explode_outer(F.array_compact(F.array(*hits))).alias("hit"))
+    hits = hits.select("blob", "missing", "hit.*").dropDuplicates(["blob", "rule"])
+    listed = hits.select("blob", "missing", "rule", "least", F.posexplode_outer("matches").alias("place", "match"))
+    so_far = Window.partitionBy("blob", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("match.gap") + F.col("match.size")).over(so_far).cast("int")
+    spans = listed.withColumn("end", end).withColumn("span", F.when(F.col("match.wanted") >= F.col("least"), F.struct(
+        (F.col("end") - F.col("match.size")).alias("start"), "end", "rule")))
+    return spans.groupBy("blob").agg(F.first("missing").alias("rules"), F.collect_list("span").cast(SPANS).alias("spans"))
 
 
 def scan_blobs(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Scan what the ledger at ``ledger_path`` lacks and append it; return the blobs' spans under ``rules``."""
-    spark = docs.sparkSession
-    versions = [r.version for r in rules]
-    blobs = docs.select(F.sha2("text", 256).alias("blob"), "text").dropDuplicates(["blob"])
+    """Scan what the ledger at ``ledger_path`` lacks and append it; return the blobs' spans under ``rules``.
+
+    What other versions of a rule found stays in the ledger and isn't returned.
+    """
+    spark, versions = docs.sparkSession, F.lit([r.version for r in rules])
+    texts = docs.select(F.sha2("text", 256).alias("blob"), "text")
     schema = f"blob string, rules array<string>, spans {SPANS}"
     try:
-        known = spark.read.schema(schema).parquet(ledger_path).select("blob", F.explode("rules").alias("rule"))
+        known = spark.read.schema(schema).parquet(ledger_path)
     except AnalysisException:  # nothing has been scanned yet
-        blobs = blobs.withColumn("known", F.lit([]).cast("array<string>"))
+        texts = texts.withColumn("missing", versions)
     else:
-        known = known.where(F.col("rule").isin(versions)).groupBy("blob").agg(F.collect_set("rule").alias("known"))
-        blobs = (blobs.join(known, "blob", "left")
-                 .withColumn("known", F.coalesce("known", F.lit([]).cast("array<string>"))))
-    missing = F.array_except(F.lit(versions), F.col("known"))
-    found = [F.when(~F.array_contains("known", r.version), spans_of(F.col("text"), r, i)).otherwise(F.lit([]).cast(SPANS))
-             for i, r in enumerate(rules)]
-    (blobs.where(F.size(missing) > 0).select("blob", missing.alias("rules"), F.concat(*found).alias("spans"))
-     .write.mode("append").parquet(ledger_path))
-    ledger = spark.read.schema(schema).parquet(ledger_path).where(F.arrays_overlap("rules", F.lit(versions)))
-    return ledger.groupBy("blob").agg(F.array_distinct(F.array_sort(F.flatten(F.collect_list(
-        _of_kinds([r.kind for r in rules]))))).alias("spans"))
+        known = known.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("known"))
+        pending = texts.select("blob").distinct().join(known, "blob", "left").select(
+            "blob", F.array_except(versions, F.coalesce("known", F.lit([]).cast("array<string>"))).alias("missing"))
+        texts = texts.join(pending.where(F.size("missing") > 0), "blob")
+    _scan(texts, rules).write.mode("append").parquet(ledger_path)
+
+    kinds = F.lit([r.kind for r in rules])
+
+    def named(span: Column) -> Column:
+        rank = F.array_position(versions, span["rule"]).cast("int")
+        return F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end"), F.element_at(kinds, rank).alias("kind"))
+
+    current = F.transform(F.filter("spans", lambda span: F.array_contains(versions, span["rule"])), named)
+    ledger = spark.read.schema(schema).parquet(ledger_path).where(F.arrays_overlap("rules", versions))
+    return ledger.groupBy("blob").agg(F.array_distinct(F.array_sort(F.flatten(F.collect_list(current)))).alias("spans"))
+
+
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(kinds))
 
 
 def _listed(spans: Column) -> Column:
@@ -118,19 +127,23 @@ def find_secrets(docs: DataFrame, ledger_path: str, id_col: str = "doc_id", text
 
 
 def redact_secrets(docs: DataFrame, ledger_path: str, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every found span replaced by ``mark``; overlapping spans give one mark."""
+    """``docs`` with every found span replaced by ``mark``; overlapping spans give one mark.
+
+    Only texts that may hold a secret are shuffled.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     blobs = scan_blobs(docs.select(text.alias("text")), ledger_path).where(F.size("spans") > 0)
-    blobs = blobs.select(F.col("blob").alias("__blob"), F.col("spans").alias("__spans"))
+    blobs = blobs.select(F.col("blob").alias("key"), "spans").checkpoint()
+    old = F.col("row")[text_col]
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text_col), state["end"] + 1, span["start"] - state["end"])
+        gap = F.substring(old, state["end"] + 1, span["start"] - state["end"])
         clean = F.when(span["start"] < state["end"], state["clean"]).otherwise(F.concat(state["clean"], gap, F.lit(mark)))
         return F.struct(F.greatest(state["end"], span["end"]).alias("end"), clean.alias("clean"))
 
-    clean = F.aggregate("__spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("clean")), step,
-                        lambda state: F.concat(state["clean"], F.substring(F.col(text_col), state["end"] + 1,
-                                                                          F.length(text_col))))
-    return (docs.withColumn("__blob", F.sha2(text, 256)).join(blobs, "__blob", "left")
-            .withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(clean))
-            .select(docs.columns))
+    clean = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("clean")), step,
+                        lambda state: F.concat(state["clean"], F.substring(old, state["end"] + 1, F.length(old))))
+    maybe, others = part_by_keys(docs, F.sha2(text, 256), blobs)
+    maybe = maybe.join(blobs, "key", "left").select(F.col("row").withField(text_col, F.when(F.col("spans").isNull(), old).otherwise(clean)).alias("row"))
+    return others.unionByName(maybe).select("row.*")
