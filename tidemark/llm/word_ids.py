@@ -32,9 +32,9 @@ class WordTable(PieceTable):
     to a text; the vocabulary marks the last token of each, which tells them apart again.
     """
 
-    def __init__(self, path: str):
-        super().__init__(self._encode_words)
-        self.tokenizer, self.parts = load_tokenizer(path), PieceTable(self._encode_parts)
+    def __init__(self, path: str, words: int = 500_000, parts: int = 400_000):
+        super().__init__(self._encode_words, words)
+        self.tokenizer, self.parts = load_tokenizer(path), PieceTable(self._encode_parts, parts)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
 
@@ -66,7 +66,7 @@ def encode_texts(path: str, texts: pa.Array, end_id: int) -> Iterator[bytes]:
     the places of their words.
     """
     table, (data, ends) = _table(path), text_bytes(texts)
-    for a, b in byte_blocks(ends, 1 << 22):
+    for a, b in byte_blocks(ends, 1 << 21):
         hashes, starts, per_text = hash_words(data, ends[a:b + 1], EXACT)
         _, first, words = np.unique(hashes, return_index=True, return_inverse=True)
         spelled = spell_words(data, ends[a:b + 1], starts[first], EXACT)
