@@ -11,6 +11,8 @@
    at random, anew for every band, and one leading text joins all its blocks.
 4. In each block the exact weighted Jaccard similarity decides. A text is compared with
    those that are not linked to it yet, and only links that join groups are kept.
+5. In a bucket that was dealt into blocks, texts may still lie outside its largest group.
+   These, few as a rule, are compared with the whole bucket, so no link of it is missed.
 
 Equal texts are reduced to one before step 3. A null text counts as empty; texts without a
 word are alike only when equal. A text of fewer than five words is one shingle. Repeated
@@ -164,6 +166,24 @@ def _row_key(doc_id: Column, text: Column) -> Column:
     return (known * F.lit(1 << 62) + F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1))).cast("decimal(38,0)")
 
 
+def _left_over(members: DataFrame, block_size: int) -> DataFrame:
+    """Blocks in which the texts outside a bucket's largest group meet all texts of the bucket.
+
+    ``members`` has ``band``, ``key``, ``text_id`` and the ``component`` found so far. Both
+    sides are dealt into halves of a block, and every half of the one meets every half of the other.
+    """
+    bucket, half = ["band", "key"], max(block_size // 2, 1)
+    sizes = members.groupBy(*bucket, "component").count().groupBy(*bucket).agg(
+        F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("main"))
+    sizes = sizes.withColumn("rest", F.col("n") - F.col("main.count")).where("rest > 0")
+    rows, columns = F.ceil(F.col("rest") / half).cast("int"), F.ceil(F.col("n") / half).cast("int")
+    row, column = F.pmod(F.xxhash64("text_id", F.lit(5)), rows).cast("int"), F.pmod(F.xxhash64("text_id", F.lit(6)), columns).cast("int")
+    along_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
+    along_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
+    cells = F.when(F.col("component") != F.col("main.component"), F.array_union(along_row, along_column)).otherwise(along_column)
+    return members.join(sizes, bucket).select("text_id", *bucket, F.explode(cells).alias("block"))
+
+
 def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3, rarity: float = 0.25, slots: int = 1 << 20,
              block_size: int = 500) -> DataFrame:
     """:func:`find_near_duplicates` for ``doc_id`` and ``text``, with each row's key."""
@@ -200,7 +220,7 @@ def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3,
     buckets = buckets.where("n > 1")
     small = F.col("n") <= block_size  # only these are compared whole, so one of each membership is enough
     same = [F.when(small, "same").otherwise(F.concat_ws("-", "band", "key")), F.when(small, F.col("n")), F.when(small, F.col("members"))]
-    buckets = buckets.groupBy(*same).agg(F.min(F.struct("band", "key", "n", "leader")).alias("b")).select("b.*")
+    buckets = buckets.groupBy(*same).agg(F.min(F.struct("band", "key", "n", "leader")).alias("b")).select("b.*").checkpoint()
     blocks = F.ceil(F.col("n") / block_size)
     dealt = F.when((blocks > 1) & (F.col("text_id") == F.col("leader")), F.sequence(F.lit(0), (blocks - 1).cast("int")))
     dealt = dealt.otherwise(F.array(F.pmod(F.xxhash64("text_id", "key", F.lit(3)), blocks).cast("int")))
@@ -215,8 +235,18 @@ def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3,
         return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(group[linked]))})
 
     texts = docs.select(F.col("row_key").alias("text_id"), "text")
-    links = (placed.join(texts, "text_id").groupBy("band", "key", "block").applyInArrow(link, "a decimal(38,0), b decimal(38,0)"))
-    groups = connected_components(links).select(F.col("node").alias("text_id"), "component")
+
+    def links_within(placed: DataFrame) -> DataFrame:
+        return placed.join(texts, "text_id").groupBy("band", "key", "block").applyInArrow(link, "a decimal(38,0), b decimal(38,0)")
+
+    groups = connected_components(links_within(placed)).select(F.col("node").alias("text_id"), "component")
+    large = buckets.where(F.col("n") > block_size).select("band", "key")
+    if not large.isEmpty():
+        members = banded.join(large, ["band", "key"]).join(groups, "text_id", "left")
+        left_over = _left_over(members.withColumn("component", F.coalesce("component", "text_id")), block_size).checkpoint()
+        if not left_over.isEmpty():
+            known = groups.select(F.col("text_id").alias("a"), F.col("component").alias("b"))
+            groups = connected_components(links_within(left_over).unionByName(known)).select(F.col("node").alias("text_id"), "component")
     named = (distinct.select("digest", "text_id").join(groups, "text_id", "left")
              .select("digest", F.coalesce("component", "text_id").alias("group")))
     members = sampled.select("doc_id", "row_key", "digest").join(named, "digest")
