@@ -166,6 +166,11 @@ def _row_key(doc_id: Column, text: Column) -> Column:
     return (known * F.lit(1 << 62) + F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1))).cast("decimal(38,0)")
 
 
+def _matching(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``keys``, which a join would shuffle for nothing."""
+    return part_by_keys(rows, key, keys)[0].select("row.*")
+
+
 def _left_over(members: DataFrame, block_size: int) -> DataFrame:
     """Blocks in which the texts outside a bucket's largest group meet all texts of the bucket.
 
@@ -211,7 +216,7 @@ def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3,
                                               pa.array(digests, pa.binary()), lists], ["doc_id", "row_key", "digest", "keys"])
 
     sampled = docs.mapInArrow(sample, "doc_id long, row_key decimal(38,0), digest binary, keys array<long>").checkpoint()
-    distinct = sampled.groupBy("digest").agg(F.min("row_key").alias("text_id"), F.first("keys").alias("keys"))
+    distinct = sampled.groupBy("digest").agg(F.min("row_key").alias("text_id"), F.first("keys").alias("keys")).checkpoint()
     banded = distinct.select("text_id", F.posexplode("keys").alias("band", "key"))
     # One leader per bucket, drawn at random so that it differs between bands.
     leader = F.min(F.struct(F.xxhash64("text_id", "key"), "text_id"))["text_id"]
@@ -224,7 +229,9 @@ def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3,
     blocks = F.ceil(F.col("n") / block_size)
     dealt = F.when((blocks > 1) & (F.col("text_id") == F.col("leader")), F.sequence(F.lit(0), (blocks - 1).cast("int")))
     dealt = dealt.otherwise(F.array(F.pmod(F.xxhash64("text_id", "key", F.lit(3)), blocks).cast("int")))
-    placed = banded.join(buckets, ["band", "key"]).select("text_id", "band", "key", F.explode(dealt).alias("block"))
+    bucket = F.xxhash64("band", "key")
+    placed = (_matching(banded, bucket, buckets.select(bucket.alias("key"))).join(buckets, ["band", "key"])
+              .select("text_id", "band", "key", F.explode(dealt).alias("block")).checkpoint())
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -237,12 +244,13 @@ def _grouped(docs: DataFrame, threshold: float, bands: int = 14, rows: int = 3,
     texts = docs.select(F.col("row_key").alias("text_id"), "text")
 
     def links_within(placed: DataFrame) -> DataFrame:
-        return placed.join(texts, "text_id").groupBy("band", "key", "block").applyInArrow(link, "a decimal(38,0), b decimal(38,0)")
+        some = _matching(texts, F.col("text_id"), placed.select(F.col("text_id").alias("key")))
+        return placed.join(some, "text_id").groupBy("band", "key", "block").applyInArrow(link, "a decimal(38,0), b decimal(38,0)")
 
     groups = connected_components(links_within(placed)).select(F.col("node").alias("text_id"), "component")
     large = buckets.where(F.col("n") > block_size).select("band", "key")
     if not large.isEmpty():
-        members = banded.join(large, ["band", "key"]).join(groups, "text_id", "left")
+        members = _matching(banded, bucket, large.select(bucket.alias("key"))).join(large, ["band", "key"]).join(groups, "text_id", "left")
         left_over = _left_over(members.withColumn("component", F.coalesce("component", "text_id")), block_size).checkpoint()
         if not left_over.isEmpty():
             known = groups.select(F.col("text_id").alias("a"), F.col("component").alias("b"))
