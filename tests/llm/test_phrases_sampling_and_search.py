@@ -164,3 +164,15 @@ def test_few_or_no_vectors(spark):
     found = [(r.vec_id, r.score) for r in find_nearest(few, few.where("vec_id = 0")).orderBy("rank").collect()]
     assert found == [(2, 3.0), (3, 1.0), (1, 0.5)]
     assert find_nearest(few.limit(0), few).count() == 0 and find_nearest(few, few.limit(0)).count() == 0
+
+
+def test_every_query_meets_every_block(spark):
+    x = np.random.default_rng(8).standard_normal((4200, 512))  # enough for three blocks
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = find_nearest(vectors, vectors.where("vec_id % 100 = 0"), k=5, least=10).orderBy("query_id", "rank").collect()
+    want = []
+    for q in range(0, 4200, 100):
+        score = x @ x[q]
+        score[q] = -np.inf
+        want += [(q, i) for i in np.argsort(-score)[:5].tolist()]
+    assert [(r.query_id, r.vec_id) for r in found] == want

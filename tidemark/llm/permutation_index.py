@@ -13,6 +13,9 @@ similar orders, so the order alone tells which vectors are worth comparing:
    as placed right behind its end.
 4. The vectors with the smallest distances, a fixed share of each block and all that tie
    with them, are ranked by their inner product in double precision.
+5. The last of a query's ``k`` best so far sets a bar. Orders say little where vectors have
+   very unlike lengths or no near neighbours, so every other vector of the block that
+   reaches the bar is ranked too. No nearer vector is missed.
 
 Queries meet the blocks in batches, so a task holds one block and one batch. Vectors that
 are null, zero, or hold a null or non-finite component take no part, nor do rows without an
@@ -94,15 +97,20 @@ class InvertedFiles:
 
 def nearest_in_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, pivots: np.ndarray,
                      longest: float, length: int, share: float, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best vectors found for every query: query ids, vector ids and inner products."""
+    """The ``k`` best vectors for every query: query ids, vector ids and inner products."""
     files = InvertedFiles(pivot_orders(_same_length(x, longest), pivots, length), len(pivots))
     orders = pivot_orders(np.column_stack([queries / longest, np.zeros(len(queries))]), pivots, length)
     compared = min(len(ids), max(least, int(np.ceil(share * len(ids)))))
-    found = []
-    for query_id, query, order in zip(query_ids.tolist(), queries, orders, strict=True):
+    slack, found = 1e-12 * longest, []
+    for i, (query_id, query, order) in enumerate(zip(query_ids.tolist(), queries, orders, strict=True)):
+        if i % 256 == 0:
+            products = queries[i:i + 256] @ x.T
         close = files.closeness(order)
         bound = np.partition(close, len(ids) - compared)[len(ids) - compared]
-        near = np.flatnonzero((close >= bound) & (ids != query_id))
+        first = products[i % 256][(close >= bound) & (ids != query_id)]
+        bar = np.partition(first, len(first) - k)[len(first) - k] if len(first) >= k else -np.inf
+        # Rounding may put an equal product a little below the bar, and an overflow is compared in full.
+        near = np.flatnonzero(~(products[i % 256] < bar - slack * np.linalg.norm(query)) & (ids != query_id))
         score = (x[near] * query).sum(axis=1)  # row by row, so that equal vectors score the same in every block
         best = np.lexsort((ids[near], -score))[:k]
         found.append((np.full(len(best), query_id), ids[near][best], score[best]))
@@ -111,10 +119,11 @@ def nearest_in_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, quer
 
 def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, n_pivots: int = 512, length: int = 32, share: float = 0.3,
                  least: int = 1000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """For every query its ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """For every query its ``k`` nearest vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Nearest is the largest inner product, ties go to the smaller id, and a row never answers
-    a query with its own id. ``share`` of the vectors are compared in full, ``least`` per block or more.
+    a query with its own id. ``share`` of the vectors, ``least`` per block or more, set the bar that
+    all others are held against.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors, queries = (usable_vectors(t, id_col, vector_col).checkpoint() for t in (vectors, queries))
@@ -134,7 +143,8 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, n_pivots:
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own),
+        # Both sides need keys of one type, or equal keys are shuffled to different tasks.
+        return rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other), "vec_id", "vector").groupBy("block", "batch")
 
     found = dealt(vectors, "block", blocks, "batch", batches).cogroup(dealt(queries, "batch", batches, "block", blocks)) \
