@@ -76,3 +76,13 @@ def test_quote_downloads_are_known_by_path_and_lines(spark, scratch):
                     (second, "usdjpy", dt.date(2020, 1, 2), 108.0, 109.0, 107.5, 108.7)]
     assert [tuple(r)[:5] for r in rates_from_downloads(spark, f"{scratch}/in").collect()] == [
         ("GBPUSD", 2020, 1, 1.31, 0.123457), ("USDJPY", 2020, 1, 108.0, 108.7)]
+
+
+def test_bar_table_has_few_files(spark, scratch):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=15 * i) for i in range(60)]
+    rows = [("v", p, p[:3], p[3:], d, 1.0, 2.0, 0.5, 1.5, dt.datetime(2024, 1, 1)) for p in ("EURUSD", "GBPUSD", "USDJPY") for d in days]
+    schema = "venue string, pair string, base string, quote string, date date, " + ", ".join(
+        f"{p} double" for p in bar_source.PRICES) + ", loaded_at timestamp"
+    bar_source.write_bar_table(spark.createDataFrame(rows, schema), f"{scratch}/bars")
+    table = bar_source.read_bar_table(spark, f"{scratch}/bars")
+    assert len(table.inputFiles()) <= 3 + 4 and sorted(table.collect()) == sorted(rows)

@@ -106,12 +106,12 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def write_bar_table(bars: DataFrame, path: str) -> None:
     """Write the bar table partitioned by pair.
 
-    Rows are spread over tasks by pair and month, so a pair holding a large share of all
-    bars is written by many tasks (one file per month and pair) rather than one. Dynamic
-    partition overwrite replaces only the pairs present, so a rerun after a stop rewrites
-    the same partitions with the same content.
+    Tasks take ranges of pairs and dates, so a pair holding a large share of all bars is
+    written by several tasks, and the number of files is at most that of the pairs and the
+    tasks together. Dynamic partition overwrite replaces only the pairs present, so a rerun
+    after a stop rewrites the same partitions with the same content.
     """
-    (bars.repartition("pair", F.trunc("date", "month")).sortWithinPartitions("pair", "venue", "date")
+    (bars.repartitionByRange("pair", "date", "venue").sortWithinPartitions("pair", "venue", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pair").parquet(path))
 
