@@ -105,7 +105,7 @@ def test_stop_while_partitions_are_replaced(spark, scratch, monkeypatch):
     def stopped(df, path, partitions):
         """The old partitions are gone and the new ones not yet there."""
         replace(spark.createDataFrame([], streaming.STORE_SCHEMA), path, partitions)
-        for folder in glob.glob(f"{path}/pair=*/month=*"):
+        for folder in glob.glob(f"{path}/month=*"):
             os.rename(folder, f"{scratch}/gone-{uuid.uuid4().hex}")
         raise KeyboardInterrupt
 
@@ -148,3 +148,14 @@ def test_copies_of_earlier_batches_are_removed(spark, scratch):
     stream = spark.readStream.schema(SCHEMAS["fx_bars"]).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing")
     _run(streaming.start_bars_upsert(stream, f"{scratch}/store", f"{scratch}/ck"))
     assert len(os.listdir(f"{scratch}/ck/commits")) > 2 and len(os.listdir(f"{scratch}/ck/redo")) == 1
+
+
+def _folders(path):
+    return {os.path.relpath(f, path) for f, _, _ in os.walk(path) if "=" in os.path.basename(f)}
+
+
+def test_folders_of_the_bar_store_follow_months_only(spark, scratch):
+    batch = spark.createDataFrame(_rows(seed=29), SCHEMAS["fx_bars"])
+    streaming.init_table(spark, f"{scratch}/store", streaming.STORE_SCHEMA, streaming.STORE_PARTITIONS)
+    merged = streaming.merge_into_store(streaming.batch_winners(batch, validate=False), f"{scratch}/store", f"{scratch}/redo")
+    assert _folders(f"{scratch}/store") == {f"month={r.month}" for r in merged.select("month").distinct().collect()}

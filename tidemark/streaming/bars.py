@@ -2,8 +2,9 @@
 
 Landed rows arrive as files in ``loaded_at`` order. Late rows and restatements must
 replace older versions of the same bar ``(venue, pair, date)``, so the jobs keep a bar
-store: a Parquet table partitioned by ``pair`` and ``month`` that holds the winning
-version of every bar seen. Each micro-batch
+store: a Parquet table partitioned by ``month`` that holds the winning version of every
+bar seen. The calendar bounds the months, so the number of files doesn't grow with the
+pairs. Each micro-batch
 
 1. reduces its rows to one winner per bar (``max`` of the version ordering, combined map-side),
 2. reads only the months of the store that the batch touches, picks the winner of old and
@@ -33,7 +34,7 @@ from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.bars import PRICES, latest_versions, normalize_bars, with_reason
 from tidemark.sources.keyed_store import folder_exists, remove_folder
 
-STORE_PARTITIONS = ["pair", "month"]
+STORE_PARTITIONS = ["month"]
 STORE_SCHEMA = T.StructType([
     T.StructField("venue", T.StringType()), T.StructField("date", T.DateType()),
     *[T.StructField(p, T.DoubleType()) for p in PRICES],
@@ -103,7 +104,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions that ``df`` has rows for; a large one is written by several tasks."""
+    (df.repartitionByRange(*partitions, "pair").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 
@@ -122,19 +124,19 @@ def once(spark: SparkSession, make: Callable[[], DataFrame], path: str, schema:
 
 
 def store_months(spark: SparkSession, store: str, touched: DataFrame) -> DataFrame:
-    """The store's rows of the touched ``(pair, month)`` partitions.
+    """The store's rows of the months in ``touched``.
 
     The months, which the calendar bounds, are given as values, so other months' files are
     never listed for reading.
     """
     months = [row.month for row in touched.select("month").distinct().collect()]
-    return read_store(spark, store).where(F.col("month").isin(months)).join(touched, STORE_PARTITIONS, "left_semi")
+    return read_store(spark, store).where(F.col("month").isin(months))
 
 
 def merge_into_store(winners: DataFrame, store: str, redo: str) -> DataFrame:
     """Merge a batch's winners into the store; returns the merged rows of touched partitions.
 
-    Only the ``(pair, month)`` partitions present in the batch are read and rewritten. The
+    Only the months present in the batch are read and rewritten. The
     merged rows are first written to ``redo``, a path of the batch's own: replacing a
     partition removes the old one before the new one is in place, and after a stop in
     between, the replayed batch takes the rows from there.
@@ -144,12 +146,12 @@ def merge_into_store(winners: DataFrame, store: str, redo: str) -> DataFrame:
 
     def merge() -> DataFrame:
         new = winners.checkpoint(eager=True)
-        current = store_months(spark, store, new.select(*STORE_PARTITIONS).distinct())
+        current = store_months(spark, store, new)
         merged = latest_versions(current.unionByName(new).select("venue", "pair", "date", *PRICES, "loaded_at"))
         return merged.withColumn("month", F.date_format("date", "yyyy-MM")).select(*STORE_COLUMNS)
 
     merged = once(spark, merge, f"{redo}/bars", STORE_SCHEMA)
-    _overwrite_partitions(merged.repartition(*STORE_PARTITIONS), store, STORE_PARTITIONS)
+    _overwrite_partitions(merged, store, STORE_PARTITIONS)
     return merged
 
 
