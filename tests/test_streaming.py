@@ -159,3 +159,17 @@ def test_folders_of_the_bar_store_follow_months_only(spark, scratch):
     streaming.init_table(spark, f"{scratch}/store", streaming.STORE_SCHEMA, streaming.STORE_PARTITIONS)
     merged = streaming.merge_into_store(streaming.batch_winners(batch, validate=False), f"{scratch}/store", f"{scratch}/redo")
     assert _folders(f"{scratch}/store") == {f"month={r.month}" for r in merged.select("month").distinct().collect()}
+
+
+def test_latest_quotes_fill_one_folder_and_equal_the_batch_result(spark, scratch):
+    rows = _rows(seed=31)
+    _land(spark, rows, f"{scratch}/landing", 4)
+    _run(streaming.start_latest_quotes(_stream(spark, f"{scratch}/landing"), f"{scratch}/store", f"{scratch}/quotes", f"{scratch}/ck"))
+    bars = bar_source.daily_bars(spark.createDataFrame(rows, SCHEMAS["fx_bars"])).collect()
+    want = []
+    for pair in sorted({b.pair for b in bars}):
+        last = max(b.date for b in bars if b.pair == pair)
+        closes = [b.close_price for b in bars if (b.pair, b.date) == (pair, last)]
+        want.append((pair, last, pytest.approx(sum(closes) / len(closes)), len(closes)))
+    assert [tuple(r) for r in streaming.read_quotes(spark, f"{scratch}/quotes").orderBy("pair").collect()] == want
+    assert not _folders(f"{scratch}/quotes")

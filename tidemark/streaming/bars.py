@@ -224,30 +224,28 @@ def start_latest_quotes(stream: DataFrame, store: str, quotes: str, checkpoint:
                         available_now: bool = True) -> StreamingQuery:
     """Keep, per pair, the mean close over venues on the most recent trading date seen.
 
-    Bars are only ever added or restated, so a pair's latest date is the later of its
-    stored latest date and the batch's; only that date's month partition is re-read.
+    Bars are only ever added or restated, and a batch gives the whole months it touches. So
+    where these reach a pair's stored latest date, they hold all its bars of the new one;
+    where they don't, the stored quote still holds. The table has one row per pair and is
+    replaced as a whole.
     """
     spark = stream.sparkSession
     init_table(spark, store, STORE_SCHEMA, STORE_PARTITIONS)
-    init_table(spark, quotes, QUOTES_SCHEMA, ["pair"])
+    init_table(spark, quotes, QUOTES_SCHEMA, [])
 
     def apply(batch: DataFrame, redo: str) -> None:
         merged = merge_into_store(batch_winners(batch, validate=True), store, redo)
 
         def latest() -> DataFrame:
-            batch_last = merged.groupBy("pair").agg(F.max("date").alias("_new"))
-            previous = spark.read.schema(QUOTES_SCHEMA).parquet(quotes).select("pair", F.col("last_date").alias("_old"))
-            last = batch_last.join(previous, "pair", "left").select(
-                "pair", F.greatest("_new", F.coalesce("_old", "_new")).alias("last_date"))
-            last = last.withColumn("month", F.date_format("last_date", "yyyy-MM")).checkpoint(eager=True)
-            bars = store_months(spark, store, last.select(*STORE_PARTITIONS))
-            on_last = bars.join(last.select("pair", F.col("last_date").alias("date")), ["pair", "date"], "left_semi")
-            out = on_last.groupBy("pair").agg(F.max("date").alias("last_date"), F.avg("close_price").alias("close"),
-                                              F.count(F.lit(1)).alias("n_venues"))
-            return out.select(*[f.name for f in QUOTES_SCHEMA.fields])
+            days = merged.groupBy("pair", F.col("date").alias("last_date")).agg(
+                F.avg("close_price").alias("close"), F.count(F.lit(1)).alias("n_venues"))
+            stored = spark.read.schema(QUOTES_SCHEMA).parquet(quotes)
+            seen = days.withColumn("new", F.lit(True)).unionByName(stored.withColumn("new", F.lit(False)))
+            newest = seen.groupBy("pair").agg(F.max(F.struct("last_date", "new", "close", "n_venues")).alias("q"))
+            return newest.select("q.last_date", "q.close", "q.n_venues", "pair")
 
         rows = once(spark, latest, f"{redo}/quotes", QUOTES_SCHEMA)
-        _overwrite_partitions(rows, quotes, ["pair"])
+        rows.coalesce(1).write.mode("overwrite").parquet(quotes)
 
     return _foreach(apply, stream, checkpoint, available_now)
 
