@@ -173,3 +173,9 @@ def test_latest_quotes_fill_one_folder_and_equal_the_batch_result(spark, scratch
         want.append((pair, last, pytest.approx(sum(closes) / len(closes)), len(closes)))
     assert [tuple(r) for r in streaming.read_quotes(spark, f"{scratch}/quotes").orderBy("pair").collect()] == want
     assert not _folders(f"{scratch}/quotes")
+
+
+def test_folders_of_the_rates_follow_quarters_only(spark, scratch):
+    _land(spark, _rows(seed=37), f"{scratch}/landing", 2)
+    _run(streaming.start_quarterly_rates(_stream(spark, f"{scratch}/landing"), f"{scratch}/store", f"{scratch}/rates", f"{scratch}/ck"))
+    assert _folders(f"{scratch}/rates") == {"year=2021", "year=2021/quarter=1", "year=2021/quarter=2"}

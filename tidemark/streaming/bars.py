@@ -35,6 +35,7 @@ from tidemark.sources.bars import PRICES, latest_versions, normalize_bars, with_
 from tidemark.sources.keyed_store import folder_exists, remove_folder
 
 STORE_PARTITIONS = ["month"]
+RATES_PARTITIONS = ["year", "quarter"]
 STORE_SCHEMA = T.StructType([
     T.StructField("venue", T.StringType()), T.StructField("date", T.DateType()),
     *[T.StructField(p, T.DoubleType()) for p in PRICES],
@@ -203,19 +204,16 @@ def start_quarterly_rates(stream: DataFrame, store: str, rates: str, checkpoint:
     """
     spark = stream.sparkSession
     init_table(spark, store, STORE_SCHEMA, STORE_PARTITIONS)
-    init_table(spark, rates, RATES_SCHEMA, ["pair", "year", "quarter"])
+    init_table(spark, rates, RATES_SCHEMA, RATES_PARTITIONS)
 
     def apply(batch: DataFrame, redo: str) -> None:
         merged = merge_into_store(batch_winners(batch, validate=True), store, redo)
-        quarters = merged.select("pair", F.year("date").alias("year"), F.quarter("date").alias("quarter")).distinct()
-        months = quarters.select("pair", "year", "quarter", F.explode(F.sequence(
-            F.make_date("year", F.col("quarter") * 3 - 2, F.lit(1)),
-            F.make_date("year", F.col("quarter") * 3, F.lit(1)), F.expr("INTERVAL 1 MONTH"))).alias("_m")) \
-            .select("pair", F.date_format("_m", "yyyy-MM").alias("month")).distinct()
+        months = merged.select(F.explode(F.transform(F.array(*map(F.lit, range(3))), lambda i: F.date_format(
+            F.add_months(F.trunc("date", "quarter"), i), "yyyy-MM"))).alias("month"))
         bars = store_months(spark, store, months)
         means = quarterly_means(intraday_return(bars, "change"), ["pair"], "date",
                                 {"avg_open": "open_price", "avg_close": "close_price", "avg_change": "change"}, 6)
-        _overwrite_partitions(means.select(*[f.name for f in RATES_SCHEMA.fields]), rates, ["pair", "year", "quarter"])
+        _overwrite_partitions(means.select(*[f.name for f in RATES_SCHEMA.fields]), rates, RATES_PARTITIONS)
 
     return _foreach(apply, stream, checkpoint, available_now)
 
