@@ -1,7 +1,9 @@
 """Per-key linear models against closed forms and NumPy."""
 
 import numpy as np
+import pytest
 
+from tidemark.operators.correlation import correlate_all, pairwise_correlation
 from tidemark.operators.models import fit_ols, fit_penalised, random_split, time_split
 
 
@@ -101,3 +103,14 @@ def test_forest_finds_a_planted_signal(spark):
     for _, g in out.groupby("pair"):
         r2 = 1 - ((g["y"] - g["prediction"]) ** 2).sum() / ((g["y"] - g["y"].mean()) ** 2).sum()
         assert r2 > 0.8
+
+
+def test_correlation_in_blocks_equals_the_join(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"s{i}", t, float(i if i == 3 else rng.normal())) for i in range(11) for t in range(12) if rng.random() < 0.5]
+    long = spark.createDataFrame(rows, "s string, t int, v double")
+    got, want = ({(r[0], r[1]): (r[2], r[3]) for r in df.collect()} for df in (
+        correlate_all(long, "s", "t", "v", block_size=3), pairwise_correlation(long, [], "s", ["t"], "v")))
+    assert got.keys() == want.keys()
+    assert all(got[k] == (n, None if r is None else pytest.approx(r, abs=1e-9)) for k, (n, r) in want.items())
+    assert all(got[a, b] == got[b, a] for a, b in got)

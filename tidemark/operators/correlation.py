@@ -12,9 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 
 def guarded_corr(y: str, x: str, n: Column | None = None) -> list[Column]:
     """Aggregates for a guarded correlation of ``x`` and ``y`` over rows where both are set."""
@@ -61,6 +65,67 @@ def pairwise_correlation(long: DataFrame, groups: Sequence[str], series: str, ti
     return both.select(*groups, F.col("_a").alias(out_a), F.col("_b").alias(out_b), "n", "corr")
 
 
+def shared_correlations(x: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of one series and each row of ``others``: the number of shared times, and the correlation over them.
+
+    NaN marks a time without a value, and a correlation that isn't defined.
+    """
+    both = ~np.isnan(x) & ~np.isnan(others)
+    n = both.sum(axis=1)
+
+    def centred(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mean = np.where(both, v, 0).sum(axis=1) / np.maximum(n, 1)
+        varies = np.where(both, v, np.inf).min(axis=1) < np.where(both, v, -np.inf).max(axis=1)
+        return np.where(both, v - mean[:, None], 0), varies
+
+    (dx, x_varies), (dy, y_varies) = centred(np.broadcast_to(x, others.shape)), centred(others)
+    scale = np.sqrt((dx * dx).sum(axis=1) * (dy * dy).sum(axis=1))
+    defined = (n >= 2) & x_varies & y_varies & (scale != 0)
+    r = np.divide((dx * dy).sum(axis=1), scale, out=np.full(len(others), np.nan), where=defined)
+    return n, np.clip(r, -1, 1)
+
+
+def correlate_all(long: DataFrame, series: str, time: str, value: str, out_a: str = "series_a", out_b: str = "series_b",
+                  block_size: int = 256) -> DataFrame:
+    """As ``pairwise_correlation`` without groups, for many series with one value per time at most.
+
+    Series are dealt to blocks, and a task compares two blocks as matrices. So the work, which
+    grows with the square of the number of series, spreads over as many tasks as there are
+    pairs of blocks, and only the series are shuffled, not every two of their values.
+    """
+    ensure_checkpoint_dir(long.sparkSession)
+    rows = long.where(F.col(value).isNotNull()).select(
+        F.col(series).alias("series"), F.col(time).alias("time"), F.col(value).cast("double").alias("value")).checkpoint()
+    blocks = rows.select("series").distinct().count() // block_size + 1
+    own, other = F.pmod(F.xxhash64("series"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = rows.select("series", "time", "value", own.cast("int").alias("own"), other.alias("other")).withColumns(
+        {"left": F.least("own", "other"), "right": F.greatest("own", "other")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        names, times = (table.column(c).combine_chunks().dictionary_encode() for c in ("series", "time"))
+        names, times = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (names, times))
+        at = names.indices.to_numpy()
+        values = np.full((len(names.dictionary), len(times.dictionary)), np.nan)
+        values[at, times.indices.to_numpy()] = table.column("value").to_numpy()
+        block = np.zeros(len(values), np.int32)
+        block[at] = table.column("own").to_numpy()
+        left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for a in np.flatnonzero(block == left):
+            b = np.flatnonzero(block == right)
+            b = b[b >= a] if left == right else b
+            n, r = shared_correlations(values[a], values[b])
+            b, n, r = b[n > 0], n[n > 0], r[n > 0]
+            found.append((np.full(len(b), a), b, n, r))
+            found.append((b[b != a], np.full((b != a).sum(), a), n[b != a], r[b != a]))
+        a, b, n, r = (np.concatenate(c) for c in zip(*found, strict=True))
+        return pa.table({"a": names.dictionary.take(pa.array(a)), "b": names.dictionary.take(pa.array(b)), "n": n,
+                         "corr": pa.array(r, from_pandas=True)})
+
+    pairs = dealt.groupBy("left", "right").applyInArrow(compare, "a string, b string, n long, corr double")
+    return pairs.select(F.col("a").alias(out_a), F.col("b").alias(out_b), "n", "corr")
+
+
 def corr_with_target(long: DataFrame, groups: Sequence[str], feature: str, value: str, target: str) -> DataFrame:
     """Correlation of each feature with a target column carried on the same long rows."""
     agg = long.groupBy(*groups, feature).agg(F.count(F.lit(1)).alias("n"), *guarded_corr(target, value))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidemark.functions import is_valid_pair, normalize_pair, parse_text_date, period_index, period_label
 from tidemark.operators.aggregates import quarterly_means
 from tidemark.operators.cleaning import filter_valid_bars, intraday_return
-from tidemark.operators.correlation import pairwise_correlation
+from tidemark.operators.correlation import correlate_all
 from tidemark.operators.indicators import bollinger_bands as bollinger_op
 from tidemark.operators.indicators import kdj as kdj_op
 from tidemark.operators.indicators import rolling_stats as rolling_op
@@ -173,8 +173,7 @@ def monthly_bar_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     closes = monthly_bars(spark, data_dir).where(F.col("close_price").isNotNull())
-    return pairwise_correlation(closes, [], "pair", ["month"], "close_price", include_self=True,
-                                out_a="pair_a", out_b="pair_b")
+    return correlate_all(closes, "pair", "month", "close_price", out_a="pair_a", out_b="pair_b")
 
 
 # ---------------------------------------------------------------- co-movement
