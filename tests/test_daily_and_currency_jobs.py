@@ -6,8 +6,10 @@ import math
 import pytest
 
 from tidemark.operators.windows import asof_values
+from tidemark.plans.arrivals import missing_runs
 from tidemark.plans.currencies import currency_index_frame, policy_responses
 from tidemark.plans.daily import INDICATORS, daily_features_of
+from tidemark.tables import SCHEMAS
 
 
 def day(text):
@@ -76,3 +78,9 @@ def test_responses_to_policy_moves(spark):
                    for r in policy_responses(rates, index, regions).collect())
     assert found == [("2021-03-31", "USD", 0.5, 0.1, pytest.approx(0.7)), ("2021-03-31", "XUS", 0.5, None, None),
                      ("2021-05-31", "USD", -0.5, 0.4, None), ("2021-05-31", "XUS", -0.5, 1.0, None)]
+
+
+def test_series_are_spread_over_tasks_by_the_number_of_rows_read(spark):
+    raw = spark.createDataFrame([("f", "v", "EURUSD", f"2024/1/{d}", 1.0, 1.0, 1.0, 1.0, None) for d in (1, 2, 5)], SCHEMAS["fx_bars"])
+    runs = missing_runs(raw.repartition(6))
+    assert runs.rdd.getNumPartitions() == 48 and [tuple(r)[4:] for r in runs.collect()] == [(2, 0)]

@@ -62,6 +62,8 @@ def missing_runs(raw: DataFrame) -> DataFrame:
     """
     checked = with_reason(normalize_bars(raw)).where(F.col("date").isNotNull() & is_valid_pair("pair"))
     days = checked.groupBy(*BAR_KEY).agg(F.max(F.col("reason").isNull()).alias("bar"))
+    # Days compress so well that a shuffle sized by bytes would give a task too many to sort in memory.
+    days = days.repartition(8 * raw.rdd.getNumPartitions(), *SERIES)
     series = Window.partitionBy(*SERIES)
     bar_day = F.when(F.col("bar"), F.col("date"))
     days = days.withColumns({"first": F.min(bar_day).over(series), "last": F.max(bar_day).over(series)})
