@@ -7,7 +7,7 @@ import pytest
 from tidemark.llm.attention import Attention
 from tidemark.llm.components import connected_components
 from tidemark.llm.quality import fit_quality, keep_good_documents, score_quality
-from tidemark.llm.vector_dedup import find_near_duplicate_vectors
+from tidemark.llm.vector_dedup import _split, find_near_duplicate_vectors
 from tidemark.llm.wavelet import WaveletMatrix
 
 
@@ -85,3 +85,11 @@ def test_quality_on_held_out_documents(spark):
     assert sum(found[r[0]].kept == bool(r[4]) for r in fresh) > 0.98 * len(fresh)
     assert keep_good_documents(docs, model).count() == sum(r.kept for r in found.values())
     assert score_quality(docs, fit_quality(docs, labels.limit(0))).where("kept").count() == docs.count()
+
+
+def test_split_vectors_carry_only_the_levels_below(spark):
+    rows = [(0, i, 1, t, [float(i), float(-i), 0.5]) for i in range(20) for t in range(2)]
+    nodes = spark.createDataFrame(rows, "label int, vector_id long, node long, tree int, places array<double>")
+    split = _split(nodes.withColumn("node", nodes.node.cast("decimal(38,0)")), 5, 0.1).collect()
+    assert {(r.tree, r.vector_id) for r in split} == {(t, i) for t in range(2) for i in range(20)}
+    assert all(r.places == [float(-r.vector_id), 0.5] for r in split)

@@ -52,10 +52,12 @@ def leaf_groups(x: np.ndarray, threshold: float) -> np.ndarray:
     return group
 
 
-def _split(nodes: DataFrame, depth: int, leaf_size: int, overlap: float) -> DataFrame:
-    """Deal every vector of a large node to one or both sides of the node's median."""
-    at = F.element_at("places", F.col("tree") + 1)[depth]
-    nodes = nodes.withColumn("place", at)
+def _split(nodes: DataFrame, leaf_size: int, overlap: float) -> DataFrame:
+    """Deal every vector of a large node to one or both sides of the node's median.
+
+    ``places`` holds a vector's projections for this level of its tree and those below.
+    """
+    nodes = nodes.withColumns({"place": F.col("places")[0], "places": F.expr("slice(places, 2, size(places))")})
     bounds = nodes.groupBy("label", "tree", "node").agg(
         F.count("*").alias("n"), F.percentile_approx("place", [0.5 - overlap, 0.5 + overlap], 1000).alias("b"))
     bounds = bounds.where((F.col("n") > leaf_size) & (F.col("b")[0] < F.col("b")[1]))
@@ -104,10 +106,10 @@ def find_near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tre
 
     label_type = dict(rows.dtypes)["label"]
     placed = distinct.select("label", "vector_id", "vector").mapInArrow(project, f"label {label_type}, vector_id long, places array<array<double>>")
-    nodes = placed.select("label", "vector_id", "places", F.lit(1).cast("decimal(38,0)").alias("node"),
-                          F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    for depth in range(levels):
-        nodes = _split(nodes, depth, leaf_size, overlap).checkpoint()
+    nodes = placed.select("label", "vector_id", F.lit(1).cast("decimal(38,0)").alias("node"),
+                          F.posexplode("places").alias("tree", "places"))
+    for _ in range(levels):
+        nodes = _split(nodes, leaf_size, overlap).checkpoint()
         if not nodes.where("parted").limit(1).count():
             break
 
