@@ -5,6 +5,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import annual, bars, features, feeds, observations
 
@@ -42,3 +43,10 @@ def test_indicator_windows_are_partitioned_by_series(spark, small_dir):
     plan = _plan(bars.bar_technical_indicators(spark, small_dir))
     assert "Window" in plan
     assert "SinglePartition" not in plan
+
+
+def test_rows_of_every_two_regions_are_made_by_all_tasks(spark, small_dir):
+    rows = features.join_period_context(spark, small_dir).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [r["count"] for r in rows]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) < 0.5 * sum(sizes)
