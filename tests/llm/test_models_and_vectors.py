@@ -4,8 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from tidemark.llm import text_scoring
 from tidemark.llm.attention import Attention
+from tidemark.llm.byte_bpe import ByteBPE
 from tidemark.llm.components import connected_components
+from tidemark.llm.corpus import tokenizer_file
 from tidemark.llm.quality import fit_quality, keep_good_documents, score_quality
 from tidemark.llm.vector_dedup import _split, find_near_duplicate_vectors
 from tidemark.llm.wavelet import WaveletMatrix
@@ -93,3 +96,23 @@ def test_split_vectors_carry_only_the_levels_below(spark):
     split = _split(nodes.withColumn("node", nodes.node.cast("decimal(38,0)")), 5, 0.1).collect()
     assert {(r.tree, r.vector_id) for r in split} == {(t, i) for t in range(2) for i in range(20)}
     assert all(r.places == [float(-r.vector_id), 0.5] for r in split)
+
+
+def test_attention_learns_from_every_training_window(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(Attention, "train", lambda self, batches, rate: seen.extend(
+        tuple(row) for _, target in batches for row in target.tolist()) or 1)
+    monkeypatch.setattr(text_scoring, "add_up", lambda rows, make, size: make(iter(rows.toArrow().to_batches())))
+    texts = [" ".join(f"w{i * k % 997}" for k in range(1, 200)) for i in range(1, 40)]
+    docs = spark.createDataFrame([(i, t, i % 5 == 1) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    bpe = ByteBPE(path := tokenizer_file("byte_bpe_50k.json"))
+    blocks = text_scoring.to_blocks(docs.coalesce(1), path).cache()
+    symbols = text_scoring.choose_symbols(np.ones(bpe.size), bpe, len(texts))
+    text_scoring.fit_attention(blocks, symbols, least_steps=0)
+    model, want = Attention(symbols.counts), []
+    for row in blocks.toArrow().to_pylist():
+        for a, b, s in text_scoring._streams(row, symbols):
+            target = model.windows(s.symbols, s.doc_lengths)[1]
+            free = np.repeat(~np.array(row["held_out"][a:b]), -(-s.doc_lengths // model.span))
+            want += [tuple(r) for r in target[free].tolist()]
+    assert len(want) > 1000 and sorted(seen) == sorted(want)

@@ -8,6 +8,8 @@ the symbol within the class, so that it costs two short softmaxes instead of a l
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 CLASSES = MEMBERS = 32
@@ -169,16 +171,15 @@ class Attention:
                 g.p[name][symbols[first]] = np.add.reduceat(part.reshape(len(order), -1)[order], first)
         return float(loss[real].sum() / n), g
 
-    def train(self, x: np.ndarray, target: np.ndarray, steps: int, rate: float, batch: int = 64, seed: int = 0) -> float:
-        """Adam on random batches with a falling rate; returns the mean loss of the last tenth of the steps."""
-        draw, mean, square, losses = np.random.default_rng(seed), np.zeros_like(self.flat), np.zeros_like(self.flat), []
-        for t in range(1, steps + 1):
-            rows = draw.integers(0, len(x), min(batch, len(x)))
-            loss, g = self.gradient(x[rows], target[rows])
-            losses.append(loss)
+    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
+        """One step of Adam, at a falling rate, for each batch of inputs and targets; returns the number of windows seen."""
+        mean, square, seen = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
+        for t, (x, target) in enumerate(batches, 1):
+            g = self.gradient(x, target)[1]
             mean += 0.1 * (g.flat - mean)
             square += 0.01 * (g.flat ** 2 - square)
-            step = rate * (1.05 - t / steps)
+            step = rate / (1 + t / 100)
             self.flat -= np.float32(step) * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
             self.fix()
-        return float(np.mean(losses[-max(1, steps // 10):]))
+            seen += len(x)
+        return seen

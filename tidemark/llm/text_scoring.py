@@ -7,8 +7,8 @@ and for every document the places of its words in that list. Later steps need no
 2. The most frequent subwords become the model's symbols; all others are spelled in bytes,
    so any text has a probability. Symbols that begin a word have classes of their own,
    which makes the chance that a word ends here a sum over classes.
-3. The attention model is trained on a sample, then refined by every task on windows from
-   all its training documents; the tasks' parameters are averaged.
+3. Every task trains the attention model on all its training documents, in rounds; after each
+   round the tasks' parameters are averaged.
 4. Every symbol is scored once, in overlapping windows. A word's probability is the
    attention model's, mixed with the word's share in the training corpus.
 
@@ -26,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,58 +184,48 @@ def _streams(row: dict, symbols: Symbols, most: int = 1 << 18) -> Iterator[tuple
         yield a, b, _Stream(stream, np.add.reduceat(size, np.cumsum(n + 1) - n - 1), starts, mine)
 
 
-def _training_windows(batches: Iterator[pa.RecordBatch], known: Symbols, model: Attention, every: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs and targets of one of ``every`` windows of the training documents."""
-    parts = [(np.zeros((0, 2 * model.span), np.int16), np.zeros((0, model.span), np.int16))]
+def _training_batches(batches: Iterator[pa.RecordBatch], known: Symbols, model: Attention, share: range, of: int, passes: int,
+                      size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Inputs and targets of the training documents' windows whose number modulo ``of`` lies in ``share``."""
+    draw = np.random.default_rng(0)
     for row in (r for batch in batches for r in batch.to_pylist()):
         free = ~np.array(row["held_out"], bool)
         for a, b, stream in _streams(row, known):
             x, target, _ = model.windows(stream.symbols, stream.doc_lengths)
-            use = np.flatnonzero(np.repeat(free[a:b], -(-stream.doc_lengths // model.span)))[::every]
-            parts.append((x[use].astype(np.int16), target[use].astype(np.int16)))
-    return tuple(np.concatenate([p[i] for p in parts]) for i in (0, 1))
-
-
-def fit_attention(blocks: DataFrame, symbols: Symbols, start_windows: int = 200_000, start_steps: int = 600,
-                  every: int = 16, batch: int = 128) -> Attention:
-    """Train on a sample first, then in every task on its own documents, and average the tasks' models.
-
-    The first model sees at most about ``start_windows`` windows, drawn evenly from all training
-    documents. It gives the tasks a common start, without which their average means nothing.
-    Each task then goes once through one of ``every`` windows of its training documents.
+            use = np.flatnonzero(np.repeat(free[a:b], -(-stream.doc_lengths // model.span)))
+            number = np.arange(len(use)) % of
+            use = use[(number >= share.start) & (number < share.stop)]
+            for _ in range(passes if len(use) else 0):
+                for rows in np.array_split(draw.permutation(use), max(1, round(len(use) / size))):
+                    yield x[rows], target[rows]
+
+
+def fit_attention(blocks: DataFrame, symbols: Symbols, edges: tuple[int, ...] = (0, 1, 4, 16, 64), rate: float = 0.03,
+                  least_steps: int = 600, batch: int = 128) -> Attention:
+    """Train on every window of all training documents, in rounds that end with the average of the tasks' models.
+
+    ``edges`` part the windows among the rounds. The first rounds are short, because models that
+    went far apart have no useful average; their result is the common start of the next, longer
+    round. Every window belongs to one round. Corpora too small for ``least_steps`` batches are
+    gone through several times.
     """
     spark, model = blocks.sparkSession, Attention(symbols.counts)
     size, columns = len(model.flat), blocks.select("held_out", "doc_words", "words", "subwords", "lengths")
     shared = spark.sparkContext.broadcast(symbols)
-    thin = max(1, int(symbols.counts.sum() / model.span / start_windows))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x, target = _training_windows(batches, shared.value, Attention(shared.value.counts), thin)
-        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]), pa.array([target.tobytes()])], ["x", "target"])
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((r["x"], r["target"]) for batch in batches for r in batch.to_pylist())
-        x, target = (np.frombuffer(b"".join(r[i] for r in rows), np.int16).astype(np.int64) for i in (0, 1))
-        first = Attention(shared.value.counts)
-        if len(x):
-            first.train(x.reshape(-1, 2 * first.span), target.reshape(-1, first.span), start_steps, 0.03, batch)
-        yield pa.RecordBatch.from_arrays([pa.array([first.flat.tobytes()])], ["flat"])
-
-    sampled = columns.mapInArrow(sample, "x binary, target binary").repartition(1)  # bounded by start_windows
-    first = sampled.mapInArrow(begin, "flat binary").first()
-    if first is None:
-        return model
-    start = spark.sparkContext.broadcast(np.frombuffer(first.flat, np.float32))
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own = Attention(shared.value.counts, flat=start.value.copy())
-        x, target = _training_windows(batches, shared.value, own, every)
-        if len(x):
-            own.train(x.astype(np.int64), target.astype(np.int64), -(-len(x) // batch), 0.002, batch)
-        return np.append(own.flat * float(len(x)), len(x))
-
-    total = add_up(columns, refine, size + 1)
-    return Attention(symbols.counts, flat=total[:size] / total[size] if total[size] else start.value)
+    passes = max(1, round(least_steps * batch * model.span / symbols.counts.sum()))
+
+    for share in map(range, edges, edges[1:]):
+        start = spark.sparkContext.broadcast(model.flat)
+
+        def learn(batches: Iterator[pa.RecordBatch], share: range = share, start: Broadcast = start) -> np.ndarray:
+            own = Attention(shared.value.counts, flat=start.value.copy())
+            seen = own.train(_training_batches(batches, shared.value, own, share, edges[-1], passes, batch), rate)
+            return np.append(own.flat * float(seen), seen)
+
+        total = add_up(columns, learn, size + 1)
+        if total[size]:
+            model = Attention(symbols.counts, flat=total[:size] / total[size])
+    return model
 
 
 def score_texts(docs: DataFrame, tokenizer_path: str, folds: int = 5, held_fold: int = 1, word_share: float = 0.4,
