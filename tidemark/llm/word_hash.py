@@ -82,21 +82,12 @@ def byte_blocks(ends: np.ndarray, max_bytes: int = 1 << 19) -> Iterator[tuple[in
         first = end
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the texts ``data[ends[i]:ends[i + 1]]``: the words' hashes, where each starts, and words per text."""
-    base = int(ends[0])
-    data, ends = data[base:int(ends[-1])], ends - base
-    terms = values[data]
-    inside = terms != 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    first = ends[:-1][np.diff(ends) > 0]
-    begins[first] = inside[first]
-    starts = np.flatnonzero(begins)
-    per_text = np.diff(np.searchsorted(starts, ends))
+def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes that begin at ``starts``; each ends at the next separator or start."""
     if not len(starts):
-        return np.zeros(0, np.uint64), starts, per_text
+        return np.zeros(0, np.uint64)
     up, down = _POWERS.upto(len(data))
+    terms = values[data]
     terms *= up[:len(data)]
     hashes = mix(np.add.reduceat(terms, starts) * down[starts])
     stops = np.append(starts[1:], len(data))
@@ -105,7 +96,21 @@ def hash_words(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[
         word = word[word != 0]  # separators may follow it
         if len(word) >= LONG_WORD:
             hashes[i] = int.from_bytes(blake2b(word.tobytes(), digest_size=8).digest(), "little")
-    return hashes, starts + base, per_text
+    return hashes
+
+
+def hash_words(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the texts ``data[ends[i]:ends[i + 1]]``: the words' hashes, where each starts, and words per text."""
+    base = int(ends[0])
+    data, ends = data[base:int(ends[-1])], ends - base
+    inside = values[data] != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = ends[:-1][np.diff(ends) > 0]
+    begins[first] = inside[first]
+    starts = np.flatnonzero(begins)
+    per_text = np.diff(np.searchsorted(starts, ends))
+    return hash_runs(data, starts, values), starts + base, per_text
 
 
 def spell_words(data: np.ndarray, ends: np.ndarray, starts: np.ndarray, values: np.ndarray) -> list[bytes]:
