@@ -59,6 +59,14 @@ def test_replaced_versions_are_removed(spark, scratch):
     assert len(glob.glob(f"{scratch}/store/data/*/slot=*")) == 1 and rows_of(store) == [("a", 4)]
 
 
+def test_small_outputs_of_many_keys_are_written_by_several_tasks(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store", SCHEMA, ["k"])
+    store.replace(spark.createDataFrame([(f"k{i}", i) for i in range(40)], SCHEMA))
+    files = glob.glob(f"{scratch}/store/data/*/slot=*/*.parquet")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 4
+    assert rows_of(store) == sorted((f"k{i}", i) for i in range(40))
+
+
 def test_publishing_replaces_only_pairs_that_arrived(spark, scratch):
     def landed(*rows):
         return spark.createDataFrame([("f", "v", t, d, 1.0, 9.0, 0.5, c, dt.datetime(2021, 1, 9)) for t, d, c in rows], SCHEMAS["fx_bars"])

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions import is_valid_pair, normalize_pair
+from tidemark.functions import is_valid_pair
 from tidemark.plans.bars import BAR_CTES_SQL, raw_bars
 from tidemark.session import new_run_dir
-from tidemark.sources.bars import daily_bars
+from tidemark.sources.bars import BAR_KEY, PRICES, normalize_bars, valid_winners, with_reason
 from tidemark.sources.keyed_store import KeyedStore
 
 PAIR_RATES_SCHEMA = T.StructType([
@@ -26,13 +26,22 @@ def pair_rate_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, PAIR_RATES_SCHEMA, ["pair"])
 
 
+def checked_rows(landed: DataFrame) -> DataFrame:
+    """Landed rows of real pairs, parsed, with the year they were loaded in and the reason for a rejection."""
+    checked = with_reason(normalize_bars(landed)).where(is_valid_pair("pair"))
+    return checked.select(*BAR_KEY, *PRICES, "loaded_at", "reason", year_loaded().alias("round"))
+
+
 def publish(store: KeyedStore, landed: DataFrame, arrived: DataFrame, published: int) -> None:
     """Replace the output of every pair with a row in ``arrived`` by its quarterly rates from all ``landed`` rows.
 
-    Rejected rows count as arrivals too. Pairs that aren't six letters play no part.
+    Both hold rows from :func:`checked_rows` or rows as landed. Rejected rows count as
+    arrivals too. Pairs that aren't six letters play no part.
     """
-    pairs = arrived.select(normalize_pair("tricker").alias("pair")).where(is_valid_pair("pair")).distinct()
-    bars = daily_bars(landed.join(pairs, normalize_pair("tricker") == F.col("pair"), "left_semi"))
+    landed, arrived = (rows if "reason" in rows.columns else checked_rows(rows) for rows in (landed, arrived))
+    pairs = arrived.select("pair").distinct()
+    pairs = store.spark.createDataFrame(pairs.collect(), pairs.schema)  # the store lists them as well
+    bars = valid_winners(landed.join(F.broadcast(pairs), "pair", "left_semi"))
     rates = bars.groupBy("pair", F.year("date").alias("year"), F.quarter("date").alias("quarter")).agg(
         F.count("*").alias("n_bars"), F.avg("close_price").alias("avg_close")).withColumn("published", F.lit(published))
     store.replace(rates, pairs)
@@ -42,11 +51,15 @@ def publish_pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish quarterly rates pair by pair, once for each year in which rows were loaded.
 
     A round replaces only pairs with new rows, each as a whole, so readers never see half a
-    version. Returns what the store holds after the last round.
+    version. Every landed row is parsed once, for all rounds. Returns
+    what the store holds after the last round.
     """
-    landed, store = raw_bars(spark, data_dir), pair_rate_store(spark, new_run_dir(spark, "publish_pair_rates"))
-    for year in sorted(r[0] for r in landed.select(year_loaded()).distinct().collect()):
-        publish(store, landed.where(year_loaded() <= year), landed.where(year_loaded() == year), year)
+    path, store = new_run_dir(spark, "checked-rows"), pair_rate_store(spark, new_run_dir(spark, "publish_pair_rates"))
+    checked = checked_rows(raw_bars(spark, data_dir))
+    checked.write.parquet(path)
+    landed = spark.read.schema(checked.schema).parquet(path)
+    for year in sorted(r[0] for r in landed.select("round").distinct().collect()):
+        publish(store, landed.where(F.col("round") <= year), landed.where(F.col("round") == year), year)
     store.remove_replaced()
     return store.read()
 
