@@ -1,6 +1,7 @@
 """Vectors, components, the wavelet matrix, the attention model's gradient, and quality."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -76,6 +77,31 @@ def test_attention_gradient():
         assert slope[k] == pytest.approx((losses[0] - losses[1]) / 0.06, rel=0.05, abs=2e-4), name
 
 
+def test_training_steps_reuse_their_memory():
+    rng = np.random.default_rng(3)
+    model = Attention(np.ones(1024))
+    x, target, _ = model.windows(rng.integers(0, 1024, 2048), np.array([2048]))
+    plain, (_, slope) = model.flat.copy(), model.gradient(x, target)
+    tracemalloc.start()
+    assert model.train([(x, target)], 0.03) == 128
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 9 * model.flat.nbytes
+    want = plain - 0.03 / 1.01 * slope.flat / (np.abs(slope.flat) + 1e-8)
+    free = np.abs(want) < 2.9  # parameters out of range are cut
+    free[:1026 * 50].reshape(-1, 25)[:, -1] = False  # constants
+    assert np.allclose(model.flat[free], want[free], atol=1e-4)
+
+
+def test_merging_looks_up_only_new_pairs(monkeypatch):
+    bpe, sizes, search = ByteBPE(tokenizer_file("byte_bpe_50k.json")), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda keys, wanted, *rest, **more: sizes.append(np.size(wanted)) or search(keys, wanted, *rest, **more))
+    data = b" international" * 50
+    ids, counts = bpe.merge_bytes(np.frombuffer(data, np.uint8), np.full(50, 14))
+    assert bpe.decode_bytes(ids)[0] == data and len(set(counts.tolist())) == 1
+    assert sum(sizes) < 2 * len(data)
+
+
 def test_quality_on_held_out_documents(spark):
     plain = [(i, f"Word{i} runs along the quiet street. " * (2 + i % 5), "a", "en", int(i % 7 > 0)) for i in range(600)]
     rows = [(i, t if good else t.upper().replace(" ", "!! "), s, lang, good) for i, t, s, lang, good in plain]

@@ -9,6 +9,7 @@ the symbol within the class, so that it costs two short softmaxes instead of a l
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 
@@ -69,29 +70,20 @@ class Attention:
         return np.concatenate([context, own], axis=1), target.reshape(-1, self.span), place
 
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        p, own = self.p, x[:, self.span:]
-        q, k, v = p["q"][own], p["k"][x], p["v"][x]
-        a = q @ k.transpose(0, 2, 1)
-        a += p["distance"][self.behind] + self.future
-        np.exp(a, out=a)
-        a /= a.sum(axis=2, keepdims=True)
-        h = np.tanh(a @ v + p["r"][own])
-        return h.reshape(-1, self.width), a, q, k, v
-
-    def _last_hidden(self, x: np.ndarray) -> np.ndarray:
-        """As ``_hidden``, without what only a gradient needs."""
+        """The last layer's inputs, and what a gradient needs. All of it is overwritten by the next batch."""
         n, both = len(x), x.shape[1]
         q, r = (self._take(name, x[:, self.span:]) for name in ("q", "r"))
         k, v = (self._take(name, x) for name in ("k", "v"))
-        turned = self._room("turned", (n, self.width + 1, both))
+        turned = self._room("turned k", (n, self.width + 1, both))
         np.copyto(turned, k.transpose(0, 2, 1))
         a = np.matmul(q, turned, out=self._room("a", (n, self.span, both)))
         a += self.p["distance"][self.behind] + self.future
         np.exp(a, out=a)
-        h = np.matmul(a, v, out=self._room("h", (n, self.span, self.width)))
-        h /= a @ np.ones((both, 1), np.float32)
-        h += r
-        return np.tanh(h, out=h).reshape(-1, self.width)
+        total = (a.reshape(-1, both) @ np.ones(both, np.float32)).reshape(n, self.span, 1)
+        mixed = np.matmul(a, v, out=self._room("mixed", (n, self.span, self.width)))
+        mixed /= total
+        r += mixed
+        return np.tanh(r, out=r).reshape(-1, self.width), a, total, mixed, q, k, v
 
     def _room(self, name: str, shape: tuple[int, ...]) -> np.ndarray:
         """An array that is used again for every batch; fresh memory would cost more than the arithmetic."""
@@ -104,28 +96,37 @@ class Attention:
         table = self.p[name]
         return np.take(table, at, axis=0, mode="clip", out=self._room(name, (*at.shape, table.shape[1])))
 
+    def _odds(self, hidden: np.ndarray, target: np.ndarray) -> tuple:
+        """The odds of every class, and of every member of the target's class, with the places of the targets' own.
+
+        Rows are in the order of their targets' classes, so that a class is a slice; padding is left out.
+        """
+        kind = (target // MEMBERS).astype(np.uint8)  # short numbers are sorted by their digits
+        order = np.argsort(kind, kind="stable")
+        bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1)).tolist()
+        order = order[:bounds[-1]]
+        h, n = np.take(hidden, order, axis=0), len(order)
+        d1 = np.matmul(h, self.p["u1"], out=self._room("d1", (n, CLASSES)))
+        d1 += self.p["b1"]
+        d2 = self._room("d2", (n, MEMBERS))
+        slices = [(c, slice(i, j)) for c, (i, j) in enumerate(pairwise(bounds)) if i < j]
+        for c, own in slices:
+            np.matmul(h[own], self.p["u2"][c], out=d2[own])
+            d2[own] += self.p["b2"][c]
+        for d in (d1, d2):
+            np.exp(np.minimum(d, 60, out=d), out=d)
+        first = np.arange(0, n * MEMBERS, MEMBERS)
+        return order, slices, h, ((d1, first + kind[order]), (d2, first + target[order] % MEMBERS))
+
     def score(self, x: np.ndarray, target: np.ndarray, start_classes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log probability of every target, and of any symbol in the first ``start_classes`` classes."""
-        target = target.ravel()
-        h = self._last_hidden(x)
-        e = np.matmul(h, self.p["u1"], out=self._room("e", (len(h), CLASSES)))
-        e += self.p["b1"]
-        np.exp(np.minimum(e, 60, out=e), out=e)
-        total = e @ np.ones(CLASSES, np.float32)
-        kind, member = np.minimum(target, self.pad - 1) // MEMBERS, target % MEMBERS
-        chosen = e[np.arange(len(e)), kind] / total
-        starts = e @ (np.arange(CLASSES) < start_classes).astype(np.float32) / total
-        order = np.argsort(kind.astype(np.uint8), kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        h = h[order]
-        for c in range(CLASSES):
-            if bounds[c] < bounds[c + 1]:
-                rows = order[bounds[c]:bounds[c + 1]]
-                e = h[bounds[c]:bounds[c + 1]] @ self.p["u2"][c]
-                e += self.p["b2"][c]
-                np.exp(np.minimum(e, 60, out=e), out=e)
-                chosen[rows] *= e[np.arange(len(e)), member[rows]] / (e @ np.ones(MEMBERS, np.float32))
-        return np.log(np.maximum(chosen, 1e-30)), np.log(np.maximum(starts, 1e-30))
+        """Natural log probability of every target, and of any symbol in the first ``start_classes`` classes; 0 for padding."""
+        order, _, _, ((d1, kind), (d2, member)) = self._odds(self._hidden(x)[0], target.ravel())
+        total = d1 @ np.ones(CLASSES, np.float32)
+        chosen, starts = np.zeros((2, target.size), np.float32)
+        own = np.take(d1, kind) / total * (np.take(d2, member) / (d2 @ np.ones(MEMBERS, np.float32)))
+        chosen[order] = np.log(np.maximum(own, 1e-30))
+        starts[order] = np.log(np.maximum(d1 @ (np.arange(CLASSES) < start_classes).astype(np.float32) / total, 1e-30))
+        return chosen, starts
 
     def gradient(self, x: np.ndarray, target: np.ndarray) -> tuple[float, Attention]:
         """Mean loss of a batch of windows, and its gradient in the same layout as the parameters."""
@@ -133,53 +134,68 @@ class Attention:
         g.flat, g.p, at = np.zeros_like(self.flat), {}, 0
         for name, value in self.p.items():
             g.p[name], at = g.flat[at:at + value.size].reshape(value.shape), at + value.size
-        real = target.ravel() != self.pad
-        n = max(int(real.sum()), 1)
-        h, a, q, k, v = self._hidden(x)
-        kind, member = np.minimum(target.ravel(), self.pad - 1) // MEMBERS, target.ravel() % MEMBERS
-        rows = np.arange(len(h))
-
-        def softmax(z: np.ndarray) -> np.ndarray:
-            e = np.exp(z - z.max(axis=1, keepdims=True))
-            return e / e.sum(axis=1, keepdims=True)
-
-        d1 = softmax(h @ self.p["u1"] + self.p["b1"])
-        loss = -np.log(np.maximum(d1[rows, kind], 1e-30))
-        d1[rows, kind] -= 1
-        d1 *= (real / np.float32(n))[:, None]
-        g.p["u1"][:], g.p["b1"][:] = h.T @ d1, d1.sum(axis=0)
+        hidden, a, total, mixed, q, k, v = self._hidden(x)
+
+        order, slices, h, odds = self._odds(hidden, target.ravel())
+        (d1, _), (d2, _) = odds
+        n, loss = max(len(order), 1), 0.0
+        for d, right in odds:
+            sums = d @ np.ones(d.shape[1], np.float32)
+            loss -= float(np.log(np.maximum(np.take(d, right) / sums, 1e-30)).sum())
+            d *= (1 / (sums * np.float32(n)))[:, None]
+            d.reshape(-1)[right] -= np.float32(1 / n)
+        np.matmul(h.T, d1, out=g.p["u1"])
+        g.p["b1"][:] = np.ones(len(h), np.float32) @ d1
         dh = d1 @ self.p["u1"].T
-        for c in range(CLASSES):
-            mine = np.flatnonzero((kind == c) & real)
-            if len(mine):
-                d2 = softmax(h[mine] @ self.p["u2"][c] + self.p["b2"][c])
-                loss[mine] -= np.log(np.maximum(d2[np.arange(len(mine)), member[mine]], 1e-30))
-                d2[np.arange(len(mine)), member[mine]] -= 1
-                d2 /= n
-                g.p["u2"][c], g.p["b2"][c] = h[mine].T @ d2, d2.sum(axis=0)
-                dh[mine] += d2 @ self.p["u2"][c].T
-        dz = (dh * (1 - h * h)).reshape(len(x), self.span, self.width)
-        da = dz @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-        np.add.at(g.p["distance"], self.behind.ravel(), ds.sum(axis=0).ravel())
-        own = x[:, self.span:]
-        for names, at, parts in ((("q", "r"), own, (ds @ k, dz)), (("k", "v"), x, (ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz))):
-            order = np.argsort(at.ravel(), kind="stable")
-            symbols = at.ravel()[order]
+        for c, own in slices:
+            np.matmul(h[own].T, d2[own], out=g.p["u2"][c])
+            g.p["b2"][c] = np.ones(own.stop - own.start, np.float32) @ d2[own]
+            dh[own] += d2[own] @ self.p["u2"][c].T
+
+        dz = self._room("dz", hidden.shape)
+        dz[:] = 0
+        dh *= 1 - h * h
+        dz[order] = dh
+        dz = dz.reshape(mixed.shape)
+        da = dz / total
+        turned = self._room("turned v", (len(x), self.width, x.shape[1]))
+        np.copyto(turned, v.transpose(0, 2, 1))
+        ds = np.matmul(da, turned, out=self._room("ds", a.shape))
+        mixed *= da
+        ds -= (mixed.reshape(-1, self.width) @ np.ones(self.width, np.float32)).reshape(total.shape)
+        ds *= a
+        by_place = np.ones(len(x), np.float32) @ ds.reshape(len(x), -1)
+        g.p["distance"][:] = np.bincount(self.behind.ravel(), by_place, 2 * self.span)
+        for names, at, parts in ((("q", "r"), x[:, self.span:], (ds @ k, dz)),
+                                 (("k", "v"), x, (ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ da))):
+            symbols = at.astype(np.uint16).ravel()  # short numbers are sorted by their digits
+            order = np.argsort(symbols, kind="stable")
+            symbols = symbols[order]
             first = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
             for name, part in zip(names, parts, strict=True):
-                g.p[name][symbols[first]] = np.add.reduceat(part.reshape(len(order), -1)[order], first)
-        return float(loss[real].sum() / n), g
+                g.p[name][symbols[first]] = np.add.reduceat(np.take(part.reshape(len(order), -1), order, axis=0), first)
+        return loss / n, g
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """One step of Adam, at a falling rate, for each batch of inputs and targets; returns the number of windows seen."""
-        mean, square, seen = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
+        mean, square, seen = np.zeros_like(self.flat), np.zeros_like(self.flat), 0  # ten and a hundred times the averages
+        parts = [slice(i, i + (1 << 14)) for i in range(0, len(self.flat), 1 << 14)]  # that stay in the cache
         for t, (x, target) in enumerate(batches, 1):
-            g = self.gradient(x, target)[1]
-            mean += 0.1 * (g.flat - mean)
-            square += 0.01 * (g.flat ** 2 - square)
-            step = rate / (1 + t / 100)
-            self.flat -= np.float32(step) * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
+            flat = self.gradient(x, target)[1].flat
+            unbias = (1 - 0.99 ** t) ** 0.5
+            step = rate / (1 + t / 100) * unbias / (1 - 0.9 ** t)
+            for part in parts:
+                g, m, s = flat[part], mean[part], square[part]
+                m *= 0.9
+                m += g
+                s *= 0.99
+                g *= g
+                s += g
+                np.sqrt(s, out=g)
+                g += 1e-7 * unbias
+                np.divide(m, g, out=g)
+                g *= step
+                self.flat[part] -= g
             self.fix()
             seen += len(x)
         return seen

@@ -56,6 +56,7 @@ class ByteBPE:
         self._merged = np.array([vocab[a + b] for a, b in merges], np.int64)[order]
         symbols = byte_symbols()
         self._byte_ids = np.array([vocab[s] for s in symbols], np.int64)
+        self._byte_ranks, self._byte_merged = self._look_up(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
 
         byte_of = {s: b for b, s in enumerate(symbols)}
         token_bytes = [b""] * self.size
@@ -70,6 +71,15 @@ class ByteBPE:
         self._words = regex.compile(WORD_PATTERN)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merge rank of every pair of symbols, and the symbol it becomes."""
+        if not len(self._keys):
+            return np.full(len(left), _NO_RANK), np.zeros(len(left), np.int64)
+        keys = left * self.size + right
+        at = np.searchsorted(self._keys, keys)
+        at[at == len(self._keys)] = 0
+        return np.where(self._keys[at] == keys, self._ranks[at], _NO_RANK), self._merged[at]
+
     def split(self, text: str) -> list[str]:
         """Words and special tokens of a text, in order."""
         if self._specials is None or not self._specials.search(text):
@@ -90,12 +100,12 @@ class ByteBPE:
     def merge_bytes(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words whose bytes follow each other in ``data``, and how many each word has."""
         sym, word = self._byte_ids[data], np.repeat(np.arange(len(lengths)), lengths)
+        rank, merged = np.full(len(sym), _NO_RANK), np.zeros(len(sym), np.int64)  # of each symbol with the next one
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        inside = word[:-1] == word[1:]
+        rank[:-1][inside], merged[:-1][inside] = self._byte_ranks[pairs[inside]], self._byte_merged[pairs[inside]]
         done_sym, done_word = [], []
         while len(sym):
-            at = np.searchsorted(self._keys, sym[:-1] * self.size + sym[1:])
-            at[at == len(self._keys)] = 0
-            known = (self._keys[at] == sym[:-1] * self.size + sym[1:]) & (word[:-1] == word[1:])
-            rank = np.append(np.where(known, self._ranks[at], _NO_RANK), _NO_RANK)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(word))))
             active = best != _NO_RANK
@@ -107,9 +117,18 @@ class ByteBPE:
                 first = np.append(True, np.diff(merge) != 1)
                 run_start = np.maximum.accumulate(np.where(first, np.arange(len(merge)), 0))
                 merge = merge[(np.arange(len(merge)) - run_start) % 2 == 0]
-                sym[merge] = self._merged[at[merge]]
+                sym[merge] = merged[merge]
                 active[merge + 1] = False
-            sym, word = sym[active], word[active]
+            new = np.zeros(len(sym), bool)
+            new[merge] = True
+            sym, word, rank, merged, new = (v[active] for v in (sym, word, rank, merged, new))
+            # Only pairs with a merged symbol have changed.
+            new[:-1] |= new[1:]
+            new = np.flatnonzero(new)
+            rank[new] = _NO_RANK
+            new = new[new < len(sym) - 1]
+            new = new[word[new] == word[new + 1]]
+            rank[new], merged[new] = self._look_up(sym[new], sym[new + 1])
         sym, word = np.concatenate([*done_sym, sym]), np.concatenate([*done_word, word])
         return sym[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
 
